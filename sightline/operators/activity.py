@@ -25,9 +25,16 @@ from sightline.columns import (
 from sightline.functions import floor_ms, object_type, utc_day
 from sightline.operators.ranking import rank_items
 
-# Relative standard deviation asked of the distinct-count sketch: 1% keeps every
-# estimate well inside a 5% band.
-SKETCH_RSD = 0.01
+# Size of the distinct-count sketch: 2^14 slots. The sketch keeps exact lists of
+# hashed ids while a group is small and switches to HyperLogLog (about 0.8%
+# relative standard error) when it grows, so small groups are not thrown off by
+# a single slot collision.
+SKETCH_LG_K = 14
+
+
+def approx_distinct(column: str, lg_k: int = SKETCH_LG_K):
+    """Estimated number of distinct values, from a mergeable HyperLogLog sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
 
 
 def _timed(df: DataFrame) -> DataFrame:
@@ -56,25 +63,29 @@ def objects_per_location_daily(df: DataFrame) -> DataFrame:
     )
 
 
-def approx_objects_per_location_daily(df: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Like :func:`objects_per_location_daily` with a HyperLogLog++ estimate of distinct objects."""
+def approx_objects_per_location_daily(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Like :func:`objects_per_location_daily` with a sketch estimate of distinct objects.
+
+    Each group keeps one small sketch, merged map-side, instead of shuffling
+    every (group, id) pair as the exact count does.
+    """
     return (
         _timed(_located_objects(df))
         .groupBy(LOCATION, utc_day(TIMESTAMP).alias("day"))
         .agg(
-            F.approx_count_distinct(DETECTION, rsd).cast("double").alias("distinct_objects"),
+            approx_distinct(DETECTION, lg_k).alias("distinct_objects"),
             F.count(F.lit(1)).alias("sightings"),
         )
     )
 
 
-def approx_distinct_objects_per_location(df: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_distinct_objects_per_location(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct objects per location over the whole feed, with exact row counts."""
     return (
         _located_objects(df)
         .groupBy(LOCATION)
         .agg(
-            F.approx_count_distinct(DETECTION, rsd).cast("double").alias("distinct_objects"),
+            approx_distinct(DETECTION, lg_k).alias("distinct_objects"),
             F.count(F.lit(1)).alias("sightings"),
         )
     )

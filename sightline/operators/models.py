@@ -118,17 +118,20 @@ def forecast_next_day(
     (two numbers) reach the driver.
     """
     daily = daily_type_counts(detections)
-    if forecast_day is not None:
-        daily = daily.where(F.col("_day") < F.unix_date(F.lit(forecast_day).cast("date")))
-    first, last = daily.agg(F.min("_day"), F.max("_day")).first()
-    if first is None:
-        raise ValueError("no detections with a time to forecast from")
     if forecast_day is None:
+        last = daily.agg(F.max("_day")).first()[0]
+        if last is None:
+            raise ValueError("no detections with a time to forecast from")
         target = last + 1
     else:
         target = (dt.date.fromisoformat(forecast_day) - dt.date(1970, 1, 1)).days
-    days = min(target - first, window_days)
-    daily = daily.where(F.col("_day") >= F.lit(target - days))
+    daily = daily.where((F.col("_day") < F.lit(target)) & (F.col("_day") >= F.lit(target - window_days)))
+    # The history starts at the first day with data inside the window, so days
+    # before the feed began do not count as days without detections.
+    first = daily.agg(F.min("_day")).first()[0]
+    if first is None:
+        raise ValueError("no detections in the history window")
+    days = target - first
     keep = 1.0 - smoothing
     weight_total = (1.0 - keep**days) / smoothing
     same_weekday_days = days // 7

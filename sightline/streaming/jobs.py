@@ -2,7 +2,8 @@
 
 Each ``*_stream`` function turns a streaming DataFrame of detections into the
 streaming result. Each ``stream_*`` function runs one of them end to end on a
-folder of arriving Parquet files: it starts the query with a checkpoint,
+folder of arriving Parquet files (those matching ``file_pattern``): it starts
+the query with a checkpoint,
 processes what is available, stops, and returns the result table read back from
 its output. Run again on the same checkpoint after more files arrive, it picks
 up only the new files.
@@ -55,13 +56,14 @@ class StreamPaths:
         name: str,
         output: str | None = None,
         checkpoint: str | None = None,
+        file_pattern: str | None = DETECTIONS_FILES,
     ) -> StreamPaths:
         folder = None if output and checkpoint else job_folder(spark, name)
         return cls(
             source=tables_dir,
             output=output or f"{folder}/output",
             checkpoint=checkpoint or f"{folder}/checkpoint",
-            file_pattern=DETECTIONS_FILES,
+            file_pattern=file_pattern,
         )
 
 
@@ -119,29 +121,47 @@ def _source(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def stream_ingest_detections(
-    spark: SparkSession, tables_dir: str, output: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    file_pattern: str | None = DETECTIONS_FILES,
 ) -> DataFrame:
     """Land the feed unchanged in a Parquet table; every stored row exactly once."""
-    paths = StreamPaths.for_tables(spark, tables_dir, "stream_ingest_detections", output, checkpoint)
+    paths = StreamPaths.for_tables(
+        spark, tables_dir, "stream_ingest_detections", output, checkpoint, file_pattern
+    )
     start_append(_source(spark, paths), paths.output, paths.checkpoint).awaitTermination()
     return spark.read.parquet(paths.output)
 
 
 def stream_dedup_detections(
-    spark: SparkSession, tables_dir: str, output: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    file_pattern: str | None = DETECTIONS_FILES,
 ) -> DataFrame:
     """Append the feed with exact replays removed under a five-minute watermark."""
-    paths = StreamPaths.for_tables(spark, tables_dir, "stream_dedup_detections", output, checkpoint)
+    paths = StreamPaths.for_tables(
+        spark, tables_dir, "stream_dedup_detections", output, checkpoint, file_pattern
+    )
     deduped = dedup_stream(_source(spark, paths)).drop(EVENT_TIME)
     start_append(deduped, paths.output, paths.checkpoint).awaitTermination()
     return spark.read.parquet(paths.output)
 
 
 def stream_dedup_by_detection(
-    spark: SparkSession, tables_dir: str, output: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    file_pattern: str | None = DETECTIONS_FILES,
 ) -> DataFrame:
     """Append one sighting per tracked object under a five-minute watermark."""
-    paths = StreamPaths.for_tables(spark, tables_dir, "stream_dedup_by_detection", output, checkpoint)
+    paths = StreamPaths.for_tables(
+        spark, tables_dir, "stream_dedup_by_detection", output, checkpoint, file_pattern
+    )
     identified = _source(spark, paths).where(F.col(DETECTION).isNotNull())
     deduped = dedup_stream(identified, keys=[DETECTION]).drop(EVENT_TIME)
     start_append(deduped, paths.output, paths.checkpoint).awaitTermination()
@@ -149,13 +169,19 @@ def stream_dedup_by_detection(
 
 
 def stream_quarantine_detections(
-    spark: SparkSession, tables_dir: str, output: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    file_pattern: str | None = DETECTIONS_FILES,
 ) -> DataFrame:
     """Pass good rows to a clean folder and bad rows with reasons to a quarantine folder.
 
     Returns the quarantine table; the clean rows are under ``<output>/clean``.
     """
-    paths = StreamPaths.for_tables(spark, tables_dir, "stream_quarantine_detections", output, checkpoint)
+    paths = StreamPaths.for_tables(
+        spark, tables_dir, "stream_quarantine_detections", output, checkpoint, file_pattern
+    )
     clean, bad = quarantine_split(_source(spark, paths))
     queries = [
         start_append(clean, f"{paths.output}/clean", f"{paths.checkpoint}/clean"),
@@ -167,19 +193,31 @@ def stream_quarantine_detections(
 
 
 def stream_item_counts(
-    spark: SparkSession, tables_dir: str, output: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    file_pattern: str | None = DETECTIONS_FILES,
 ) -> DataFrame:
     """Upsert running counts per (location, item); returns the current counts table."""
-    paths = StreamPaths.for_tables(spark, tables_dir, "stream_item_counts", output, checkpoint)
+    paths = StreamPaths.for_tables(
+        spark, tables_dir, "stream_item_counts", output, checkpoint, file_pattern
+    )
     start_upserts(item_counts_stream(_source(spark, paths)), paths.output, paths.checkpoint).awaitTermination()
     return read_upserts(spark, paths.output, [LOCATION, ITEM])
 
 
 def stream_hourly_item_counts(
-    spark: SparkSession, tables_dir: str, output: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    file_pattern: str | None = DETECTIONS_FILES,
 ) -> DataFrame:
     """Upsert hourly counts per (location, object type, hour); returns the current table."""
-    paths = StreamPaths.for_tables(spark, tables_dir, "stream_hourly_item_counts", output, checkpoint)
+    paths = StreamPaths.for_tables(
+        spark, tables_dir, "stream_hourly_item_counts", output, checkpoint, file_pattern
+    )
     counts = hourly_counts_stream(_source(spark, paths))
     start_upserts(counts, paths.output, paths.checkpoint).awaitTermination()
     return read_upserts(spark, paths.output, [LOCATION, "object_type", "window_start_ms"])
@@ -190,10 +228,13 @@ def stream_top_items(
     tables_dir: str,
     output: str | None = None,
     checkpoint: str | None = None,
+    file_pattern: str | None = DETECTIONS_FILES,
     n: int = 2,
 ) -> DataFrame:
     """Keep the top-items ranking current: rewrite it after every batch of counts."""
-    paths = StreamPaths.for_tables(spark, tables_dir, "stream_top_items", output, checkpoint)
+    paths = StreamPaths.for_tables(
+        spark, tables_dir, "stream_top_items", output, checkpoint, file_pattern
+    )
     counts = item_counts_stream(_source(spark, paths))
     start_snapshots(counts, paths.output, paths.checkpoint, top_items_snapshot(n)).awaitTermination()
     return spark.read.parquet(paths.output)
