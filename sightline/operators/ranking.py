@@ -22,7 +22,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.columns import COUNT, ITEM, LOCATION, LOCATION_NAME, RANK
-from sightline.operators.dedup import dedup_exact, zero_fill_ids
+from sightline.operators.dedup import dedup_by_detection, dedup_exact, zero_fill_ids
+from sightline.operators.quality import clean_detections
+
+# Which rows count once before counting: exact replays only, one sighting per
+# tracked object, or one sighting per tracked object and location.
+DEDUP_RULES = ("exact", "detection", "location_detection")
 
 
 def count_items(df: DataFrame, key: str = LOCATION, item: str = ITEM) -> DataFrame:
@@ -91,12 +96,30 @@ def replay_free_counts(detections: DataFrame, key: str = LOCATION) -> DataFrame:
     return count_items(dedup_exact(zero_fill_ids(detections)), key=key)
 
 
-def top_items(detections: DataFrame, n: int | None = 10, key: str = LOCATION) -> DataFrame:
+def top_items(
+    detections: DataFrame, n: int | None = 10, key: str = LOCATION, dedup: str = "exact"
+) -> DataFrame:
     """Top ``n`` item labels per location after removing exact replays, ties kept.
 
     Null ids and times read as 0, labels are compared exactly as stored, and the
     output has the id as ``geographical_location``, the rank as text and the item.
-    ``n <= 0`` returns the full ranking.
+    ``n <= 0`` returns the full ranking. ``dedup="detection"`` first keeps each
+    tracked object's earliest sighting, ``"location_detection"`` its earliest per
+    location (both before the zero fill, so missing ids are not merged as id 0).
     """
+    if dedup not in DEDUP_RULES:
+        raise ValueError(f"dedup must be one of {DEDUP_RULES}, got {dedup!r}")
+    if dedup != "exact":
+        detections = dedup_by_detection(detections, per_location=(dedup == "location_detection"))
     ranked = rank_items(replay_free_counts(detections, key=key), n=n, key=key)
     return format_ranking(ranked, key=key)
+
+
+def top_items_cleaned(detections: DataFrame, n: int | None = 10) -> DataFrame:
+    """Top ``n`` object types per location over detections cleaned as the notes describe.
+
+    See :func:`sightline.operators.quality.clean_detections`; a location that
+    stays unknown after the repair is ranked as a group of its own.
+    """
+    cleaned = clean_detections(detections)
+    return format_ranking(rank_items(count_items(cleaned), n=n))

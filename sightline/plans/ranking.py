@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.columns import CAMERA, COUNT, ITEM, LOCATION, LOCATION_NAME, RANK
-from sightline.functions import cleaned_item
-from sightline.operators import dedup, quality, ranking
+from sightline.operators import dedup, ranking
 from sightline.operators.labels import with_object_type
 from sightline.operators.locations import clean_locations, with_location_names
 from sightline.plans import tables
@@ -106,14 +105,12 @@ def location_item_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_items_by_detection(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     """Top items counting each tracked object once, at the location of its earliest sighting."""
-    once = dedup.dedup_by_detection(tables.detections(spark, tables_dir))
-    return ranking.top_items(once, n=n)
+    return ranking.top_items(tables.detections(spark, tables_dir), n=n, dedup="detection")
 
 
 def top_items_by_location_detection(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     """Top items counting each tracked object once per location where it was seen."""
-    once = dedup.dedup_by_detection(tables.detections(spark, tables_dir), per_location=True)
-    return ranking.top_items(once, n=n)
+    return ranking.top_items(tables.detections(spark, tables_dir), n=n, dedup="location_detection")
 
 
 def top_items_per_camera(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
@@ -194,19 +191,6 @@ def top_items_named(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFra
     return with_location_names(ranked, names, key=LOCATION_NAME)
 
 
-def clean_detections(detections: DataFrame) -> DataFrame:
-    """Detections cleaned as the job's notes describe, one row per tracked object.
-
-    In order: drop exact replays; drop rows without object id or time; give a
-    missing location its camera's home location; replace the label by its object
-    type, else its leading word; keep each object's earliest sighting.
-    """
-    rows = dedup.dedup_exact(detections)
-    rows = quality.drop_missing_timestamp(quality.drop_missing_detection_id(rows))
-    rows = quality.backfill_location(rows)
-    rows = rows.withColumn(ITEM, cleaned_item(ITEM))
-    return dedup.dedup_by_detection(rows)
-
 
 def top_items_cleaned(
     spark: SparkSession, tables_dir: str, n: int = 10, output_path: str | None = None
@@ -215,6 +199,5 @@ def top_items_cleaned(
 
     A location that stays unknown after the repair is ranked as a group of its own.
     """
-    cleaned = clean_detections(tables.detections(spark, tables_dir))
-    ranked = ranking.format_ranking(ranking.rank_items(ranking.count_items(cleaned), n=n))
+    ranked = ranking.top_items_cleaned(tables.detections(spark, tables_dir), n=n)
     return _publish(spark, ranked, "top_items_cleaned", output_path)

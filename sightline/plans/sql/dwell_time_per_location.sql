@@ -1,6 +1,7 @@
 -- Sessions per (location, detection id) and their dwell, summarised per location.
+-- Session numbers are assigned to distinct times first, so rows sharing a time share a session.
 WITH d AS (
-  SELECT DISTINCT * FROM detections
+  SELECT DISTINCT geographical_location_oid, detection_oid, timestamp_detected FROM detections
   WHERE detection_oid IS NOT NULL AND geographical_location_oid IS NOT NULL AND timestamp_detected IS NOT NULL
 ), g AS (
   SELECT *, CASE WHEN timestamp_detected - lag(timestamp_detected) OVER w < 300000 THEN 0 ELSE 1 END AS new_session

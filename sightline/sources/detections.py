@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.columns import (
@@ -67,16 +69,20 @@ def scan_sensor_events(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.parquet(path), SENSOR_TYPES, "sensor_events")
 
 
-def from_sensor_events(df: DataFrame) -> DataFrame:
-    """Map the sensor feed onto the detection schema so every detection job runs on it.
+def from_sensor_events(
+    df: DataFrame, columns: Mapping[str, str] = SENSOR_TO_DETECTION
+) -> DataFrame:
+    """Map another sensor feed onto the detection schema so every detection job runs on it.
 
-    Site, sensor, track, label and observation time become location, camera,
-    detection id, item name and detection time; kind and confidence are dropped.
-    Fails with :class:`SchemaError` if a mapped source column is missing or mistyped.
+    ``columns`` maps the feed's column names to detection column names; by
+    default site, sensor, track, label and observation time become location,
+    camera, detection id, item name and detection time. Unmapped columns (kind,
+    confidence) are dropped. Fails with :class:`SchemaError` if a mapped source
+    column is missing or mistyped.
     """
     present = set(df.columns)
-    missing = [c for c in SENSOR_TO_DETECTION if c not in present]
+    missing = [c for c in columns if c not in present]
     if missing:
-        raise SchemaError("sensor_events: missing column(s): " + ", ".join(missing))
-    renamed = df.select(list(SENSOR_TO_DETECTION)).withColumnsRenamed(SENSOR_TO_DETECTION)
+        raise SchemaError("sensor feed: missing column(s): " + ", ".join(missing))
+    renamed = df.select(list(columns)).withColumnsRenamed(dict(columns))
     return conform_detections(renamed)

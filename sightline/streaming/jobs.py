@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sightline.columns import (
     COUNT,
@@ -67,7 +68,7 @@ class StreamPaths:
         )
 
 
-def dedup_stream(stream: DataFrame, keys=DETECTION_COLUMNS, delay: str = LATENESS) -> DataFrame:
+def stream_dedup(stream: DataFrame, keys=DETECTION_COLUMNS, delay: str = LATENESS) -> DataFrame:
     """Drop repeats of ``keys`` seen within the watermark delay; rows without a time are dropped.
 
     State for a key is kept until the watermark passes its first event time plus
@@ -79,7 +80,7 @@ def dedup_stream(stream: DataFrame, keys=DETECTION_COLUMNS, delay: str = LATENES
 
 def item_counts_stream(stream: DataFrame, delay: str = LATENESS) -> DataFrame:
     """Running counts per (location, item) of zero-filled, replay-free rows."""
-    deduped = dedup_stream(zero_fill_ids(stream), delay=delay)
+    deduped = stream_dedup(zero_fill_ids(stream), delay=delay)
     return deduped.groupBy(LOCATION, ITEM).agg(F.count(F.lit(1)).alias(COUNT))
 
 
@@ -89,7 +90,7 @@ def hourly_counts_stream(stream: DataFrame, delay: str = LATENESS) -> DataFrame:
     The event-time window lets Spark drop a closed hour's state; the reported
     start is computed from the stored milliseconds.
     """
-    deduped = dedup_stream(stream, delay=delay)
+    deduped = stream_dedup(stream, delay=delay)
     hour = F.window(EVENT_TIME, f"{HOUR_MS // 60_000} minutes")
     counts = deduped.groupBy(
         LOCATION,
@@ -116,6 +117,21 @@ def top_items_snapshot(n: int = 2):
     return rank
 
 
+def start_top_items(
+    stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    n: int = 2,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Start the live ranking: running replay-free counts, ranking rewritten after each batch."""
+    counts = item_counts_stream(stream)
+    return start_snapshots(
+        counts, output, checkpoint, top_items_snapshot(n), available_now=available_now, interval=interval
+    )
+
+
 def _source(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return read_detection_stream(spark, paths.source, paths.file_pattern)
 
@@ -146,7 +162,7 @@ def stream_dedup_detections(
     paths = StreamPaths.for_tables(
         spark, tables_dir, "stream_dedup_detections", output, checkpoint, file_pattern
     )
-    deduped = dedup_stream(_source(spark, paths)).drop(EVENT_TIME)
+    deduped = stream_dedup(_source(spark, paths)).drop(EVENT_TIME)
     start_append(deduped, paths.output, paths.checkpoint).awaitTermination()
     return spark.read.parquet(paths.output)
 
@@ -163,7 +179,7 @@ def stream_dedup_by_detection(
         spark, tables_dir, "stream_dedup_by_detection", output, checkpoint, file_pattern
     )
     identified = _source(spark, paths).where(F.col(DETECTION).isNotNull())
-    deduped = dedup_stream(identified, keys=[DETECTION]).drop(EVENT_TIME)
+    deduped = stream_dedup(identified, keys=[DETECTION]).drop(EVENT_TIME)
     start_append(deduped, paths.output, paths.checkpoint).awaitTermination()
     return spark.read.parquet(paths.output)
 
@@ -235,6 +251,5 @@ def stream_top_items(
     paths = StreamPaths.for_tables(
         spark, tables_dir, "stream_top_items", output, checkpoint, file_pattern
     )
-    counts = item_counts_stream(_source(spark, paths))
-    start_snapshots(counts, paths.output, paths.checkpoint, top_items_snapshot(n)).awaitTermination()
+    start_top_items(_source(spark, paths), paths.output, paths.checkpoint, n=n).awaitTermination()
     return spark.read.parquet(paths.output)
