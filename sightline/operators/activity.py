@@ -9,7 +9,7 @@ that holds a large share of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.columns import (
@@ -23,6 +23,7 @@ from sightline.columns import (
     TIMESTAMP,
 )
 from sightline.functions import floor_ms, object_type, utc_day
+from sightline.operators.dedup import dedup_by_detection
 from sightline.operators.ranking import rank_items
 
 # Size of the distinct-count sketch: 2^14 slots. The sketch keeps exact lists of
@@ -91,6 +92,57 @@ def approx_distinct_objects_per_location(df: DataFrame, lg_k: int = SKETCH_LG_K)
     )
 
 
+def daily_object_sketches(df: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per location and UTC day, a mergeable sketch of the distinct objects and the row count.
+
+    The sketches (binary) can be stored and later merged into any longer period
+    without reading the raw rows again.
+    """
+    return (
+        _timed(_located_objects(df))
+        .groupBy(LOCATION, utc_day(TIMESTAMP).alias("day"))
+        .agg(
+            F.hll_sketch_agg(DETECTION, lg_k).alias("objects_sketch"),
+            F.count(F.lit(1)).alias("sightings"),
+        )
+    )
+
+
+def week_start(day: Column | str) -> Column:
+    """The Monday starting the ISO week of a date (1970-01-05 was a Monday)."""
+    day = F.col(day) if isinstance(day, str) else day
+    return F.date_sub(day, F.pmod(F.datediff(day, F.lit("1970-01-05").cast("date")), F.lit(7)))
+
+
+def weekly_distinct_objects(daily_sketches: DataFrame) -> DataFrame:
+    """Estimated distinct objects per location and week, merged from daily sketches."""
+    weekly = daily_sketches.groupBy(LOCATION, week_start("day").alias("week_start")).agg(
+        F.hll_union_agg("objects_sketch").alias("_sketch"),
+        F.sum("sightings").alias("sightings"),
+        F.count(F.lit(1)).alias("active_days"),
+    )
+    return weekly.select(
+        LOCATION,
+        "week_start",
+        F.hll_sketch_estimate("_sketch").cast("double").alias("distinct_objects"),
+        "sightings",
+        "active_days",
+    )
+
+
+def object_type_daily_trend(df: DataFrame) -> DataFrame:
+    """Tracked objects per UTC day and object type, each object counted once.
+
+    Every object counts on the day of its earliest sighting, under the type of
+    that sighting's label (null type a group); rows without id or time are left out.
+    """
+    rows = df.where(F.col(DETECTION).isNotNull() & F.col(TIMESTAMP).isNotNull())
+    firsts = dedup_by_detection(rows)
+    return firsts.groupBy(utc_day(TIMESTAMP).alias("day"), object_type(ITEM).alias("object_type")).agg(
+        F.count(F.lit(1)).alias("objects")
+    )
+
+
 def hourly_item_counts(df: DataFrame, width_ms: int = HOUR_MS) -> DataFrame:
     """Rows per (location, object type, fixed window start); null location and type are groups."""
     return (

@@ -52,3 +52,14 @@ def daily_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def camera_count_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Camera-days far from the camera's usual daily volume."""
     return ops.camera_count_anomalies(_replay_free(spark, tables_dir))
+
+
+def weekly_distinct_objects_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct objects per location and week, merged from daily sketches."""
+    daily = ops.daily_object_sketches(tables.detections(spark, tables_dir))
+    return ops.weekly_distinct_objects(daily)
+
+
+def object_type_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracked objects per day and type, each counted once on its first day."""
+    return ops.object_type_daily_trend(tables.detections(spark, tables_dir))

@@ -144,6 +144,11 @@ def camera_home_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.camera_home_location(tables.detections(spark, tables_dir))
 
 
+def camera_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a camera's daily home location changes."""
+    return quality.camera_moves(tables.detections(spark, tables_dir))
+
+
 def camera_location_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cameras seen at two or more locations, with the rows at each."""
     rows = tables.detections(spark, tables_dir).where(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -220,3 +221,21 @@ def test_gzip_round_trip_and_overlap_refusal(spark, data_dir, scratch):
         write_compressed(spark.read.parquet(source), source)
     assert spark.read.parquet(source).count() == original.count()
     assert rows_of(written.where(F.col("item_name").isNull())) == rows_of(original.where(F.col("item_name").isNull()))
+
+
+def test_camera_moves_ignore_stray_tags(spark):
+    day = 86_400_000
+    rows = [
+        # Camera 10 sits at location 1 for two days, one stray row tagged 9, then moves to 2.
+        (1, 10, 1, "a", 0 * day + 5),
+        (1, 10, 2, "a", 0 * day + 6),
+        (9, 10, 3, "a", 1 * day + 5),
+        (1, 10, 4, "a", 1 * day + 6),
+        (1, 10, 5, "a", 1 * day + 7),
+        (2, 10, 6, "a", 3 * day + 5),
+        (None, 10, 7, "a", 4 * day),
+        (2, 11, 8, "a", 0),
+        (2, 11, 9, "a", day),
+    ]
+    moves = [tuple(r) for r in quality.camera_moves(detections_df(spark, rows)).collect()]
+    assert moves == [(10, dt.date(1970, 1, 4), dt.date(1970, 1, 2), 1, 2, 1)]

@@ -103,3 +103,20 @@ def test_dwell_quantiles_meet_the_rank_bound(spark, detections):
             assert d in values
             assert sum(v <= d for v in values) >= (q - 0.01) * n
             assert sum(v >= d for v in values) >= (0.99 - q) * n
+
+
+def test_weekly_rollup_from_daily_sketches(spark, detections):
+    daily = activity.daily_object_sketches(detections)
+    weekly = activity.weekly_distinct_objects(daily)
+    rows = detections.where("detection_oid is not null and timestamp_detected is not null")
+    exact = rows.groupBy(
+        "geographical_location_oid",
+        activity.week_start(F.to_date(F.timestamp_millis("timestamp_detected"))).alias("week_start"),
+    ).agg(F.count_distinct("detection_oid").alias("exact"), F.count(F.lit(1)).alias("rows"))
+    keys = ["geographical_location_oid", "week_start"]
+    both = weekly.join(exact, [weekly[k].eqNullSafe(exact[k]) for k in keys])
+    assert both.count() == exact.count() == weekly.count()
+    assert both.where(F.abs(F.col("distinct_objects") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
+    assert both.where(F.col("sightings") != F.col("rows")).count() == 0
+    mondays = {r[0].weekday() for r in weekly.select("week_start").distinct().collect()}
+    assert mondays == {0}
