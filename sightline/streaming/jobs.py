@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from sightline.columns import (
@@ -30,12 +31,14 @@ from sightline.functions import floor_ms, object_type
 from sightline.operators.dedup import zero_fill_ids
 from sightline.operators.quality import with_reasons
 from sightline.operators.ranking import format_ranking, rank_items
-from sightline.sources import job_folder
-from sightline.streaming.sinks import read_upserts, start_append, start_snapshots, start_upserts
+from sightline.sources import job_folder, shared_folder
+from sightline.streaming.sinks import read_upserts, start_append, start_upserts
 from sightline.streaming.sources import EVENT_TIME, read_detection_stream, with_event_time
 
 # Event-time lateness the live jobs accept.
 LATENESS = "5 minutes"
+# Column recording which batch wrote a set of leaders.
+BATCH = "batch_id"
 # File name pattern of the detections table inside a table folder.
 DETECTIONS_FILES = "detections.parquet"
 
@@ -108,13 +111,59 @@ def quarantine_split(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked.where(~bad).drop("reasons"), checked.where(bad)
 
 
-def top_items_snapshot(n: int = 2):
-    """Turn a complete count snapshot into the ranking (top ``n`` per location, ties kept)."""
+def _leaders_slot(folder: str, batch_id: int) -> str:
+    return f"{folder}/slot={batch_id % 2}"
 
-    def rank(snapshot: DataFrame) -> DataFrame:
-        return format_ranking(rank_items(snapshot, n=n))
 
-    return rank
+def _read_slot(spark: SparkSession, folder: str, slot: int) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{folder}/slot={slot}")
+    except AnalysisException:
+        return None
+
+
+def _previous_leaders(spark: SparkSession, folder: str, batch_id: int) -> tuple[DataFrame | None, bool]:
+    """The leaders of the latest earlier batch, and whether they were read from this batch's slot.
+
+    Batch ids follow each other, so the leaders normally sit in the other slot.
+    """
+    other = _read_slot(spark, folder, (batch_id - 1) % 2)
+    if other is not None and other.agg(F.max(BATCH)).first()[0] == batch_id - 1:
+        return other.drop(BATCH), False
+    candidates = [d for d in (other, _read_slot(spark, folder, batch_id % 2)) if d is not None]
+    if not candidates:
+        return None, False
+    both = candidates[0] if len(candidates) == 1 else candidates[0].unionByName(candidates[1])
+    earlier = both.where(F.col(BATCH) < batch_id)
+    latest = earlier.agg(F.max(BATCH)).first()[0]
+    if latest is None:
+        return None, False
+    return earlier.where(F.col(BATCH) == latest).drop(BATCH), True
+
+
+def update_leaders(batch: DataFrame, batch_id: int, leaders_folder: str, output: str, n: int) -> None:
+    """Fold one batch of changed counts into the leaders and rewrite the ranking.
+
+    Counts only grow, so a label outside the previous top ``n`` can enter it only
+    if its own count changed in this batch: the new leaders (with exact ranks)
+    are the top ``n`` of the previous leaders together with the changed counts.
+    Each batch costs its changed counts plus the leaders, not the whole state.
+    The leaders are written to the slot of this batch's parity and read from the
+    other one, so a replayed batch repeats exactly what it did.
+    """
+    spark = batch.sparkSession
+    changed = batch.select(LOCATION, ITEM, COUNT)
+    previous, same_slot = _previous_leaders(spark, leaders_folder, batch_id)
+    merged = changed if previous is None else changed.unionByName(previous.select(LOCATION, ITEM, COUNT))
+    latest = merged.groupBy(LOCATION, ITEM).agg(F.max(COUNT).alias(COUNT))
+    leaders = rank_items(latest, n=n).withColumn(BATCH, F.lit(batch_id).cast("long"))
+    if same_slot:
+        # The inputs include the slot about to be replaced: materialise first.
+        shared_folder(spark)
+        leaders = leaders.checkpoint()
+    slot = _leaders_slot(leaders_folder, batch_id)
+    leaders.write.mode("overwrite").parquet(slot)
+    format_ranking(spark.read.parquet(slot)).write.mode("overwrite").parquet(output)
 
 
 def start_top_items(
@@ -125,11 +174,24 @@ def start_top_items(
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start the live ranking: running replay-free counts, ranking rewritten after each batch."""
-    counts = item_counts_stream(stream)
-    return start_snapshots(
-        counts, output, checkpoint, top_items_snapshot(n), available_now=available_now, interval=interval
+    """Start the live ranking: running replay-free counts, ranking rewritten after each batch.
+
+    The leaders (top ``n`` with counts) are kept under ``<checkpoint>/leaders``.
+    """
+    if n < 1:
+        raise ValueError("the live ranking needs a cut n >= 1")
+    leaders_folder = f"{checkpoint}/leaders"
+    writer = (
+        item_counts_stream(stream)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", f"{checkpoint}/query")
+        .foreachBatch(lambda batch, batch_id: update_leaders(batch, batch_id, leaders_folder, output, n))
     )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
+    return writer.start()
 
 
 def _source(spark: SparkSession, paths: StreamPaths) -> DataFrame:

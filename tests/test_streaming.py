@@ -101,3 +101,21 @@ def test_hourly_counts_upsert_changed_windows(spark, feed):
     hour = BASE - BASE % 3_600_000
     assert first == Counter({(1, "LUGGAGE", hour, 2): 1})
     assert second == Counter({(1, "LUGGAGE", hour, 3): 1})
+
+
+def test_live_ranking_admits_a_label_that_climbs_later(spark, feed):
+    run = dict(output=f"{feed}/rank", checkpoint=f"{feed}/chk", file_pattern="*.parquet")
+
+    def sightings(label, count, start):
+        return [(1, 1, start + i, label, BASE + start + i) for i in range(count)]
+
+    _arrive(spark, feed, 0, sightings("A", 3, 0) + sightings("B", 2, 100) + sightings("C", 1, 200))
+    first = rows_of(jobs.stream_top_items(spark, f"{feed}/feed", **run))
+    _arrive(spark, feed, 1, sightings("C", 3, 300) + sightings("D", 2, 400))
+    second = rows_of(jobs.stream_top_items(spark, f"{feed}/feed", **run))
+    assert first == Counter({(1, "1", "A"): 1, (1, "2", "B"): 1})
+    # C now has 4, A 3, and B and D tie at 2 below the cut.
+    assert second == Counter({(1, "1", "C"): 1, (1, "2", "A"): 1})
+    _arrive(spark, feed, 2, sightings("D", 1, 500))
+    third = rows_of(jobs.stream_top_items(spark, f"{feed}/feed", **run))
+    assert third == Counter({(1, "1", "C"): 1, (1, "2", "A"): 1, (1, "2", "D"): 1})
