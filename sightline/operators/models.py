@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sightline.columns import DAY_MS, HOUR_MS, ITEM, LOCATION, TIMESTAMP
 from sightline.functions import bucket_of, floor_ms, object_type
+from sightline.sources import shared_folder
 
 # Size of the hashed feature space of the label classifier.
 FEATURE_BUCKETS = 1 << 14
@@ -79,8 +80,14 @@ def classify_labels(model: PipelineModel, labels: DataFrame) -> DataFrame:
 
 
 def label_type_classifier(detections: DataFrame) -> DataFrame:
-    """Learn label-to-type from the labels the keyword rule resolves; type every distinct label."""
-    labels = distinct_labels(detections).cache()
+    """Learn label-to-type from the labels the keyword rule resolves; type every distinct label.
+
+    The distinct labels are checkpointed to the session's shared folder once, so
+    the several passes of training and scoring read that small table instead of
+    scanning the feed again, and a lost executor does not force a rescan.
+    """
+    shared_folder(detections.sparkSession)
+    labels = distinct_labels(detections).checkpoint()
     model = train_label_classifier(labels)
     return classify_labels(model, labels)
 
