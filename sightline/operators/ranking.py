@@ -116,7 +116,7 @@ def top_items(
 
 
 def top_items_cleaned(detections: DataFrame, n: int | None = 10) -> DataFrame:
-    """Top ``n`` object types per location over detections cleaned as the notes describe.
+    """Top ``n`` object types per location over cleaned detections, each object counted once.
 
     See :func:`sightline.operators.quality.clean_detections`; a location that
     stays unknown after the repair is ranked as a group of its own.

@@ -18,7 +18,7 @@ def detections(spark, data_dir):
 
 def test_classifier_reproduces_the_keyword_rule(spark, detections):
     labels = models.distinct_labels(detections)
-    # Train on part of the labels, judge on the rest: the model must generalise.
+    # Train on part of the labels, score the rest: the model must generalise.
     train, held_out = labels.randomSplit([0.7, 0.3], seed=17)
     model = models.train_label_classifier(train)
     scored = models.classify_labels(model, held_out.where("rule_type is not null"))

@@ -15,7 +15,7 @@ from tests.helpers import detections_df, rows_of, schema_pairs
 
 TS = 1760287784696
 
-# The job's own sample: twelve detections, the first two identical.
+# A small sample feed: twelve detections, the first two identical.
 SAMPLE = [
     (123456, 20001234, 21234001, "Bicycle", TS),
     (123456, 20001234, 21234001, "Bicycle", TS),

@@ -14,7 +14,7 @@ GAP = 300_000
 
 
 def _sessions_by_hand(rows, key):
-    """Reference sessionizer: sort each key's distinct rows, cut at gaps of GAP or more."""
+    """Plain-Python sessionizer: sort each key's distinct rows, cut at gaps of GAP or more."""
     groups = defaultdict(list)
     for r in set(rows):
         groups[key(r)].append(r)
