@@ -85,6 +85,11 @@ def replay_rate_per_camera(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.replay_rate_per_camera(tables.detections(spark, tables_dir))
 
 
+def replay_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Camera-hours with far more replayed copies than the camera's usual replay rate."""
+    return quality.replay_bursts(tables.detections(spark, tables_dir))
+
+
 def dedup_by_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The earliest sighting of each tracked object; rows without an id pass through."""
     return dedup.dedup_by_detection(tables.detections(spark, tables_dir))

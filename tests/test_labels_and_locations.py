@@ -239,3 +239,17 @@ def test_camera_moves_ignore_stray_tags(spark):
     ]
     moves = [tuple(r) for r in quality.camera_moves(detections_df(spark, rows)).collect()]
     assert moves == [(10, dt.date(1970, 1, 4), dt.date(1970, 1, 2), 1, 2, 1)]
+
+
+def test_replay_bursts_flag_only_the_unusual_hour(spark):
+    hour = 3_600_000
+    rows = []
+    # Camera 1: ten quiet hours of 20 distinct rows each, one replay in hour 0 ...
+    for h in range(10):
+        rows += [(1, 1, h * 100 + i, "a", h * hour + i) for i in range(20)]
+    rows.append((1, 1, 0, "a", 0))
+    # ... and one hour where 8 rows arrive twice.
+    rows += [(1, 1, 5000 + i, "a", 10 * hour + i) for i in range(20)]
+    rows += [(1, 1, 5000 + i, "a", 10 * hour + i) for i in range(8)]
+    found = [tuple(r)[:5] for r in quality.replay_bursts(detections_df(spark, rows)).collect()]
+    assert found == [(1, 10 * hour, 28, 20, 8)]
