@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sightline.columns import CAMERA, COUNT, ITEM, LOCATION, LOCATION_NAME, RANK
 from sightline.operators import dedup, ranking
 from sightline.operators.labels import with_object_type
-from sightline.operators.locations import clean_locations, with_location_names
+from sightline.operators.locations import with_location_names
 from sightline.plans import tables
 from sightline.plans.settings import TopItemsSettings
 from sightline.sources import from_sensor_events, job_folder, read_detections, write_ranking
@@ -180,15 +180,13 @@ def combined_top_items(spark: SparkSession, tables_dir: str, n: int = 2) -> Data
 
 def count_items_named(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location-item counts with each location's cleaned description (null when unlisted)."""
-    names = clean_locations(tables.locations(spark, tables_dir))
-    return with_location_names(count_items(spark, tables_dir), names)
+    return with_location_names(count_items(spark, tables_dir), tables.locations(spark, tables_dir))
 
 
 def top_items_named(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     """The ranking with each location's cleaned description added by id."""
-    names = clean_locations(tables.locations(spark, tables_dir))
     ranked = ranking.top_items(tables.detections(spark, tables_dir), n=n)
-    return with_location_names(ranked, names, key=LOCATION_NAME)
+    return with_location_names(ranked, tables.locations(spark, tables_dir), key=LOCATION_NAME)
 
 
 
