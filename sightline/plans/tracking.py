@@ -35,6 +35,11 @@ def approx_dwell_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.approx_dwell_quantiles(_replay_free(spark, tables_dir))
 
 
+def location_dwell_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dwell per location and object type, to see which items linger where."""
+    return tracking.location_dwell_by_type(_replay_free(spark, tables_dir))
+
+
 def location_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often objects move from one location to another between consecutive sightings."""
     return tracking.location_transitions(_replay_free(spark, tables_dir))

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 from sightline.operators import dedup, tracking
+from sightline.operators.labels import with_object_type
 from sightline.operators.components import link_components
 from sightline.plans import tables
 from tests.helpers import detections_df, rows_of
@@ -141,3 +142,42 @@ def test_sessions_survive_a_hot_object(spark, data_dir):
     hot = df.withColumn("detection_oid", df["detection_oid"] * 0 + 1).fillna({"detection_oid": 1})
     sessions = tracking.detection_sessions(dedup.dedup_exact(hot))
     assert sessions.agg({"sightings": "sum"}).first()[0] == dedup.dedup_exact(hot).count()
+
+
+def test_dwell_by_type_matches_brute_force(spark, data_dir):
+    df = dedup.dedup_exact(tables.detections(spark, f"{data_dir}/odd"))
+    rows = [tuple(r) for r in df.where("detection_oid is not null and geographical_location_oid is not null and timestamp_detected is not null").collect()]
+    typed = label_types(spark, rows)
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r[0], r[2])].append(r)
+    sessions = defaultdict(list)
+    for (loc, _), members in groups.items():
+        members.sort(key=lambda r: r[4])
+        current = [members[0]]
+        for r in members[1:] + [None]:
+            if r is None or r[4] - current[-1][4] >= GAP:
+                votes = Counter(typed[m[3]] for m in current if typed.get(m[3]) is not None)
+                kind = min(votes, key=lambda t: (-votes[t], t)) if votes else None
+                sessions[(loc, kind)].append(current[-1][4] - current[0][4])
+                current = [r] if r is not None else []
+            else:
+                current.append(r)
+    got = {(r[0], r[1]): r for r in tracking.location_dwell_by_type(df).collect()}
+    assert set(got) == set(sessions)
+    for key, dwells in sessions.items():
+        row = got[key]
+        assert row["sessions"] == len(dwells)
+        assert row["max_dwell_ms"] == max(dwells)
+        assert abs(row["avg_dwell_ms"] - sum(dwells) / len(dwells)) < 1e-6 * max(1, max(dwells))
+        for q, d in ((0.5, row["p50_dwell_ms"]), (0.95, row["p95_dwell_ms"])):
+            assert d in dwells
+            assert sum(v <= d for v in dwells) >= (q - 0.01) * len(dwells)
+            assert sum(v >= d for v in dwells) >= (0.99 - q) * len(dwells)
+
+
+def label_types(spark, rows):
+    """Each distinct label's object type, by the library's label rule."""
+    labels = sorted({(r[3],) for r in rows if r[3] is not None})
+    typed = with_object_type(spark.createDataFrame(labels, "item_name string")).collect()
+    return {label: kind for label, kind in typed}
