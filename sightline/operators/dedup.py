@@ -73,6 +73,19 @@ EARLIEST_SIGHTING: tuple[OrderTerm, ...] = (
 )
 
 
+def keep_first_per_id(
+    df: DataFrame, id_column: str, order: Sequence[OrderTerm], keys: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`keep_first` per (``keys``, ``id_column``), passing rows with a null id through.
+
+    One pass: each row without an id is its own group, keyed by a generated row
+    id, so no second scan and union are needed; repeats of such rows all stay.
+    """
+    anonymous = F.when(F.col(id_column).isNull(), F.monotonically_increasing_id())
+    grouped = df.withColumn("_anonymous", anonymous)
+    return keep_first(grouped, [*keys, id_column, "_anonymous"], order).drop("_anonymous")
+
+
 def dedup_by_detection(df: DataFrame, per_location: bool = False) -> DataFrame:
     """One sighting per tracked object: the earliest of each detection id survives.
 
@@ -80,10 +93,8 @@ def dedup_by_detection(df: DataFrame, per_location: bool = False) -> DataFrame:
     nulls last in each. With ``per_location`` an object keeps one sighting per
     location it was seen at (a null location counting as one location). Rows
     without a detection id pass through unchanged, repeats included; no value is
-    zero-filled.
+    zero-filled. The input is read once (see :func:`keep_first_per_id`).
     """
-    keys = [LOCATION, DETECTION] if per_location else [DETECTION]
+    keys = [LOCATION] if per_location else []
     order = [t for t in EARLIEST_SIGHTING if not (per_location and t[0] == LOCATION)]
-    identified = keep_first(df.where(F.col(DETECTION).isNotNull()), keys, order)
-    anonymous = df.where(F.col(DETECTION).isNull())
-    return identified.unionByName(anonymous)
+    return keep_first_per_id(df, DETECTION, order, keys=keys)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from sightline.columns import COUNT, ITEM, LOCATION, LOCATION_NAME, RANK
 from sightline.operators.dedup import dedup_by_detection, dedup_exact, zero_fill_ids
 from sightline.operators.quality import clean_detections
+from sightline.sources.workspace import materialize
 
 # Which rows count once before counting: exact replays only, one sighting per
 # tracked object, or one sighting per tracked object and location.
@@ -41,6 +42,8 @@ def _window_rank(counts: DataFrame, key: str, count_col: str, n: int) -> DataFra
 
 
 def _histogram_rank(counts: DataFrame, key: str, count_col: str) -> DataFrame:
+    # The counts are read twice (histogram and join): pass a materialized table
+    # (see sightline.sources.materialize) when they come from a large input.
     same = counts.groupBy(key, count_col).agg(F.count(F.lit(1)).alias("_items"))
     above = (
         Window.partitionBy(key)
@@ -103,7 +106,8 @@ def top_items(
 
     Null ids and times read as 0, labels are compared exactly as stored, and the
     output has the id as ``geographical_location``, the rank as text and the item.
-    ``n <= 0`` returns the full ranking. ``dedup="detection"`` first keeps each
+    ``n <= 0`` returns the full ranking (its count table is first checkpointed to
+    the shared folder, one job). ``dedup="detection"`` first keeps each
     tracked object's earliest sighting, ``"location_detection"`` its earliest per
     location (both before the zero fill, so missing ids are not merged as id 0).
     """
@@ -111,8 +115,11 @@ def top_items(
         raise ValueError(f"dedup must be one of {DEDUP_RULES}, got {dedup!r}")
     if dedup != "exact":
         detections = dedup_by_detection(detections, per_location=(dedup == "location_detection"))
-    ranked = rank_items(replay_free_counts(detections, key=key), n=n, key=key)
-    return format_ranking(ranked, key=key)
+    counts = replay_free_counts(detections, key=key)
+    if n is None or n < 1:
+        # The full ranking reads the counts twice; keep one stored copy of them.
+        counts = materialize(counts)
+    return format_ranking(rank_items(counts, n=n, key=key), key=key)
 
 
 def top_items_cleaned(detections: DataFrame, n: int | None = 10) -> DataFrame:

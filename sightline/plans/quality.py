@@ -181,8 +181,7 @@ def sensor_dedup_by_track(spark: SparkSession, tables_dir: str) -> DataFrame:
         (CONFIDENCE, False),
         (SENSOR_KIND, True),
     ]
-    tracked = dedup.keep_first(sensors.where(F.col(TRACK).isNotNull()), [TRACK], order)
-    return tracked.unionByName(sensors.where(F.col(TRACK).isNull()))
+    return dedup.keep_first_per_id(sensors, TRACK, order)
 
 
 def sensor_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,13 @@ from sightline.operators.labels import with_object_type
 from sightline.operators.locations import with_location_names
 from sightline.plans import tables
 from sightline.plans.settings import TopItemsSettings
-from sightline.sources import from_sensor_events, job_folder, read_detections, write_ranking
+from sightline.sources import (
+    from_sensor_events,
+    job_folder,
+    materialize,
+    read_detections,
+    write_ranking,
+)
 
 
 def run_top_items(spark: SparkSession, settings: TopItemsSettings) -> DataFrame:
@@ -87,12 +93,12 @@ def sort_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full ranking of item labels within each location, with counts and integer ranks."""
-    return ranking.rank_items(count_items(spark, tables_dir), n=None)
+    return ranking.rank_items(materialize(count_items(spark, tables_dir)), n=None)
 
 
 def location_item_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each item's share of its location's replay-free detections."""
-    counts = count_items(spark, tables_dir)
+    counts = materialize(count_items(spark, tables_dir))
     per_location = counts.groupBy(LOCATION).agg(F.sum(COUNT).alias("location_count"))
     return counts.join(per_location, LOCATION).select(
         LOCATION,
@@ -132,13 +138,11 @@ def top_types_per_location(spark: SparkSession, tables_dir: str, n: int = 2) ->
 
 
 def _item_sets(ranked: DataFrame, name: str) -> DataFrame:
-    return ranked.groupBy(LOCATION).agg(F.sort_array(F.collect_set(ITEM)).alias(name))
-
-
-def _with_null_items(ranked: DataFrame, name: str) -> DataFrame:
-    # collect_set drops nulls; a null item is a real item of the ranking, so track it apart.
-    has_null = ranked.groupBy(LOCATION).agg(F.max(F.col(ITEM).isNull()).alias("_null"))
-    sets = _item_sets(ranked, "_set").join(has_null, LOCATION)
+    """Per location, the sorted distinct items of a ranking, a null item first when present."""
+    # collect_set drops nulls; a null item is a real item of the ranking, so flag it in the same pass.
+    sets = ranked.groupBy(LOCATION).agg(
+        F.sort_array(F.collect_set(ITEM)).alias("_set"), F.max(F.col(ITEM).isNull()).alias("_null")
+    )
     items = F.when(
         F.col("_null"), F.concat(F.array(F.lit(None).cast("string")), F.col("_set"))
     ).otherwise(F.col("_set"))
@@ -152,8 +156,8 @@ def dedup_rule_divergence(spark: SparkSession, tables_dir: str, n: int = 2) -> D
     def top(rows: DataFrame) -> DataFrame:
         return ranking.rank_items(ranking.replay_free_counts(rows), n=n)
 
-    exact = _with_null_items(top(detections), "exact_items")
-    objects = _with_null_items(top(dedup.dedup_by_detection(detections)), "object_items")
+    exact = _item_sets(top(detections), "exact_items")
+    objects = _item_sets(top(dedup.dedup_by_detection(detections)), "object_items")
     empty = F.array().cast("array<string>")
     both = exact.join(objects, LOCATION, "full_outer").select(
         F.col(LOCATION).alias(LOCATION_NAME),

@@ -16,7 +16,7 @@ from sightline.sources.sinks import (
     write_parquet,
     write_ranking,
 )
-from sightline.sources.workspace import job_folder, shared_folder
+from sightline.sources.workspace import job_folder, materialize, shared_folder
 
 __all__ = [
     "OverlapError",
@@ -26,6 +26,7 @@ __all__ = [
     "ensure_disjoint",
     "from_sensor_events",
     "job_folder",
+    "materialize",
     "read_detections",
     "scan_detections",
     "scan_locations",

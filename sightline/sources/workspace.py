@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,3 +35,14 @@ def shared_folder(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of the job ``name``."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    For a small intermediate (such as a count table) that a plan reads twice:
+    both readers use the stored copy instead of recomputing it from the raw
+    feed, and a lost executor does not send the work back to the scan.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
