@@ -66,3 +66,17 @@ def test_location_names_are_broadcast_after_a_size_check(spark, data_dir):
 def test_filters_reach_the_scan(detections):
     plan = plan_of(dedup.dedup_by_detection(detections.where("timestamp_detected > 0")))
     assert "PushedFilters: [IsNotNull(timestamp_detected), GreaterThan(timestamp_detected,0)" in plan
+
+
+def _scans(plan: str) -> int:
+    return sum(1 for line in plan.splitlines() if line.startswith("(") and "Scan parquet" in line)
+
+
+def test_earliest_sighting_reads_the_table_once(detections):
+    assert _scans(plan_of(dedup.dedup_by_detection(detections))) == 1
+    assert _scans(plan_of(ranking.top_items(detections, n=2, dedup="detection"))) == 1
+
+
+def test_full_ranking_ranks_a_stored_count_table(detections):
+    # The counts are checkpointed once, so the ranking plan itself scans no raw feed.
+    assert _scans(plan_of(ranking.top_items(detections, n=0))) == 0
