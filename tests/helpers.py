@@ -17,10 +17,8 @@ TABLES = ("detections", "geo_locations", "sensor_events")
 
 
 def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return float(f"{value:.9g}")
+    if isinstance(value, float) and math.isnan(value):
+        return "nan"
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dt.datetime):
@@ -47,13 +45,41 @@ def duckdb_rows(tables_dir: str, sql: str) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in result)
 
 
+def _split(row):
+    """(exact part, float part) of a normalised row; floats are compared with a tolerance."""
+    exact, floats = [], []
+    for v in row:
+        if isinstance(v, float):
+            exact.append("<float>")
+            floats.append(v)
+        else:
+            exact.append(v)
+    return tuple(exact), floats
+
+
+def _floats_match(a, b) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12) for x, y in zip(a, b))
+
+
 def assert_same_rows(actual: Counter, expected: Counter, limit: int = 10) -> None:
-    missing = expected - actual
-    extra = actual - expected
+    """Same multiset of rows; float fields may differ in the last digits (summation order)."""
+    groups: dict = {}
+    for side, rows in (("actual", actual), ("expected", expected)):
+        for row, n in rows.items():
+            exact, floats = _split(row)
+            groups.setdefault(exact, {"actual": [], "expected": []})[side].extend([floats] * n)
+    missing, extra = [], []
+    for exact, sides in groups.items():
+        left = sorted(sides["actual"])
+        right = sorted(sides["expected"])
+        if len(left) == len(right) and all(_floats_match(a, b) for a, b in zip(left, right)):
+            continue
+        missing.extend((exact, f) for f in right)
+        extra.extend((exact, f) for f in left)
     if missing or extra:
-        lines = [f"{sum(missing.values())} rows missing, {sum(extra.values())} rows extra"]
-        lines += [f"  missing {r}" for r in list(missing)[:limit]]
-        lines += [f"  extra   {r}" for r in list(extra)[:limit]]
+        lines = [f"{len(missing)} expected rows and {len(extra)} actual rows differ"]
+        lines += [f"  expected {r}" for r in missing[:limit]]
+        lines += [f"  actual   {r}" for r in extra[:limit]]
         raise AssertionError("\n".join(lines))
 
 
