@@ -3,19 +3,18 @@
 Each ``*_stream`` function turns a streaming DataFrame of detections into the
 streaming result. Each ``stream_*`` function runs one of them end to end on a
 folder of arriving Parquet files (those matching ``file_pattern``): it starts
-the query with a checkpoint,
-processes what is available, stops, and returns the result table read back from
-its output. Run again on the same checkpoint after more files arrive, it picks
-up only the new files.
+the query with a checkpoint, processes what is available, stops, and returns
+the result table read back from its output. Run again on the same checkpoint
+after more files arrive, it picks up only the new files.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from sightline.columns import (
