@@ -36,7 +36,7 @@ from sightline.streaming.sources import EVENT_TIME, read_detection_stream, with_
 
 # Event-time lateness the live jobs accept.
 LATENESS = "5 minutes"
-# Column recording which batch wrote a set of leaders.
+# Column recording which batch wrote a set of rows.
 BATCH = "batch_id"
 # File name pattern of the detections table inside a table folder.
 DETECTIONS_FILES = "detections.parquet"
@@ -245,6 +245,55 @@ def stream_dedup_by_detection(
     return spark.read.parquet(paths.output)
 
 
+def write_quarantine_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_path: str) -> None:
+    """Split one batch into good rows and bad rows with reasons, writing each as partition ``batch_id``.
+
+    The batch is read once (kept for the two writes); a replayed batch replaces
+    exactly its own partitions, so no row is lost or written twice.
+    """
+    checked = with_reasons(batch).withColumn(BATCH, F.lit(batch_id).cast("long")).persist()
+    try:
+        bad = F.size("reasons") > 0
+        for rows, path in ((checked.where(~bad).drop("reasons"), clean_path), (checked.where(bad), quarantine_path)):
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BATCH)
+                .parquet(path)
+            )
+    finally:
+        checked.unpersist()
+
+
+def start_quarantine(
+    stream: DataFrame,
+    clean_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Start the live validation: one query, each batch read once and split into two folders.
+
+    Both folders are partitioned by ``batch_id``; read them back with
+    :func:`read_split` to get the rows without it.
+    """
+    writer = (
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: write_quarantine_batch(batch, batch_id, clean_path, quarantine_path))
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def read_split(spark: SparkSession, path: str) -> DataFrame:
+    """Rows written by :func:`start_quarantine` to one of its folders, without the batch column."""
+    return spark.read.parquet(path).drop(BATCH)
+
+
 def stream_quarantine_detections(
     spark: SparkSession,
     tables_dir: str,
@@ -259,14 +308,9 @@ def stream_quarantine_detections(
     paths = StreamPaths.for_tables(
         spark, tables_dir, "stream_quarantine_detections", output, checkpoint, file_pattern
     )
-    clean, bad = quarantine_split(_source(spark, paths))
-    queries = [
-        start_append(clean, f"{paths.output}/clean", f"{paths.checkpoint}/clean"),
-        start_append(bad, f"{paths.output}/quarantine", f"{paths.checkpoint}/quarantine"),
-    ]
-    for query in queries:
-        query.awaitTermination()
-    return spark.read.parquet(f"{paths.output}/quarantine")
+    quarantine = f"{paths.output}/quarantine"
+    start_quarantine(_source(spark, paths), f"{paths.output}/clean", quarantine, paths.checkpoint).awaitTermination()
+    return read_split(spark, quarantine)
 
 
 def stream_item_counts(

@@ -80,12 +80,16 @@ def test_counts_do_not_depend_on_how_input_is_split(spark, feed, data_dir):
 
 def test_quarantine_splits_every_row(spark, feed, data_dir):
     source = tables.detections(spark, f"{data_dir}/odd")
-    _arrive(spark, feed, 0, [tuple(r) for r in source.collect()])
+    first, second = source.randomSplit([1.0, 1.0], seed=3)
     out = f"{feed}/q"
-    bad = jobs.stream_quarantine_detections(
-        spark, f"{feed}/feed", output=out, checkpoint=f"{feed}/chk", file_pattern="*.parquet"
-    )
-    clean = spark.read.parquet(f"{out}/clean")
+    run = dict(output=out, checkpoint=f"{feed}/chk", file_pattern="*.parquet")
+    _arrive(spark, feed, 0, [tuple(r) for r in first.collect()])
+    jobs.stream_quarantine_detections(spark, f"{feed}/feed", **run)
+    _arrive(spark, feed, 1, [tuple(r) for r in second.collect()])
+    jobs.stream_quarantine_detections(spark, f"{feed}/feed", **run)
+    # A run with nothing new must not add or repeat rows.
+    bad = jobs.stream_quarantine_detections(spark, f"{feed}/feed", **run)
+    clean = jobs.read_split(spark, f"{out}/clean")
     expected_clean, expected_bad = quality.split_valid(source)
     assert rows_of(bad) == rows_of(expected_bad)
     assert rows_of(clean) == rows_of(expected_clean)
