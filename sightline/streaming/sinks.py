@@ -1,4 +1,4 @@
-"""Streaming sinks: append, keyed upserts and rewritten snapshots, all restartable.
+"""Streaming sinks: append and keyed upserts, both restartable.
 
 Progress lives in a checkpoint folder, so a stopped query resumes where it
 left off. Writes made inside ``foreachBatch`` are idempotent per batch id: a
@@ -12,7 +12,7 @@ current table: the newest row of every key.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,24 +82,3 @@ def read_upserts(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
     values = [c for c in log.columns if c != BATCH_ID and c not in keys]
     latest = F.max(F.struct(F.col(BATCH_ID), *[F.col(c) for c in values])).alias("_latest")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
-
-
-def start_snapshots(
-    stream: DataFrame,
-    path: str,
-    checkpoint: str,
-    transform: Callable[[DataFrame], DataFrame],
-    available_now: bool = True,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Run an aggregation in complete mode and rewrite ``transform(snapshot)`` to ``path`` each batch."""
-
-    def rewrite(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(path)
-
-    writer = (
-        stream.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(rewrite)
-    )
-    return _trigger(writer, available_now, interval).start()
