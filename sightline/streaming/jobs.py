@@ -31,13 +31,11 @@ from sightline.operators.dedup import zero_fill_ids
 from sightline.operators.quality import with_reasons
 from sightline.operators.ranking import format_ranking, rank_items
 from sightline.sources import job_folder, shared_folder
-from sightline.streaming.sinks import read_upserts, start_append, start_upserts
+from sightline.streaming.sinks import BATCH_ID, read_upserts, start_append, start_upserts
 from sightline.streaming.sources import EVENT_TIME, read_detection_stream, with_event_time
 
 # Event-time lateness the live jobs accept.
 LATENESS = "5 minutes"
-# Column recording which batch wrote a set of rows.
-BATCH = "batch_id"
 # File name pattern of the detections table inside a table folder.
 DETECTIONS_FILES = "detections.parquet"
 
@@ -127,17 +125,17 @@ def _previous_leaders(spark: SparkSession, folder: str, batch_id: int) -> tuple[
     Batch ids follow each other, so the leaders normally sit in the other slot.
     """
     other = _read_slot(spark, folder, (batch_id - 1) % 2)
-    if other is not None and other.agg(F.max(BATCH)).first()[0] == batch_id - 1:
-        return other.drop(BATCH), False
+    if other is not None and other.agg(F.max(BATCH_ID)).first()[0] == batch_id - 1:
+        return other.drop(BATCH_ID), False
     candidates = [d for d in (other, _read_slot(spark, folder, batch_id % 2)) if d is not None]
     if not candidates:
         return None, False
     both = candidates[0] if len(candidates) == 1 else candidates[0].unionByName(candidates[1])
-    earlier = both.where(F.col(BATCH) < batch_id)
-    latest = earlier.agg(F.max(BATCH)).first()[0]
+    earlier = both.where(F.col(BATCH_ID) < batch_id)
+    latest = earlier.agg(F.max(BATCH_ID)).first()[0]
     if latest is None:
         return None, False
-    return earlier.where(F.col(BATCH) == latest).drop(BATCH), True
+    return earlier.where(F.col(BATCH_ID) == latest).drop(BATCH_ID), True
 
 
 def update_leaders(batch: DataFrame, batch_id: int, leaders_folder: str, output: str, n: int) -> None:
@@ -155,7 +153,7 @@ def update_leaders(batch: DataFrame, batch_id: int, leaders_folder: str, output:
     previous, same_slot = _previous_leaders(spark, leaders_folder, batch_id)
     merged = changed if previous is None else changed.unionByName(previous.select(LOCATION, ITEM, COUNT))
     latest = merged.groupBy(LOCATION, ITEM).agg(F.max(COUNT).alias(COUNT))
-    leaders = rank_items(latest, n=n).withColumn(BATCH, F.lit(batch_id).cast("long"))
+    leaders = rank_items(latest, n=n).withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
     if same_slot:
         # The inputs include the slot about to be replaced: materialise first.
         shared_folder(spark)
@@ -251,14 +249,14 @@ def write_quarantine_batch(batch: DataFrame, batch_id: int, clean_path: str, qua
     The batch is read once (kept for the two writes); a replayed batch replaces
     exactly its own partitions, so no row is lost or written twice.
     """
-    checked = with_reasons(batch).withColumn(BATCH, F.lit(batch_id).cast("long")).persist()
+    checked = with_reasons(batch).withColumn(BATCH_ID, F.lit(batch_id).cast("long")).persist()
     try:
         bad = F.size("reasons") > 0
         for rows, path in ((checked.where(~bad).drop("reasons"), clean_path), (checked.where(bad), quarantine_path)):
             (
                 rows.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH)
+                .partitionBy(BATCH_ID)
                 .parquet(path)
             )
     finally:
@@ -291,7 +289,7 @@ def start_quarantine(
 
 def read_split(spark: SparkSession, path: str) -> DataFrame:
     """Rows written by :func:`start_quarantine` to one of its folders, without the batch column."""
-    return spark.read.parquet(path).drop(BATCH)
+    return spark.read.parquet(path).drop(BATCH_ID)
 
 
 def stream_quarantine_detections(
