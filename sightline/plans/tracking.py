@@ -45,6 +45,11 @@ def location_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracking.location_transitions(_replay_free(spark, tables_dir))
 
 
+def transit_times_between_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times objects take between consecutive sightings at different locations, per pair."""
+    return tracking.transit_times(tables.detections(spark, tables_dir))
+
+
 def object_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ordered route of locations of each object."""
     return tracking.object_paths(tables.detections(spark, tables_dir))

@@ -181,3 +181,26 @@ def label_types(spark, rows):
     labels = sorted({(r[3],) for r in rows if r[3] is not None})
     typed = with_object_type(spark.createDataFrame(labels, "item_name string")).collect()
     return {label: kind for label, kind in typed}
+
+
+def test_transit_times_match_brute_force(spark, data_dir):
+    df = tables.detections(spark, f"{data_dir}/odd")
+    rows = df.where("detection_oid is not null and geographical_location_oid is not null and timestamp_detected is not null").collect()
+    points = defaultdict(set)
+    for r in rows:
+        points[r["detection_oid"]].add((r["timestamp_detected"], r["geographical_location_oid"]))
+    moves = defaultdict(list)
+    for seq in points.values():
+        ordered = sorted(seq)
+        for (t0, l0), (t1, l1) in zip(ordered, ordered[1:]):
+            if l0 != l1:
+                moves[(l0, l1)].append(t1 - t0)
+    got = {(r[0], r[1]): r for r in tracking.transit_times(df).collect()}
+    assert set(got) == set(moves)
+    for pair, times in moves.items():
+        row = got[pair]
+        assert (row["transitions"], row["min_transit_ms"], row["max_transit_ms"]) == (len(times), min(times), max(times))
+        for q, d in ((0.5, row["p50_transit_ms"]), (0.95, row["p95_transit_ms"])):
+            assert d in times
+            assert sum(v <= d for v in times) >= (q - 0.01) * len(times)
+            assert sum(v >= d for v in times) >= (0.99 - q) * len(times)
