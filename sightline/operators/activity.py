@@ -143,6 +143,38 @@ def object_type_daily_trend(df: DataFrame) -> DataFrame:
     )
 
 
+def type_mix_agreement(cameras: DataFrame, sensors: DataFrame, width_ms: int = HOUR_MS) -> DataFrame:
+    """How well two feeds agree on the mix of object types, per location and time window.
+
+    Both inputs are detection-shaped, replay-free rows with a time. Per
+    (location, window) seen by both feeds: each feed's rows, and the
+    total-variation distance between their object-type shares (half the sum of
+    absolute share differences over types, null type included): 0 for the same
+    mix, 1 for disjoint ones.
+    """
+    def mix(rows: DataFrame, side: str) -> DataFrame:
+        return rows.where(F.col(TIMESTAMP).isNotNull()).groupBy(
+            LOCATION,
+            floor_ms(TIMESTAMP, width_ms).alias("hour_start_ms"),
+            object_type(ITEM).alias("object_type"),
+        ).agg(F.count(F.lit(1)).alias(side))
+
+    keys = [LOCATION, "hour_start_ms"]
+    cam, sen = mix(cameras, "_cam"), mix(sensors, "_sen")
+    on = [cam[k].eqNullSafe(sen[k]) for k in (*keys, "object_type")]
+    joined = cam.join(sen, on, "full_outer").select(
+        *[F.coalesce(cam[k], sen[k]).alias(k) for k in keys],
+        F.coalesce(cam["_cam"], F.lit(0)).alias("_cam"),
+        F.coalesce(sen["_sen"], F.lit(0)).alias("_sen"),
+    )
+    totals = Window.partitionBy(*keys)
+    shares = joined.withColumns(
+        {"camera_rows": F.sum("_cam").over(totals), "sensor_rows": F.sum("_sen").over(totals)}
+    ).where((F.col("camera_rows") > 0) & (F.col("sensor_rows") > 0))
+    gap = F.abs(F.col("_cam") / F.col("camera_rows") - F.col("_sen") / F.col("sensor_rows"))
+    return shares.groupBy(*keys, "camera_rows", "sensor_rows").agg((F.sum(gap) / 2).alias("type_distance"))
+
+
 def hourly_item_counts(df: DataFrame, width_ms: int = HOUR_MS) -> DataFrame:
     """Rows per (location, object type, fixed window start); null location and type are groups."""
     return (

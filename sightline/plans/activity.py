@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sightline.operators import activity as ops
 from sightline.operators import dedup
 from sightline.plans import tables
+from sightline.sources import from_sensor_events
 
 
 def _replay_free(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,3 +64,10 @@ def weekly_distinct_objects_rollup(spark: SparkSession, tables_dir: str) -> Data
 def object_type_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracked objects per day and type, each counted once on its first day."""
     return ops.object_type_daily_trend(tables.detections(spark, tables_dir))
+
+
+def sensor_camera_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location and hour, how far the camera and other-sensor object-type mixes differ."""
+    cameras = dedup.dedup_exact(tables.detections(spark, tables_dir))
+    sensors = dedup.dedup_exact(from_sensor_events(tables.sensor_events(spark, tables_dir)))
+    return ops.type_mix_agreement(cameras, sensors)
