@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sightline.operators import activity as ops
 from sightline.operators import dedup
 from sightline.plans import tables
-from sightline.sources import from_sensor_events
+from sightline.sources import from_sensor_events as map_sensor_events
 
 
 def _replay_free(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,5 +69,5 @@ def object_type_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_camera_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per location and hour, how far the camera and other-sensor object-type mixes differ."""
     cameras = dedup.dedup_exact(tables.detections(spark, tables_dir))
-    sensors = dedup.dedup_exact(from_sensor_events(tables.sensor_events(spark, tables_dir)))
+    sensors = dedup.dedup_exact(map_sensor_events(tables.sensor_events(spark, tables_dir)))
     return ops.type_mix_agreement(cameras, sensors)
