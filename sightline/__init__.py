@@ -2,9 +2,40 @@
 
 Operators take and return DataFrames; jobs in :mod:`sightline.plans` read a
 folder of Parquet tables; :mod:`sightline.streaming` keeps results current as
-events arrive.
+events arrive. The most used pieces are importable from here.
 """
 
-from sightline.operators.ranking import top_items
+from sightline.operators.dedup import dedup_by_detection, dedup_exact, zero_fill_ids
+from sightline.operators.locations import clean_locations, with_location_names
+from sightline.operators.quality import backfill_location, clean_detections, split_valid
+from sightline.operators.ranking import count_items, rank_items, top_items, top_items_cleaned
+from sightline.operators.tracking import detection_sessions, sessionize
+from sightline.sources import (
+    from_sensor_events,
+    read_detections,
+    scan_locations,
+    write_compressed,
+    write_ranking,
+)
 
-__all__ = ["top_items"]
+__all__ = [
+    "backfill_location",
+    "clean_detections",
+    "clean_locations",
+    "count_items",
+    "dedup_by_detection",
+    "dedup_exact",
+    "detection_sessions",
+    "from_sensor_events",
+    "rank_items",
+    "read_detections",
+    "scan_locations",
+    "sessionize",
+    "split_valid",
+    "top_items",
+    "top_items_cleaned",
+    "with_location_names",
+    "write_compressed",
+    "write_ranking",
+    "zero_fill_ids",
+]
