@@ -150,70 +150,98 @@ def _corrections(rounded: DataFrame, targets: DataFrame, max_copies: int) -> Dat
     )
 
 
-def mix_sources(
-    docs: DataFrame,
-    *,
-    weights: Sequence[float] = (5, 2, 1),
-    share: float = 1.5,
-    max_copies: int = 2,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    source_col: str = "source",
-) -> DataFrame:
-    """``mix`` (size, source_size, target, copies) beside ``document``, each row of ``docs`` as a struct."""
+def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str, *kept: Column) -> DataFrame:
     text = F.col(text_col)
-    sized = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
+    return docs.select(
+        *kept,
         F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.col(id_col), text).alias("draw"),
     )
+
+
+def _copies(sized: DataFrame, plan: DataFrame, max_copies: int) -> DataFrame:
+    """``sized`` with the number and targets of each row's source and its rate rounded to ``copies``."""
+    plan = plan.withColumnRenamed("source", "name")
+    chance = F.pmod(F.col("draw"), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.floor(_rate(F.col("size"), max_copies) + chance))
+    return (
+        sized.join(plan, F.col("source").eqNullSafe(F.col("name")))
+        .withColumn("copies", F.least(F.lit(max_copies), F.coalesce(copies, F.lit(0))).cast("int"))
+        .drop("name", "mean", "multiplier")
+    )
+
+
+def _corrected(rounded: DataFrame, changes: DataFrame) -> DataFrame:
+    return rounded.join(changes, ["number", "draw"], "left").withColumn(
+        "copies", F.col("copies") + F.coalesce("change", F.lit(0))
+    )
+
+
+def _plan(sized: DataFrame, weights: Sequence[float], share: float, max_copies: int) -> tuple[DataFrame, DataFrame]:
+    """Targets and multipliers per source, and the corrections of single documents."""
     counts = store(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "mixing-sizes")
     sources = counts.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"))
     targets = store(source_targets(sources, weights, share, max_copies), "mixing-targets")
-    same_source = counts["source"].eqNullSafe(targets["source"])
     histogram = store(
-        counts.join(targets, same_source).where("size > 0 AND target > 0").select("number", "size", "n"), "mixing-histogram"
+        counts.join(targets, counts["source"].eqNullSafe(targets["source"]))
+        .where("size > 0 AND target > 0")
+        .select("number", "size", "n"),
+        "mixing-histogram",
     )
     multipliers = solve_multipliers(histogram, targets.where("target > 0"), max_copies)
-    plan = store(targets.join(multipliers, "number", "left"), "mixing-plan").alias("plan")
+    plan = store(targets.join(multipliers, "number", "left"), "mixing-plan")
+    rounded = _copies(sized, plan, max_copies).select("number", "size", "draw", "copies")
+    return plan, store(_corrections(rounded, targets, max_copies), "mixing-corrections")
 
-    chance = F.pmod(F.col("draw"), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    copies = F.when(F.col("size") == 0, 1).otherwise(F.floor(_rate(F.col("size"), max_copies) + chance))
-    rounded = (
-        sized.join(plan, sized["source"].eqNullSafe(F.col("plan.source")))
-        .withColumn("copies", F.least(F.lit(max_copies), F.coalesce(copies, F.lit(0))).cast("int"))
-    )
-    changes = store(_corrections(rounded.select("number", "size", "draw", "copies"), targets, max_copies), "mixing-corrections")
-    return rounded.join(changes, ["number", "draw"], "left").select(
-        "document",
-        F.struct(
-            "size",
-            "source_size",
-            "target",
-            (F.col("copies") + F.coalesce("change", F.lit(0))).alias("copies"),
-        ).alias("mix"),
+
+def mix_report(
+    docs: DataFrame,
+    *,
+    weights: Sequence[float] = (5, 2, 1),
+    share: float = 1.5,
+    max_copies: int = 2,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """Per document: its size and copies, and the size and target of its source."""
+    sized = store(_sized(docs, id_col, text_col, source_col, F.col(id_col).alias("doc_id")), "mixing-documents")
+    plan, changes = _plan(sized, weights, share, max_copies)
+    return _corrected(_copies(sized, plan, max_copies), changes).select(
+        "doc_id", "source", "size", "source_size", "target", "copies"
     )
 
 
-def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame,
+    *,
+    weights: Sequence[float] = (5, 2, 1),
+    share: float = 1.5,
+    max_copies: int = 2,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as the mix takes it."""
+    columns = (id_col, text_col, source_col)
+    plan, changes = _plan(store(_sized(docs, *columns), "mixing-documents"), weights, share, max_copies)
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
     return (
-        mix_sources(docs, **settings)
-        .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies"))))
+        _corrected(_copies(_sized(docs, *columns, whole), plan, max_copies), changes)
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
         .select("document.*")
     )
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often the mix takes each document, with the targets of its source."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    return mix_sources(docs).select(
-        "document.doc_id",
-        "mix.size",
-        "mix.source_size",
-        "mix.target",
-        (F.col("mix.copies") * F.col("mix.size")).alias("taken"),
-        "document.source",
-        "mix.copies",
+    """How many words the mix takes of each document, with the size and target of its source."""
+    return mix_report(read_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("copies") * F.col("size")).alias("taken"),
+        "source",
+        "copies",
     )
