@@ -172,7 +172,7 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids); ``start`` counts the ids of all documents before."""
-    stored = spark.read.orc(path)
+    stored = spark.read.schema("doc_id long, part int, before long, ids array<int>").orc(path)
     lengths = stored.groupBy("part").agg(F.max(F.col("before") + F.size("ids")).alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = lengths.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("first"))
