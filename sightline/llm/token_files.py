@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from sightline.llm.tables import read_table, slices, texts
+from sightline.llm.tables import read_table, slices, store, texts
 from sightline.sources.workspace import job_folder
 
 #: Unicode white space; the tokenizer starts a new part where a run of it begins.
@@ -170,21 +170,30 @@ def write_token_files(
     )
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, n_tokens, ids); ``start`` counts the ids of all documents before."""
-    stored = spark.read.schema("doc_id long, part int, before long, ids array<int>").orc(path)
-    lengths = stored.groupBy("part").agg(F.max(F.col("before") + F.size("ids")).alias("total"))
+def read_token_files(spark: SparkSession, path: str, id_type: str = "long") -> DataFrame:
+    """(doc_id, part, before, ids) as written."""
+    return spark.read.schema(f"doc_id {id_type}, part int, before long, ids array<int>").orc(path)
+
+
+def with_starts(tokens: DataFrame) -> DataFrame:
+    """Rows about all stored documents with ``start``, the number of ids before each, for ``part`` and ``before``.
+
+    ``tokens`` has ``n_tokens``. Only one row per file is summed up in order.
+    """
+    lengths = tokens.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = lengths.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("first"))
-    return stored.join(parts, "part").select(
-        "doc_id", (F.col("first") + F.col("before")).alias("start"), F.size("ids").cast("long").alias("n_tokens"), "ids"
-    )
+    kept = [c for c in tokens.columns if c not in ("doc_id", "part", "before")]
+    return tokens.join(parts, "part").select("doc_id", (F.col("first") + F.col("before")).alias("start"), *kept)
 
 
 def id_checksums(tokens: DataFrame) -> DataFrame:
-    """``tokens`` with ``ids_crc32``, over the ids as little-endian 32-bit integers, in place of ``ids``."""
+    """``tokens`` with ``n_tokens`` and ``ids_crc32`` in place of ``ids``.
+
+    The checksum is over the ids as little-endian 32-bit integers.
+    """
     kept = [c for c in tokens.columns if c != "ids"]
-    schema = T.StructType([*[tokens.schema[c] for c in kept], T.StructField("ids_crc32", T.LongType())])
+    schema = T.StructType([*[tokens.schema[c] for c in kept], T.StructField("n_tokens", T.LongType()), T.StructField("ids_crc32", T.LongType())])
 
     def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,7 +202,8 @@ def id_checksums(tokens: DataFrame) -> DataFrame:
             bounds = ids.offsets.to_pylist()
             sums = [zlib.crc32(values[4 * a : 4 * b]) for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(sums, pa.int64())], names=schema.names
+                [*(batch.column(c) for c in kept), pa.array(np.diff(bounds), pa.int64()), pa.array(sums, pa.int64())],
+                names=schema.names,
             )
 
     return tokens.select(*kept, "ids").mapInArrow(checksum, schema)
@@ -208,7 +218,8 @@ def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = job_folder(docs.sparkSession, "tokens")
     write_token_files(docs, path, tokenizer)
-    return id_checksums(read_token_files(docs.sparkSession, path))
+    written = read_token_files(docs.sparkSession, path, docs.schema["doc_id"].dataType.simpleString())
+    return with_starts(store(id_checksums(written), "token-checksums"))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
