@@ -61,22 +61,36 @@ def _node(tokens: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63)
 
 
-def shingled(docs: DataFrame, owners: int, id_col: str, text_col: str, size: int) -> DataFrame:
-    """Rows of two kinds: documents with their set's node, and packed shingles for an owner."""
+def set_nodes(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
+    """(doc_id, n_shingles, node) for every row; a text without words has no node."""
     kind = docs.schema[id_col].dataType.simpleString()
-    names = ["doc_id", "n", "node", "owner", "width", "tokens", "places", "nodes", "sizes"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch.column("text"), size)
             nodes = [_node(s) if len(s) else None for s in sets]
-            empty = pa.nulls(len(sets))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64()), *(empty.cast(t) for t in types[2:])],
-                names=names,
+                [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64())],
+                names=["doc_id", "n_shingles", "node"],
             )
-            own = {node: s for node, s in zip(nodes, sets) if node is not None}
+
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(name, f"doc_id {kind}, n_shingles long, node long")
+
+
+def _range_start(owner: int, owners: int) -> int:
+    return (owner << 48) // owners
+
+
+def packed_shingles(docs: DataFrame, owners: int, text_col: str, size: int) -> DataFrame:
+    """Messages to owners: the shingles of many sets within the owner's range, with their nodes."""
+    starts = np.array([_range_start(k, owners) for k in range(1, owners)], np.uint64)
+    names = ["owner", "width", "tokens", "places", "nodes", "sizes"]
+    types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            own = {_node(s): s for s in shingle_sets(batch.column("text"), size) if len(s)}
             if not own:
                 continue
             keys = np.array(list(own), np.int64)
@@ -84,36 +98,32 @@ def shingled(docs: DataFrame, owners: int, id_col: str, text_col: str, size: int
             tokens = np.concatenate(list(own.values()))
             order = np.argsort(tokens, kind="stable")
             tokens, places = tokens[order], np.repeat(np.arange(len(own)), lengths)[order]
-            edges = [(k << 48) // owners for k in range(1, owners)]
+            cuts = [0, *np.searchsorted(tokens, starts), len(tokens)]
             rows = []
-            cuts = [0, *np.searchsorted(tokens, np.array(edges, np.uint64)), len(tokens)]
             for owner, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if a < b:
                     named, local = np.unique(places[a:b], return_inverse=True)
                     small = np.uint16 if len(named) <= 1 << 16 else np.uint32
-                    rows.append(
-                        (owner, *_pack(tokens[a:b]), local.astype(small).tobytes(), keys[named].tobytes(), lengths[named].astype(np.int64).tobytes())
-                    )
-            empty = pa.nulls(len(rows))
-            yield pa.RecordBatch.from_arrays(
-                [empty.cast(batch.schema.field("doc_id").type), empty.cast(pa.int64()), empty.cast(pa.int64()), *(pa.array(c, t) for c, t in zip(zip(*rows), types[2:]))],
-                names=names,
-            )
+                    packed = _pack(tokens[a:b] - np.uint64(_range_start(owner, owners)))
+                    rows.append((owner, *packed, local.astype(small).tobytes(), keys[named].tobytes(), lengths[named].tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(
-        send,
-        f"doc_id {kind}, n long, node long, owner long, width int, tokens binary, places binary, nodes binary, sizes binary",
+    return docs.select(F.col(text_col).alias("text")).mapInArrow(
+        send, "owner long, width int, tokens binary, places binary, nodes binary, sizes binary"
     )
 
 
-def _shared_tokens(table: pa.Table) -> pa.Table:
+def _shared_tokens(owners: int):
     """Of one owner's range: per node, its tokens that other nodes have too, ranked by frequency."""
+    return lambda table: _shared_in_range(table, np.uint64(_range_start(table["owner"][0].as_py(), owners)))
+
+
+def _shared_in_range(table: pa.Table, start: np.uint64) -> pa.Table:
     tokens, nodes, sizes = [], [], []
     for width, packed, places, keys, lengths in zip(
         *(table[c].to_pylist() for c in ("width", "tokens", "places", "nodes", "sizes"))
     ):
-        found, keys = _unpack(width, packed), np.frombuffer(keys, np.int64)
+        found, keys = _unpack(width, packed) + start, np.frombuffer(keys, np.int64)
         local = np.frombuffer(places, np.uint16 if 2 * len(found) == len(places) else np.uint32)
         tokens.append(found)
         nodes.append(keys[local])
@@ -274,13 +284,11 @@ def near_duplicate_classes(
     ``task_tokens`` is the size from which a block is split.
     """
     owners = -(-total_bytes(docs, text_col) // owner_bytes) or 1
-    sent = store(shingled(docs, owners, id_col, text_col, shingle), "shingles")
-    members = sent.where("owner IS NULL").select("doc_id", F.col("n").alias("n_shingles"), "node")
+    members = store(set_nodes(docs, id_col, text_col, shingle), "document-sets")
     shared = (
-        sent.where("owner IS NOT NULL")
-        .select("owner", "width", "tokens", "places", "nodes", "sizes")
+        packed_shingles(docs, owners, text_col, shingle)
         .groupBy("owner")
-        .applyInArrow(_shared_tokens, "node long, n long, k long, ranked binary")
+        .applyInArrow(_shared_tokens(owners), "node long, n long, k long, ranked binary")
     )
     likely = (
         shared.groupBy("node")
