@@ -114,11 +114,21 @@ def packed_shingles(docs: DataFrame, owners: int, text_col: str, size: int) -> D
 
 
 def _shared_tokens(owners: int):
-    """Of one owner's range: per node, its tokens that other nodes have too, ranked by frequency."""
-    return lambda table: _shared_in_range(table, np.uint64(_range_start(table["owner"][0].as_py(), owners)))
+    """Of one owner's range: the tokens of two or more nodes, ranked by frequency, packed per bucket of nodes."""
 
+    def answer(table: pa.Table) -> pa.Table:
+        ranked, node, size = _shared_in_range(table, np.uint64(_range_start(table["owner"][0].as_py(), owners)))
+        bucket = node % owners
+        order = np.argsort(bucket, kind="stable")
+        found, starts = np.unique(bucket[order], return_index=True)
+        pieces = [np.split(x[order], starts[1:]) if len(starts) else [] for x in (ranked, node, size)]
+        packed = [pa.array([p.tobytes() for p in column], pa.binary()) for column in pieces]
+        return pa.table({"bucket": found, "ranked": packed[0], "nodes": packed[1], "sizes": packed[2]})
 
-def _shared_in_range(table: pa.Table, start: np.uint64) -> pa.Table:
+    return answer
+
+
+def _shared_in_range(table: pa.Table, start: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     tokens, nodes, sizes = [], [], []
     for width, packed, places, keys, lengths in zip(
         *(table[c].to_pylist() for c in ("width", "tokens", "places", "nodes", "sizes"))
@@ -142,16 +152,7 @@ def _shared_in_range(table: pa.Table, start: np.uint64) -> pa.Table:
     often = counts[at] > 1
     token, node, size, counts = token[often], node[often], size[often], counts[at][often]
     ranked = (np.frexp(counts.astype(float))[1].astype(np.uint64) << _TOKEN_BITS) | token
-    starts = np.flatnonzero(np.append(True, node[1:] != node[:-1])[: len(node)])
-    parts = np.split(ranked, starts[1:]) if len(starts) else []
-    return pa.table(
-        {
-            "node": node[starts],
-            "n": size[starts],
-            "k": pa.array(map(len, parts), pa.int64()),
-            "ranked": pa.array([p.tobytes() for p in parts], pa.binary()),
-        }
-    )
+    return ranked, node, size
 
 
 def _required(n: int, percent: int) -> int:
@@ -159,34 +160,32 @@ def _required(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
-def _prefixes(orders: int, percent: int):
-    """Ranked tokens of a node in one piece, with its first tokens under each order.
+def _likely(orders: int, percent: int):
+    """Nodes with enough shared tokens to be linked, with their first tokens under each order.
 
     Tokens of a single set come first in every order. They match nothing, so only
     the rest of a prefix is kept.
     """
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for n, parts in zip(batch.column("n").to_pylist(), batch.column("parts").to_pylist()):
-                ranked = np.sort(np.frombuffer(b"".join(parts), np.uint64))
-                length = len(ranked) - _required(n, percent) + 1
-                token = ranked & _TOKEN
-                firsts = [token[:length]]
-                for k in range(1, orders):
-                    mixed = (token ^ np.uint64(k)) * np.uint64(0x9E3779B97F4A7C15 + 2 * k)
-                    firsts.append(token[np.argsort(mixed, kind="stable")[:length]])
-                rows.append((np.sort(token).tobytes(), [f.astype(np.int64) for f in firsts]))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("node"),
-                    batch.column("n"),
-                    pa.array([r[0] for r in rows], pa.binary()),
-                    pa.array([r[1] for r in rows], pa.list_(pa.list_(pa.int64()))),
-                ],
-                names=["node", "n", "tokens", "firsts"],
-            )
+    def build(table: pa.Table) -> pa.Table:
+        joined = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in table[name].to_pylist()])
+        ranked, node, size = joined("ranked", np.uint64), joined("nodes", np.int64), joined("sizes", np.int64)
+        order = np.lexsort((ranked, node))
+        ranked, node, size = ranked[order], node[order], size[order]
+        starts = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
+        rows = []
+        for a, b in zip(starts, [*starts[1:], len(node)]):
+            if (length := b - a - _required(int(size[a]), percent) + 1) < 1:
+                continue
+            token = ranked[a:b] & _TOKEN
+            firsts = [token[:length]]
+            for k in range(1, orders):
+                mixed = (token ^ np.uint64(k)) * np.uint64(0x9E3779B97F4A7C15 + 2 * k)
+                firsts.append(token[np.argsort(mixed, kind="stable")[:length]])
+            rows.append((node[a], size[a], np.sort(token).tobytes(), [f.astype(np.int64) for f in firsts]))
+        types = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.list_(pa.int64()))]
+        columns = list(zip(*rows)) or [[]] * 4
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["node", "n", "tokens", "firsts"])
 
     return build
 
@@ -274,8 +273,8 @@ def near_duplicate_classes(
     orders: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
-    owner_bytes: int = 16 << 20,
-    task_tokens: int = 2_000_000,
+    owner_bytes: int = 8 << 20,
+    task_tokens: int = 1_000_000,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
@@ -288,16 +287,11 @@ def near_duplicate_classes(
     shared = (
         packed_shingles(docs, owners, text_col, shingle)
         .groupBy("owner")
-        .applyInArrow(_shared_tokens(owners), "node long, n long, k long, ranked binary")
-    )
-    likely = (
-        shared.groupBy("node")
-        .agg(F.first("n").alias("n"), F.sum("k").alias("k"), F.collect_list("ranked").alias("parts"))
-        .where(100 * F.col("k") >= percent * F.col("n"))
+        .applyInArrow(_shared_tokens(owners), "bucket long, ranked binary, nodes binary, sizes binary")
     )
     nodes = store(
-        likely.select("node", "n", "parts").mapInArrow(
-            _prefixes(orders, percent), "node long, n long, tokens binary, firsts array<array<long>>"
+        shared.groupBy("bucket").applyInArrow(
+            _likely(orders, percent), "node long, n long, tokens binary, firsts array<array<long>>"
         ),
         "likely-duplicates",
     )

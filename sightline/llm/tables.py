@@ -28,7 +28,7 @@ def store(df: DataFrame, name: str) -> DataFrame:
 
 
 def slices(
-    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 8 << 20
+    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 << 20
 ) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``max_bytes`` of text at most.
 

@@ -9,7 +9,7 @@ Tokenizing is cached per piece of text from one white space to the next. The
 tokenizer splits there anyway, so the ids are those of the whole text.
 
 Cases: a missing text has only the end id. Rows without an id come first.
-Repeated ids stay separate documents, ordered by text.
+Repeated ids stay separate documents, ordered by a hash of their text.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ class _Known(dict):
 class PieceEncoder:
     """Encodes texts through caches, which are emptied when they hold ``limit`` pieces."""
 
-    def __init__(self, path: str, limit: int = 1_500_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -159,7 +159,7 @@ def write_token_files(
             before += int(offsets[-1])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    ordered = rows.orderBy("doc_id", "text").withColumn("part", F.spark_partition_id())
+    ordered = rows.orderBy("doc_id", F.xxhash64("text")).withColumn("part", F.spark_partition_id())
     (
         ordered.mapInArrow(encode, schema)
         .write.option("orc.bloom.filter.columns", "doc_id")
