@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sightline.columns import DAY_MS, HOUR_MS, ITEM, LOCATION, TIMESTAMP
 from sightline.functions import bucket_of, floor_ms, object_type
-from sightline.sources import shared_folder
+from sightline.sources import materialize, shared_folder
 
 # Size of the hashed feature space of the label classifier.
 FEATURE_BUCKETS = 1 << 14
@@ -105,15 +105,15 @@ def daily_type_counts(detections: DataFrame) -> DataFrame:
 
 
 def forecast_next_day(
-    detections: DataFrame,
-    smoothing: float = 0.3,
-    forecast_day: str | None = None,
-    window_days: int = 28,
+    detections: DataFrame, smoothing: float = 0.3, forecast_day: str | None = None
 ) -> DataFrame:
     """Forecast each (location, object type)'s rows on the day after its history.
 
-    The history is the ``window_days`` days before ``forecast_day`` (default: the
-    day after the last day with data). The forecast is a level times a weekday factor:
+    The history is the whole feed from its first to its last full day. A day is
+    full when the network has at least a quarter of the rows of a typical day on
+    it, so late stragglers or rows with a wrong date don't set its ends.
+    ``forecast_day`` (default: the day after the last full one) cuts it earlier.
+    The forecast is a level times a weekday factor:
 
     * level: exponentially weighted mean of daily rows, weight ``(1 - smoothing)``
       per day of age, days without rows counting as 0;
@@ -124,20 +124,20 @@ def forecast_next_day(
     calendar grid per group is built. Only the first and last day of the history
     (two numbers) reach the driver.
     """
-    daily = daily_type_counts(detections)
-    if forecast_day is None:
-        last = daily.agg(F.max("_day")).first()[0]
-        if last is None:
-            raise ValueError("no detections with a time to forecast from")
-        target = last + 1
-    else:
+    daily = materialize(daily_type_counts(detections))
+    if forecast_day is not None:
         target = (dt.date.fromisoformat(forecast_day) - dt.date(1970, 1, 1)).days
-    daily = daily.where((F.col("_day") < F.lit(target)) & (F.col("_day") >= F.lit(target - window_days)))
-    # The history starts at the first day with data inside the window, so days
-    # before the feed began do not count as days without detections.
-    first = daily.agg(F.min("_day")).first()[0]
+        daily = daily.where(F.col("_day") < target)
+    totals = daily.groupBy("_day").agg(F.sum("sightings").alias("_total"))
+    # The typical day is the one on which the median row lies.
+    typical = totals.agg(F.percentile("_total", F.lit(0.5), F.col("_total")).alias("_typical"))
+    full = totals.join(F.broadcast(typical), 4 * F.col("_total") >= F.col("_typical"))
+    first, last = full.agg(F.min("_day"), F.max("_day")).first()
     if first is None:
-        raise ValueError("no detections in the history window")
+        raise ValueError("no detections with a time to forecast from")
+    if forecast_day is None:
+        target = last + 1
+    daily = daily.where(F.col("_day").between(first, target - 1))
     days = target - first
     keep = 1.0 - smoothing
     weight_total = (1.0 - keep**days) / smoothing

@@ -13,7 +13,8 @@ Two physical strategies give that rank:
 * without a cut, a count histogram: per location, how many items have each count.
   A running sum over that histogram (at most ``sqrt(2 * rows)`` distinct counts per
   location) gives every count its rank, and a join hands the rank back to the
-  items. No task ever holds all items of a busy location.
+  items. That small table is broadcast after its size is measured, so the items
+  of a busy location stay where they are.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from sightline.columns import COUNT, ITEM, LOCATION, LOCATION_NAME, RANK
 from sightline.operators.dedup import dedup_by_detection, dedup_exact, zero_fill_ids
 from sightline.operators.quality import clean_detections
-from sightline.sources.workspace import materialize
+from sightline.sources.workspace import broadcast_if_small, materialize
 
 # Which rows count once before counting: exact replays only, one sighting per
 # tracked object, or one sighting per tracked object and location.
@@ -56,7 +57,7 @@ def _histogram_rank(counts: DataFrame, key: str, count_col: str) -> DataFrame:
         (F.coalesce(F.sum("_items").over(above), F.lit(0)) + 1).cast("int").alias(RANK),
     )
     on = counts[key].eqNullSafe(ranks["_key"]) & (counts[count_col] == ranks["_count"])
-    return counts.join(ranks, on, "inner").drop("_key", "_count")
+    return counts.join(broadcast_if_small(ranks), on, "inner").drop("_key", "_count")
 
 
 def rank_items(
@@ -71,13 +72,6 @@ def rank_items(
     return _histogram_rank(counts, key, count_col)
 
 
-def top_n_with_ties(ranked: DataFrame, n: int | None) -> DataFrame:
-    """Rows with rank up to ``n`` including all ties; ``n <= 0`` or None keeps everything."""
-    if n is None or n < 1:
-        return ranked
-    return ranked.where(F.col(RANK) <= n)
-
-
 def format_ranking(ranked: DataFrame, key: str = LOCATION, out_key: str = LOCATION_NAME) -> DataFrame:
     """The three output columns: the key id, the rank as decimal text, the item."""
     return ranked.select(

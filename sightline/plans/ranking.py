@@ -17,6 +17,8 @@ from sightline.operators.locations import with_location_names
 from sightline.plans import tables
 from sightline.plans.settings import TopItemsSettings
 from sightline.sources import (
+    broadcast_if_small,
+    ensure_separate,
     from_sensor_events,
     job_folder,
     materialize,
@@ -31,13 +33,15 @@ def run_top_items(spark: SparkSession, settings: TopItemsSettings) -> DataFrame:
     Refuses an output path that overlaps the input, since overwriting it would
     delete the data being read.
     """
+    ensure_separate([settings.input_path], settings.output_path)
     ranked = ranking.top_items(read_detections(spark, settings.input_path), n=settings.top_n)
     write_ranking(ranked, settings.output_path)
     return spark.read.parquet(settings.output_path)
 
 
-def _publish(spark: SparkSession, ranked: DataFrame, name: str, output_path: str | None) -> DataFrame:
+def _publish(spark: SparkSession, tables_dir: str, ranked: DataFrame, name: str, output_path: str | None) -> DataFrame:
     target = output_path or job_folder(spark, name)
+    ensure_separate([tables_dir], target)
     write_ranking(ranked, target)
     return spark.read.parquet(target)
 
@@ -100,7 +104,7 @@ def location_item_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each item's share of its location's replay-free detections."""
     counts = materialize(count_items(spark, tables_dir))
     per_location = counts.groupBy(LOCATION).agg(F.sum(COUNT).alias("location_count"))
-    return counts.join(per_location, LOCATION).select(
+    return counts.join(broadcast_if_small(per_location), LOCATION).select(
         LOCATION,
         ITEM,
         COUNT,
@@ -172,7 +176,7 @@ def sensor_top_items(
 ) -> DataFrame:
     """The ranking run on the sensor feed mapped onto the detection schema, written as Parquet."""
     mapped = from_sensor_events(tables.sensor_events(spark, tables_dir))
-    return _publish(spark, ranking.top_items(mapped, n=n), "sensor_top_items", output_path)
+    return _publish(spark, tables_dir, ranking.top_items(mapped, n=n), "sensor_top_items", output_path)
 
 
 def combined_top_items(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
@@ -202,4 +206,4 @@ def top_items_cleaned(
     A location that stays unknown after the repair is ranked as a group of its own.
     """
     ranked = ranking.top_items_cleaned(tables.detections(spark, tables_dir), n=n)
-    return _publish(spark, ranked, "top_items_cleaned", output_path)
+    return _publish(spark, tables_dir, ranked, "top_items_cleaned", output_path)

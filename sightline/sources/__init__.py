@@ -12,18 +12,21 @@ from sightline.sources.schema import SchemaError
 from sightline.sources.sinks import (
     OverlapError,
     ensure_disjoint,
+    ensure_separate,
     write_compressed,
     write_parquet,
     write_ranking,
 )
-from sightline.sources.workspace import job_folder, materialize, shared_folder
+from sightline.sources.workspace import broadcast_if_small, job_folder, materialize, shared_folder
 
 __all__ = [
     "OverlapError",
     "SchemaError",
+    "broadcast_if_small",
     "conform_detections",
     "conform_locations",
     "ensure_disjoint",
+    "ensure_separate",
     "from_sensor_events",
     "job_folder",
     "materialize",

@@ -24,10 +24,7 @@ FRACTION = "fraction"
 
 def _accepts(kind: str, dtype: T.DataType) -> bool:
     if kind == INTEGER:
-        if isinstance(dtype, T.IntegralType):
-            return True
-        # Whole-number decimals that fit 64 bits, such as a BigInt written as decimal(18,0).
-        return isinstance(dtype, T.DecimalType) and dtype.scale == 0 and dtype.precision <= 18
+        return isinstance(dtype, T.IntegralType)
     if kind == TEXT:
         return isinstance(dtype, (T.StringType, T.VarcharType, T.CharType))
     if kind == FRACTION:

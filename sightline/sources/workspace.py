@@ -11,8 +11,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Bytes of values that a table may have to be sent whole to every task.
+BROADCAST_BYTES = 32 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,3 +53,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if its values take at most ``max_bytes``; this measures it first.
+
+    Each row counts 16 bytes, each text its length and any other value 8 bytes. A
+    larger table is returned unmarked, so the join shuffles and adaptive
+    execution splits its hot keys.
+    """
+    sizes = [
+        F.coalesce(F.octet_length(f"`{f.name}`"), F.lit(0)) if isinstance(f.dataType, T.StringType) else F.lit(8)
+        for f in df.schema
+    ]
+    total = df.select(F.sum(reduce(add, sizes, F.lit(16)).cast("long"))).first()[0] or 0
+    return F.broadcast(df) if total <= max_bytes else df

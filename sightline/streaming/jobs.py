@@ -4,8 +4,10 @@ Each ``*_stream`` function turns a streaming DataFrame of detections into the
 streaming result. Each ``stream_*`` function runs one of them end to end on a
 folder of arriving Parquet files (those matching ``file_pattern``): it starts
 the query with a checkpoint, processes what is available, stops, and returns
-the result table read back from its output. Run again on the same checkpoint
-after more files arrive, it picks up only the new files.
+the result table read back from its output. Run again on the same output after
+more files arrive, it picks up only the new files. ``max_files_per_trigger``
+bounds one batch; use it only where files arrive in order of time, as rows of
+later batches that are older than the watermark are dropped.
 """
 
 from __future__ import annotations
@@ -15,12 +17,14 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sightline.columns import (
     COUNT,
     DETECTION,
     DETECTION_COLUMNS,
+    DETECTION_SCHEMA,
     HOUR_MS,
     ITEM,
     LOCATION,
@@ -36,8 +40,8 @@ from sightline.streaming.sources import EVENT_TIME, read_detection_stream, with_
 
 # Event-time lateness the live jobs accept.
 LATENESS = "5 minutes"
-# File name pattern of the detections table inside a table folder.
-DETECTIONS_FILES = "detections.parquet"
+# The detections table inside a table folder: one file, or a folder of part files.
+DETECTIONS_FILES = "detections.parquet*"
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,7 @@ class StreamPaths:
     source: str
     output: str
     checkpoint: str
-    file_pattern: str | None = None
+    max_files_per_trigger: int | None = None
 
     @classmethod
     def for_tables(
@@ -58,13 +62,15 @@ class StreamPaths:
         output: str | None = None,
         checkpoint: str | None = None,
         file_pattern: str | None = DETECTIONS_FILES,
+        max_files_per_trigger: int | None = None,
     ) -> StreamPaths:
-        folder = None if output and checkpoint else job_folder(spark, name)
+        """Progress belongs to the output: without ``checkpoint`` it is kept beside it."""
+        output = (output or f"{job_folder(spark, name)}/output").rstrip("/")
         return cls(
-            source=tables_dir,
-            output=output or f"{folder}/output",
-            checkpoint=checkpoint or f"{folder}/checkpoint",
-            file_pattern=file_pattern,
+            source=f"{tables_dir}/{file_pattern}" if file_pattern else tables_dir,
+            output=output,
+            checkpoint=checkpoint or f"{output}-checkpoint",
+            max_files_per_trigger=max_files_per_trigger,
         )
 
 
@@ -101,13 +107,6 @@ def hourly_counts_stream(stream: DataFrame, delay: str = LATENESS) -> DataFrame:
     return counts.select(LOCATION, "object_type", "window_start_ms", "sightings")
 
 
-def quarantine_split(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(clean, quarantine)`` streams: good rows unchanged, bad rows with their reasons."""
-    checked = with_reasons(stream)
-    bad = F.size("reasons") > 0
-    return checked.where(~bad).drop("reasons"), checked.where(bad)
-
-
 def _leaders_slot(folder: str, batch_id: int) -> str:
     return f"{folder}/slot={batch_id % 2}"
 
@@ -192,7 +191,7 @@ def start_top_items(
 
 
 def _source(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_detection_stream(spark, paths.source, paths.file_pattern)
+    return read_detection_stream(spark, paths.source, max_files_per_trigger=paths.max_files_per_trigger)
 
 
 def stream_ingest_detections(
@@ -201,10 +200,11 @@ def stream_ingest_detections(
     output: str | None = None,
     checkpoint: str | None = None,
     file_pattern: str | None = DETECTIONS_FILES,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Land the feed unchanged in a Parquet table; every stored row exactly once."""
     paths = StreamPaths.for_tables(
-        spark, tables_dir, "stream_ingest_detections", output, checkpoint, file_pattern
+        spark, tables_dir, "stream_ingest_detections", output, checkpoint, file_pattern, max_files_per_trigger
     )
     start_append(_source(spark, paths), paths.output, paths.checkpoint).awaitTermination()
     return spark.read.parquet(paths.output)
@@ -216,10 +216,11 @@ def stream_dedup_detections(
     output: str | None = None,
     checkpoint: str | None = None,
     file_pattern: str | None = DETECTIONS_FILES,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append the feed with exact replays removed under a five-minute watermark."""
     paths = StreamPaths.for_tables(
-        spark, tables_dir, "stream_dedup_detections", output, checkpoint, file_pattern
+        spark, tables_dir, "stream_dedup_detections", output, checkpoint, file_pattern, max_files_per_trigger
     )
     deduped = stream_dedup(_source(spark, paths)).drop(EVENT_TIME)
     start_append(deduped, paths.output, paths.checkpoint).awaitTermination()
@@ -232,10 +233,11 @@ def stream_dedup_by_detection(
     output: str | None = None,
     checkpoint: str | None = None,
     file_pattern: str | None = DETECTIONS_FILES,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append one sighting per tracked object under a five-minute watermark."""
     paths = StreamPaths.for_tables(
-        spark, tables_dir, "stream_dedup_by_detection", output, checkpoint, file_pattern
+        spark, tables_dir, "stream_dedup_by_detection", output, checkpoint, file_pattern, max_files_per_trigger
     )
     identified = _source(spark, paths).where(F.col(DETECTION).isNotNull())
     deduped = stream_dedup(identified, keys=[DETECTION]).drop(EVENT_TIME)
@@ -287,9 +289,16 @@ def start_quarantine(
     return writer.start()
 
 
-def read_split(spark: SparkSession, path: str) -> DataFrame:
-    """Rows written by :func:`start_quarantine` to one of its folders, without the batch column."""
-    return spark.read.parquet(path).drop(BATCH_ID)
+def read_split(spark: SparkSession, path: str, reasons: bool = False) -> DataFrame:
+    """Rows written by :func:`start_quarantine` to one of its folders, without the batch column.
+
+    The schema is declared, as a folder without any row has no file to tell it;
+    ``reasons`` belongs to the quarantine folder.
+    """
+    schema = T.StructType(list(DETECTION_SCHEMA))
+    if reasons:
+        schema = schema.add("reasons", T.ArrayType(T.StringType()))
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def stream_quarantine_detections(
@@ -298,17 +307,18 @@ def stream_quarantine_detections(
     output: str | None = None,
     checkpoint: str | None = None,
     file_pattern: str | None = DETECTIONS_FILES,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Pass good rows to a clean folder and bad rows with reasons to a quarantine folder.
 
     Returns the quarantine table; the clean rows are under ``<output>/clean``.
     """
     paths = StreamPaths.for_tables(
-        spark, tables_dir, "stream_quarantine_detections", output, checkpoint, file_pattern
+        spark, tables_dir, "stream_quarantine_detections", output, checkpoint, file_pattern, max_files_per_trigger
     )
     quarantine = f"{paths.output}/quarantine"
     start_quarantine(_source(spark, paths), f"{paths.output}/clean", quarantine, paths.checkpoint).awaitTermination()
-    return read_split(spark, quarantine)
+    return read_split(spark, quarantine, reasons=True)
 
 
 def stream_item_counts(
@@ -317,10 +327,11 @@ def stream_item_counts(
     output: str | None = None,
     checkpoint: str | None = None,
     file_pattern: str | None = DETECTIONS_FILES,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Upsert running counts per (location, item); returns the current counts table."""
     paths = StreamPaths.for_tables(
-        spark, tables_dir, "stream_item_counts", output, checkpoint, file_pattern
+        spark, tables_dir, "stream_item_counts", output, checkpoint, file_pattern, max_files_per_trigger
     )
     start_upserts(item_counts_stream(_source(spark, paths)), paths.output, paths.checkpoint).awaitTermination()
     return read_upserts(spark, paths.output, [LOCATION, ITEM])
@@ -332,10 +343,11 @@ def stream_hourly_item_counts(
     output: str | None = None,
     checkpoint: str | None = None,
     file_pattern: str | None = DETECTIONS_FILES,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Upsert hourly counts per (location, object type, hour); returns the current table."""
     paths = StreamPaths.for_tables(
-        spark, tables_dir, "stream_hourly_item_counts", output, checkpoint, file_pattern
+        spark, tables_dir, "stream_hourly_item_counts", output, checkpoint, file_pattern, max_files_per_trigger
     )
     counts = hourly_counts_stream(_source(spark, paths))
     start_upserts(counts, paths.output, paths.checkpoint).awaitTermination()
@@ -348,11 +360,12 @@ def stream_top_items(
     output: str | None = None,
     checkpoint: str | None = None,
     file_pattern: str | None = DETECTIONS_FILES,
+    max_files_per_trigger: int | None = None,
     n: int = 2,
 ) -> DataFrame:
     """Keep the top-items ranking current: rewrite it after every batch of counts."""
     paths = StreamPaths.for_tables(
-        spark, tables_dir, "stream_top_items", output, checkpoint, file_pattern
+        spark, tables_dir, "stream_top_items", output, checkpoint, file_pattern, max_files_per_trigger
     )
     start_top_items(_source(spark, paths), paths.output, paths.checkpoint, n=n).awaitTermination()
     return spark.read.parquet(paths.output)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -208,8 +209,8 @@ def test_settings_default_cut_is_ten():
 def test_ranking_job_refuses_to_overwrite_its_input(spark, scratch):
     source = f"{scratch}/detections"
     detections_df(spark, SAMPLE).write.parquet(source)
-    for target in (source, f"{source}/inner", scratch):
-        settings = TopItemsSettings(input_path=source, output_path=target, top_n=2)
+    for target, n in product((source, f"{source}/inner", scratch), (2, 0, -1)):
+        settings = TopItemsSettings(input_path=source, output_path=target, top_n=n)
         with pytest.raises(OverlapError):
             jobs.run_top_items(spark, settings)
     assert spark.read.parquet(source).count() == len(SAMPLE)
