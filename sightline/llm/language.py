@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightline.llm.tables import read_table, slices, texts
+from sightline.llm.tables import read_table, sample_by_hash, slices, texts
 
 UNDETERMINED = "und"
 WINDOW = 256
@@ -145,13 +145,11 @@ def sample_labelled(
         F.substr(F.col(text_col), (F.greatest(length - WINDOW, F.lit(0)) * k / max(1, pieces - 1)).cast("int") + 1, F.lit(WINDOW))
         for k in range(pieces)
     ]
-    rows = (
+    labelled = (
         docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
         .select(F.col(lang_col).alias("lang"), F.array_distinct(F.array(*parts)).alias("parts"), F.xxhash64(text_col).alias("draw"))
-        .orderBy("draw", "lang")
-        .limit(max_docs)
-        .collect()
     )
+    rows = sorted(sample_by_hash(labelled, max_docs, "lang").collect(), key=lambda r: (r.draw, r.lang))
     return [(r.lang, part.encode()) for r in rows for part in r.parts]
 
 

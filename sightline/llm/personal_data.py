@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightline.llm.tables import read_table, slices, texts
+from sightline.llm.tables import read_table, sample_by_hash, slices, texts
 from sightline.llm.trees import Boosted, calibrated_threshold
 
 KINDS = ("email", "ip", "card", "phone")
@@ -175,10 +175,7 @@ def train_selector(
             )
 
     sample = docs.where(F.col(text_col).rlike("[0-9]{3}")).select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("draw"))
-    limit = sample.select("draw").orderBy("draw").limit(max_docs).agg(F.max("draw")).first()[0]
-    if limit is None:
-        return None
-    rows = sample.where(F.col("draw") <= limit).select("text").mapInArrow(examples, "features array<double>, label double").toPandas()
+    rows = sample_by_hash(sample, max_docs).select("text").mapInArrow(examples, "features array<double>, label double").toPandas()
     if rows.empty or min(rows.label.sum(), (1 - rows.label).sum()) < 20:
         return None
     rows = rows.assign(key=rows.features.map(tuple)).sort_values(["key", "label"], ignore_index=True)

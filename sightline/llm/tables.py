@@ -58,3 +58,13 @@ def text_bytes(batch: pa.RecordBatch, column: str) -> list[bytes]:
 
 def total_bytes(df: DataFrame, column: str) -> int:
     return df.select(F.sum(F.octet_length(column))).first()[0] or 0
+
+
+def sample_by_hash(rows: DataFrame, max_rows: int, *also: str) -> DataFrame:
+    """Rows with the ``max_rows`` smallest values of ``draw``, a hash; equal ones once, per value of ``also``.
+
+    Only hashes are sorted to find the bound, so no more than the sample moves,
+    however often one text is repeated.
+    """
+    bound = rows.select("draw").distinct().orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
+    return rows.where(F.col("draw") <= F.lit(bound)).dropDuplicates(["draw", *also])
