@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.tables import read_table, slices, texts
+from sightline.llm.tables import read_table, sample_by_hash, slices, texts
 
 #: Notices by which licences are usually declared, per family.
 NOTICES: dict[str, tuple[str, ...]] = {
@@ -153,14 +153,11 @@ def sample_paragraphs(docs: DataFrame, *, max_docs: int = 2000, text_col: str =
     """The middle paragraph of up to ``max_docs`` documents, picked by hash, without any that names a licence."""
     lines = F.filter(F.split(text_col, "\n"), lambda p: F.length(F.trim(p)) > 0)
     middle = F.get(lines, F.floor(F.size(lines) / 2).cast("int"))
-    rows = (
+    ordinary = (
         docs.select(F.substring(middle, 1, 2000).alias("paragraph"), F.xxhash64(text_col).alias("draw"))
         .where(~F.lower("paragraph").rlike("licen[sc]e|copyright|rights reserved"))
-        .orderBy("draw", "paragraph")
-        .limit(max_docs)
-        .collect()
     )
-    return [r.paragraph for r in rows]
+    return [r.paragraph for r in sorted(sample_by_hash(ordinary, max_docs).collect(), key=lambda r: r.draw)]
 
 
 def find_licences(
