@@ -297,13 +297,18 @@ def near_duplicate_classes(
     )
 
     blocks = nodes.drop("firsts").join(_blocks(nodes, orders), "node")
-    weights = blocks.groupBy("block").agg(F.ceil(F.sum(F.octet_length("tokens")) / (8 * task_tokens)).alias("parts"))
+    parts = F.ceil(F.sum(F.octet_length("tokens")) / (8 * task_tokens))
+    # Only blocks to split are listed. Joined with all blocks, their rows would be dealt by block
+    # alone, and every part of a large block would still meet in one task.
+    large = store(blocks.groupBy("block").agg(parts.alias("parts")).where("parts > 1"), "large-blocks")
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     tasks = (
-        blocks.join(weights, "block")
+        blocks.join(large, "block", "left")
+        .withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
         .select("block", "node", "n", "tokens", part.alias("part"), other.alias("other"))
-        .withColumns({"a": F.least("part", "other"), "b": F.greatest("part", "other")})
+        .select("block", "node", "n", "tokens", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
+        .repartition("block", "a", "b")
     )
     links = tasks.groupBy("block", "a", "b").applyInArrow(_classes(percent), "src long, dst long")
     edges = store(_both_ways(links, "src", "dst"), "duplicate-links")
