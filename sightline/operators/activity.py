@@ -252,3 +252,38 @@ def camera_count_anomalies(df: DataFrame, threshold: int = 3) -> DataFrame:
     return stats.where(outlier).select(
         CAMERA, "day", "sightings", "mean_sightings", "std_sightings", z.alias("z")
     )
+
+
+def label_drift_per_camera(df: DataFrame) -> DataFrame:
+    """How far each camera's mix of raw label spellings moved since its previous active week.
+
+    Expects replay-free rows; those without camera or time (also time 0) are left
+    out. ``drift`` is half the sum of the absolute changes of all shares: 0 for the
+    same mix, 1 when no spelling is common, null in a camera's first week.
+    """
+    rows = df.where(F.col(CAMERA).isNotNull() & (F.col(TIMESTAMP) != 0))
+    week = week_start(utc_day(TIMESTAMP)).alias("week_start")
+    spelled = rows.groupBy(CAMERA, week, ITEM).agg(F.count(F.lit(1)).alias("n"))
+    following = F.lead("week_start").over(Window.partitionBy(CAMERA).orderBy("week_start"))
+    weeks = spelled.groupBy(CAMERA, "week_start").agg(F.sum("n").alias("total")).withColumn("following", following)
+
+    # Each share counts for its own week, and against the camera's next one.
+    share = F.col("n") / F.col("total")
+    own = F.struct(F.col("week_start"), F.col("n"), share.alias("change"), F.lit(False).alias("earlier"))
+    against = F.struct(
+        F.col("following").alias("week_start"), F.lit(0).cast("long").alias("n"), (-share).alias("change"), F.lit(True).alias("earlier")
+    )
+    changes = (
+        spelled.join(weeks, [CAMERA, "week_start"])
+        .select(CAMERA, ITEM, F.inline(F.array(own, against)))
+        .where(F.col("week_start").isNotNull())
+        .groupBy(CAMERA, "week_start", ITEM)
+        .agg(F.sum("n").alias("n"), F.sum("change").alias("change"), F.max("earlier").alias("earlier"))
+    )
+    untyped = F.sum(F.when(object_type(ITEM).isNull(), F.col("n")).otherwise(0))
+    return changes.groupBy(CAMERA, "week_start").agg(
+        F.sum("n").alias("sightings"),
+        F.count(F.when(F.col("n") > 0, 1)).alias("spellings"),
+        (untyped / F.sum("n")).alias("untyped_share"),
+        F.when(F.max("earlier"), F.sum(F.abs("change")) / 2).alias("drift"),
+    )

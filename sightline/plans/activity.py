@@ -71,3 +71,8 @@ def sensor_camera_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     cameras = dedup.dedup_exact(tables.detections(spark, tables_dir))
     sensors = dedup.dedup_exact(map_sensor_events(tables.sensor_events(spark, tables_dir)))
     return ops.type_mix_agreement(cameras, sensors)
+
+
+def label_drift_per_camera(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each camera's mix of label spellings moves from week to week."""
+    return ops.label_drift_per_camera(_replay_free(spark, tables_dir))

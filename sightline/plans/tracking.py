@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.columns import CAMERA, DETECTION, LOCATION
-from sightline.operators import dedup, tracking
+from sightline.operators import dedup, presence, tracking
 from sightline.operators.components import link_components
 from sightline.plans import tables
 
@@ -79,3 +79,13 @@ def location_link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col(DETECTION).isNotNull() & F.col(LOCATION).isNotNull()
     )
     return link_components(rows, LOCATION, DETECTION)
+
+
+def occupancy_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects in view per location and quarter of an hour, and at its busiest moment."""
+    return presence.occupancy_per_location(tables.detections(spark, tables_dir))
+
+
+def unattended_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Luggage and backpacks that stay at a location with no other type of object in sight."""
+    return presence.unattended_items(_replay_free(spark, tables_dir))
