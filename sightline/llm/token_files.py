@@ -69,7 +69,7 @@ class _Known(dict):
 class PieceEncoder:
     """Encodes texts through caches, which are emptied when they hold ``limit`` pieces."""
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -90,7 +90,10 @@ class PieceEncoder:
 
     def _encode_piece(self, piece: str) -> bytes:
         if _PLAIN.fullmatch(piece) and piece != " ":
-            return b"".join(map(self.parts.__getitem__, _PARTS.findall(piece)))
+            parts = _PARTS.findall(piece)
+            if len(parts) == 1:  # kept once, as a piece
+                return self._encode_part(piece)
+            return b"".join(map(self.parts.__getitem__, parts))
         return self._whole(piece)
 
     def encode(self, text: str) -> bytes:
