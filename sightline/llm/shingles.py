@@ -20,7 +20,7 @@ def shingle_sets(column: pa.Array, size: int = SHINGLE) -> list[np.ndarray]:
     words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(column, "")))
     flat = words.flatten().dictionary_encode()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, flat.dictionary.to_pylist()), np.uint64, len(flat.dictionary))
-    blank = np.array([w == "" for w in flat.dictionary.to_pylist()], bool)
+    blank = pc.equal(flat.dictionary, "").to_numpy(zero_copy_only=False)
     codes = flat.indices.to_numpy(zero_copy_only=False)
     lengths = pc.list_value_length(words).to_numpy(zero_copy_only=False)
     if blank.any():  # white space at the start or end of a text leaves an empty word there
