@@ -2,11 +2,13 @@
 
 The rules find e-mail addresses, IPv4 addresses, payment card numbers and phone
 numbers with a country code. Broader patterns then propose further spans, such
-as phone numbers without a country code. Boosted trees score these by their
-format and the words around them. They learn from spans that the rules decide,
-without seeing the mark that decides, and only scores above a threshold
-calibrated on held-out spans are selected. Selected spans never replace or
-overlap those of the rules.
+as phone numbers without a country code and addresses spelled out. Boosted trees
+score these by their format and the words around them. They learn from numbers
+and addresses that the rules accept, rewritten so that no rule would, from dates
+and amounts in the texts, and from generated examples of common formats, so that
+a model exists for any corpus. Only scores above a threshold calibrated on
+held-out examples are selected. Selected spans never replace or overlap those of
+the rules.
 
 Cases: a missing or empty text has no spans. Each row is judged on its own.
 Positions count code points, ends are exclusive.
@@ -38,10 +40,32 @@ _NUMBERS = re.compile(r"[+(]*[0-9][0-9 ().+-]*")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Broader proposals: digits in groups, and addresses spelled out.
-_GROUPED = re.compile(r"\(?[0-9]+\)?(?:[ .-]{1,2}\(?[0-9]+\)?)+")
+#: Broader proposals: digits, mostly in groups, and addresses spelled out.
+_GROUPED = re.compile(r"\(?[0-9]+\)?(?:[ .-]{1,2}\(?[0-9]+\)?)*")
 _SPELLED = re.compile(r"[A-Za-z0-9._-]{1,64} ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,64}(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,64})+")
-_CONTEXT = ("phone", "tel", "call", "mobile", "fax", "card", "visa", "pay", "ip", "host", "mail", "contact")
+_CONTEXT = ("phone", "tel", "call", "mobil", "fax", "card", "visa", "pay", "ip", "host", "mail", "contact")
+_COUNTRY_CODE = re.compile(r"\+[0-9]{1,3}[ .-]+(?=[(0-9])")
+#: Numbers in texts that are surely no personal data: dates, and amounts with grouped thousands.
+_HARMLESS = re.compile(
+    r"(?:19|20)[0-9]{2}([.-])[01][0-9]\1[0-3][0-9]|[0-3][0-9]([.-])[01][0-9]\2(?:19|20)[0-9]{2}|[0-9]{1,3}(?:\.[0-9]{3}){2,}"
+)
+#: Formats to generate examples from; # is any digit, N one from 2 to 9, a any letter.
+_PHONE_FORMATS = (
+    "(N##) ###-####", "(N##) N######", "N##-###-####", "N## ### ####", "N##.###.####", "1-N##-###-####", "1 (N##) ###-####",
+    "0N# #######", "0N## ######", "0N## ### ####", "0N## #######", "0N### ######", "(0N#) ########", "(0N##) ### ####", "0N#-#######",
+    "0N ## ## ## ##", "0N.##.##.##.##", "0N-##-##-##-##", "00N# N## ######", "00N# N# ### ####", "020 #### ####",
+)
+#: Phone numbers only where a word before them says so.
+_NAMED_FORMATS = ("N########", "N#########", "0N########", "0N#########", "N## ### ###", "N## ## ## ##", "N# ## ## ##", "N###-####", "N### ####")
+_OTHER_FORMATS = (
+    "20##-0N-1#", "1#.0N.20##", "1#-0N-19##", "20##-0N-1# 1#", "1#.0N.20## - 2#.0N.20##", "1N.###.###", "N##.###.###", "N.###.###.###",
+    "N ### ###.##", "N.########", "N##.######", "1#.####  N#.####", "201# 201# 202#", "19## - 20## - 20##", "N# N# N# N# N#", "1# 2# 3# 4# 5# 6#",
+    "N.#.#####.###", "1#.0.#####.###", "N#.#.#.######", "978-N-##-######-#", "N##-##-####", "N####-N####", "N###########",
+    "N### #### #### ####", "N##########a", "a##########a",
+)
+_CARD_FORMATS = ("34## ###### #####", "37##-######-#####", "36## ###### ####", "4###  ####  ####  ####", "5###.####.####.####")
+_ADDRESS_FORMATS = ("aaaa [at] aaaaa.aaa", "aaa.aaaa(at)aaaaaa.aa", "aaaaa# (at) aaaaaa (dot) aaa", "aa_aaa[at]aaaa-aaa[dot]aa", "aaaa [at] aaa [dot] aaaaa.aa")
+_OTHER_AT_FORMATS = ("aaaa (at) N.##", "aaaaa [at] 1#.0N.20##", "aaa (at) #.#", "aaaaaa [at] aaa.#")
 
 
 def luhn(digits: str) -> bool:
@@ -97,23 +121,23 @@ def _by_kind(span: Span) -> tuple[int, int]:
 
 def proposals(text: str) -> list[Span]:
     """Spans that may be personal data; they can overlap each other and those of the rules."""
-    found = [("email", *m.span()) for m in _SPELLED.finditer(text)] if "at" in text and ("(" in text or "[" in text) else []
+    found = [("email", *m.span()) for m in _SPELLED.finditer(text)] if "at)" in text or "at]" in text else []
     for run in _NUMBERS.finditer(text):
         at = run.start()
+        if run.end() - at < 7:
+            continue
         for m in _GROUPED.finditer(run.group()):
-            if 8 <= sum(c.isdigit() for c in m.group()) <= 19:
-                kind = "ip" if m.group().count(".") == 3 else "card" if len(_digits(m.group())) >= 16 else "phone"
+            if 7 < (size := len(_digits(m.group()))) <= 19:
+                kind = "card" if size >= 14 else "ip" if m.group().count(".") == 3 else "phone"
                 found.append((kind, at + m.start(), at + m.end()))
     return found
 
 
 def features(text: str, span: Span) -> list[float]:
-    """Format and context of a proposal; a country code's plus and digits before it are left out."""
+    """Format and context of a proposal."""
     kind, start, end = span
     body = text[start:end]
     groups = re.findall("[0-9]+", body)
-    if text[start - 1 : start] == "+" and len(groups) > 1:  # judged like the same number without its code
-        groups = groups[1:]
     around = re.findall("[a-z]+", text[max(0, start - 40) : start].lower())[-4:]
     digits = "".join(groups)
     return [
@@ -122,11 +146,15 @@ def features(text: str, span: Span) -> list[float]:
         len(groups),
         max(map(len, groups), default=0),
         min(map(len, groups), default=0),
+        len(groups[0]) if groups else 0,
         len(groups[-1]) if groups else 0,
+        int(digits[:2] or 0),
+        len(body) - len(body.rstrip(string.ascii_letters)),
         body.count("("),
         body.count("."),
         body.count("-"),
         float(bool(digits) and luhn(digits)),
+        float(text[max(0, start - 1) : start].isalnum()),
         float(text[end : end + 1].isalnum()),
         *(float(any(w.startswith(word) for w in around)) for word in _CONTEXT),
     ]
@@ -152,34 +180,85 @@ class Selector:
         return chosen
 
 
-def train_selector(
-    docs: DataFrame, *, max_docs: int = 5000, precision: float = 0.99, text_col: str = "text", reach: int = 64
-) -> Selector | None:
-    """Learn from the proposals in at most ``max_docs`` documents with digits, picked by hash.
-
-    Only features and labels reach the driver. A proposal is positive where a rule
-    accepts the same place. A third of the proposals calibrates the threshold.
-    None where a class has fewer than 20 examples.
+Example = tuple[list[float], float]
+
+
+def _judged(before: str, body: str, after: str, label: bool) -> Iterator[Example]:
+    """Features and label of the proposals inside ``body``."""
+    text, start, end = before + body + after, len(before), len(before) + len(body)
+    for p in proposals(text):
+        if p[1] < end and start < p[2]:
+            yield features(text, p), float(label)
+
+
+def generated_examples(per_format: int = 120, seed: int = 7) -> list[Example]:
+    """Made-up numbers and addresses in common formats, with and without a word that names them."""
+    random = np.random.default_rng(seed)
+
+    def filled(form: str) -> str:
+        ranges = {"#": string.digits, "N": "23456789", "a": string.ascii_lowercase}
+        return "".join(ranges[c][random.integers(len(ranges[c]))] if c in ranges else c for c in form)
+
+    def with_check_digit(number: str) -> str:
+        return next(n for d in string.digits if luhn(_digits(n := number[:-1] + d)))
+
+    rows: list[Example] = []
+    for named in (False, True):
+        for forms, names, label in (
+            (_PHONE_FORMATS, ("phone", "tel", "call", "mobile", "fax", "contact"), True),
+            (_NAMED_FORMATS, ("phone", "tel", "call", "mobile", "fax"), named),
+            (_OTHER_FORMATS, ("phone", "call", "pay", "host", "contact"), False),
+            (_CARD_FORMATS, ("card", "visa", "pay"), True),
+            (_CARD_FORMATS, ("card", "visa", "pay"), False),
+            (_ADDRESS_FORMATS, ("mail", "contact"), True),
+            (_OTHER_AT_FORMATS, ("mail", "contact"), False),
+        ):
+            for form in forms:
+                for _ in range(per_format // 2):
+                    body = filled(form)
+                    if forms is _CARD_FORMATS:
+                        body = with_check_digit(body)
+                        if not label:
+                            body = body[:-1] + str((int(body[-1]) + 1 + random.integers(9)) % 10)
+                    before = filled("aaaa aaaaa ") + (names[random.integers(len(names))] + (": ", " ")[random.integers(2)] if named else "")
+                    rows += _judged(before, body, (" ", ", ", ".\n")[random.integers(3)] + filled("aaaa"), label)
+    return rows
+
+
+def text_examples(text: str, reach: int = 64) -> list[Example]:
+    """Phone numbers and addresses of a text as no rule accepts them, and its dates and amounts."""
+    rows: list[Example] = []
+    found = rule_spans(text)
+    for kind, start, end in found[:reach]:
+        before, body, after = text[max(0, start - 60) : start], text[start:end], text[end : end + 10]
+        if kind == "phone" and len(re.findall("[0-9]+", bare := _COUNTRY_CODE.sub("", body))) > 1 and bare != body:
+            rows += _judged(before, bare, after, True)
+        elif kind == "email":
+            rows += _judged(before, body.replace("@", " [at] "), after, True)
+    for kind, start, end in proposals(text)[:reach]:
+        if _HARMLESS.fullmatch(text, start, end) and all(end <= s or start >= e for _, s, e in found):
+            rows.append((features(text, (kind, start, end)), 0.0))
+    return rows
+
+
+def train_selector(docs: DataFrame, *, max_docs: int = 5000, precision: float = 0.99, text_col: str = "text") -> Selector:
+    """Learn from generated examples and those in at most ``max_docs`` documents with digits, picked by hash.
+
+    Only features and labels reach the driver. A third of the examples calibrates the threshold.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            rows = []
-            for text in texts(batch, "text"):
-                found = rule_spans(text)
-                for p in proposals(text)[:reach]:
-                    rows.append((features(text, p), float(any(p[1] < e and s < p[2] for _, s, e in found))))
+            rows = [row for text in texts(batch, "text") for row in text_examples(text)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.list_(pa.float64())), pa.array([r[1] for r in rows], pa.float64())],
                 names=["features", "label"],
             )
 
     sample = docs.where(F.col(text_col).rlike("[0-9]{3}")).select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("draw"))
-    rows = sample_by_hash(sample, max_docs).select("text").mapInArrow(examples, "features array<double>, label double").toPandas()
-    if rows.empty or min(rows.label.sum(), (1 - rows.label).sum()) < 20:
-        return None
-    rows = rows.assign(key=rows.features.map(tuple)).sort_values(["key", "label"], ignore_index=True)
-    x, y = np.stack(rows.features.to_numpy()), rows.label.to_numpy()
+    found = sample_by_hash(sample, max_docs).select("text").mapInArrow(examples, "features array<double>, label double")
+    rows = sorted([*generated_examples(), *((list(r.features), r.label) for r in found.collect())])
+    x, y = np.array([r[0] for r in rows], float), np.array([r[1] for r in rows])
     held = np.random.default_rng(7).random(len(x)) < 1 / 3
     model = Boosted.fit(x[~held], y[~held])
     return Selector(model, calibrated_threshold(model.predict(x[held]), y[held], precision))

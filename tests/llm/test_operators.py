@@ -194,6 +194,18 @@ def test_personal_data_of_odd_rows(spark):
     assert result[1] == [] and [(s.kind, s.start, s.end) for s in result[2]] == [("card", 5, 24)]
 
 
+def test_personal_data_that_no_rule_accepts_is_selected(spark):
+    wanted = ["(743) 555-3824", "030 5551234", "anna.b [at] example.com"]  # made-up numbers and addresses
+    harmless = ["2024-03-15", "12.345.678", "10.0.19041.3803", "15.03.2024"]
+    selector = personal_data.train_selector(documents(spark, [(1, "no digits", "en", "s")]))
+    for body in [*wanted, *harmless]:
+        text = f"some words {body} and more"
+        assert personal_data.rule_spans(text) == []
+        assert [text[s:e] for _, s, e in selector.select(text, [])] == [body] * (body in wanted)
+    named = "please call 5553824771 now"
+    assert selector.select(named, []) == [("phone", 12, 22)] and selector.select(named.replace("call", "take"), []) == []
+
+
 def test_secrets_are_told_from_long_words(spark):
     rng = random.Random(6)
     rows = []
