@@ -1,20 +1,21 @@
 """Secret scans: strings that look like credentials, with false alarms removed.
 
-Patterns propose every long unbroken string and every value assigned to a name
-such as ``token``. Most of these are harmless: long words, ids, checksums. A
-random forest trained on labelled findings decides, from the string's length,
-its character transitions, how much of it is ordinary words, the path it comes
-from and the words beside it.
-
-Cases: a missing or empty text has no findings. With fewer than 20 labelled
-findings of either class there is no forest, and every finding stays with
-probability 0.5. Positions count code points, ends are exclusive.
+Patterns propose every long unbroken string, every quoted value assigned to a
+name, and unquoted values assigned to a name such as ``token``; values have 8
+characters at least and no spaces. Most of these are harmless: long words, ids,
+checksums. A random forest trained on labelled findings and generated examples
+decides, from the string's length, its character transitions, how much of it is
+ordinary words, the path it comes from and the words beside it.
+
+Cases: a missing or empty text has no findings. Positions count code points, ends
+are exclusive.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,7 +28,15 @@ from sightline.llm.tables import read_table, slices, texts
 from sightline.llm.trees import Forest
 
 #: Names that credentials are assigned to.
-CREDENTIAL_NAMES = ("token", "secret", "passw", "pwd", "key", "auth", "credential", "bearer")
+CREDENTIAL_NAMES = "token|secret|passw|pwd|key|auth(?!or(?!i))|credential|bearer"
+_CREDENTIAL = re.compile(CREDENTIAL_NAMES)
+#: Names whose values are secret even if they are plain words.
+_PASSWORD = re.compile("secret|passw|pwd|credential")
+_PLACEHOLDER = re.compile(r"(?i)^[<$%{\[(]|[(\[{]|^your|example|placeholder|changeme|environ|getenv|xxxx|\*\*\*\*")
+_ASSIGNS = re.compile("=>|:=|=|:")
+_NAME = re.compile(r"[A-Za-z0-9_.-]+[\"']?[ \t]{0,3}$")
+_ASSIGNED_BEFORE = re.compile(r"[=:>]\s*(?:(?:bearer|basic) )?[\"']?\s*$")
+_UNQUOTED = re.compile(r"[ \t]{0,3}(?:(?:[Bb]earer|[Bb]asic) )?([^\s\"'=:>]\S{7,})")
 _ASSIGNED = re.compile(r"([A-Za-z_][A-Za-z0-9_-]{0,40})\"?\s{0,3}(?:=>|:=|=|:)\s{0,3}[\"']([^\s\"']{8,})[\"']")
 _LONG = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 _RISKY_PATHS = re.compile(r"(?i)\.env|config|settings|secret|credential|\.ya?ml|\.ini|\.pem|\.json|\.sh\b")
@@ -35,9 +44,22 @@ _SAFE_PATHS = re.compile(r"(?i)test|example|sample|fixture|mock|docs?/")
 FINDING = "start long, end long, value string, before string, after string"
 
 
+def _unquoted(text: str) -> Iterator[tuple[int, int]]:
+    """Places of unquoted values after the name of a credential, without closing punctuation."""
+    end = 0
+    for m in _ASSIGNS.finditer(text):
+        if m.start() < end:
+            continue
+        name = _NAME.search(text[max(0, m.start() - 44) : m.start()])
+        if name and _CREDENTIAL.search(name.group().lower()) and (value := _UNQUOTED.match(text, m.end())):
+            end = value.end()
+            if len(bare := value.group(1).rstrip(",;)]}\"'")) >= 8:
+                yield value.start(1), value.start(1) + len(bare)
+
+
 def candidates(text: str) -> Iterator[tuple[int, int]]:
     """Places of strings that may be secrets, each once."""
-    seen = {m.span(2) for m in _ASSIGNED.finditer(text)} if "=" in text or ":" in text else set()
+    seen = {*(m.span(2) for m in _ASSIGNED.finditer(text)), *_unquoted(text)} if "=" in text or ":" in text else set()
     seen.update(m.span() for m in _LONG.finditer(text))
     yield from sorted(seen)
 
@@ -80,8 +102,10 @@ def features(value: str, before: str, after: str, path: str, words: frozenset[st
         kinds.count("s") / len(kinds),
         float(all(c in "0123456789abcdef" for c in short.lower())),
         coverage(short, words),
-        float(any(n in w for w in neighbours for n in CREDENTIAL_NAMES)),
-        float(before.rstrip("\"' ").endswith(("=", ":"))),
+        float(any(map(_CREDENTIAL.search, neighbours))),
+        float(any(map(_PASSWORD.search, neighbours))),
+        float(bool(_PLACEHOLDER.search(short))),
+        float(bool(_ASSIGNED_BEFORE.search(before.lower()))),
         float(bool(re.match("[\"']", after))),
         float(bool(_RISKY_PATHS.search(path))),
         float(bool(_SAFE_PATHS.search(path))),
@@ -118,16 +142,74 @@ def rule_labelled(findings: DataFrame) -> DataFrame:
     """First labels where nobody has reviewed findings yet.
 
     True: a mix of letters and digits assigned to a credential's name. False: no
-    digits at all, or nothing but digits. The rest stays unlabelled and is left out.
+    digits at all, or nothing but digits, and no such name. The rest stays
+    unlabelled and is left out.
     """
-    named = F.lower("before").rlike(f"({'|'.join(CREDENTIAL_NAMES)})[a-z0-9_-]*[\"']?\\s*(=>|:=|=|:)\\s*[\"']?$")
+    named = F.lower("before").rlike(f"({CREDENTIAL_NAMES})[a-z0-9_-]*[\"']?\\s*(=>|:=|=|:)\\s*[\"']?$")
     mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
-    label = F.when(named & mixed, True).when(~mixed, False)
+    label = F.when(named & mixed, True).when(~named & ~mixed, False)
     return findings.withColumn("label", label).where("label IS NOT NULL")
 
 
-def train_forest(labelled: DataFrame, words: frozenset[str], max_findings: int = 20_000) -> Forest | None:
-    """Fit on at most ``max_findings`` labelled findings (value, before, after, path, label), picked by hash."""
+def generated_findings(words: frozenset[str], each: int = 60, seed: int = 7) -> list[tuple[str, str, str, str, bool]]:
+    """Made-up findings (value, before, after, path, label) of common kinds, so that a forest exists for any corpus."""
+    random = np.random.default_rng(seed)
+    vocabulary = sorted(words) if len(words) >= 100 else ["user", "name", "value", "table", "order", "window", "green", "paper", "horse"]
+    mixed = string.ascii_letters + string.digits
+
+    def pick(options):
+        return options[random.integers(len(options))]
+
+    def drawn(letters: str, least: int, most: int) -> str:
+        return "".join(pick(letters) for _ in range(random.integers(least, most + 1) - 2)) + pick(letters[:6]) + pick(letters[-6:])
+
+    def joined(least: int, by: str = "") -> str:
+        value = pick(vocabulary)
+        while len(value) < least:
+            value += by + pick(vocabulary)
+        return value
+
+    passwords, keys = ("password", "db_password", "PASSWD", "pwd", "client_secret", "credential"), ("token", "api_key", "auth", "key", "auth_token")
+    others, sums = ("title", "name", "class", "label", "path", "url", "version"), ("sha256", "md5", "checksum", "commit", "id", "digest")
+    hexes = "abcdef0123456789"
+    kinds = (
+        (passwords + keys, lambda: drawn(mixed, 8, 40), True),
+        (passwords + keys, lambda: drawn(hexes, 24, 64), True),
+        (keys, lambda: drawn(hexes, 24, 64), True),
+        (keys, lambda: drawn(string.ascii_lowercase + string.digits, 8, 32), True),
+        (passwords, lambda: joined(8), True),
+        (passwords, lambda: joined(16), True),
+        (passwords, lambda: joined(6) + drawn(string.digits, 2, 4) + pick(("", "!", pick(vocabulary))), True),
+        (passwords, lambda: drawn(string.digits, 8, 12), True),
+        (None, lambda: pick(("ghp_", "AKIA", "sk-", "")) + drawn(mixed, 24, 40), True),
+        (None, lambda: joined(20), False),
+        (None, lambda: joined(20, pick("_-/")), False),
+        (None, lambda: drawn(string.ascii_lowercase, 20, 30), False),
+        (None, lambda: drawn(string.digits, 20, 30), False),
+        (None, lambda: drawn(hexes, 32, 64), False),
+        (sums, lambda: drawn(hexes, 32, 64), False),
+        (others, lambda: joined(8, pick(("", "-", "/"))), False),
+        (others, lambda: joined(6) + drawn(string.digits, 2, 4), False),
+        (keys, lambda: joined(8), False),
+        (keys, lambda: joined(8, pick("_-.")), False),
+        (keys, lambda: drawn(string.digits, 8, 12), False),
+        (passwords + keys, lambda: pick(("${", "<", "{{", "$(", "your_", "os.environ[")) + joined(6, "_") + pick(("}", ">", ")", "]")), False),
+    )
+    rows = []
+    for names, value, label in kinds:
+        for _ in range(each):
+            before, after = joined(12, " ") + " ", " " + pick(vocabulary)
+            if names:
+                quote = pick(("", "'", '"'))
+                before, after = before + pick(names) + pick(("=", " = ", ": ")) + quote, quote + after
+            elif random.random() < 0.2:
+                before += pick(("the secret ", "a password ", "key "))
+            rows.append((value(), before[-40:], after[:20], pick(("", "web", "app/.env", "docs/a.md")), label))
+    return rows
+
+
+def train_forest(labelled: DataFrame, words: frozenset[str], max_findings: int = 20_000) -> Forest:
+    """Fit on generated findings and at most ``max_findings`` labelled ones (value, before, after, path, label), picked by hash."""
     columns = [F.substring(c, 1, 4096).alias(c) for c in ("value", "before", "after", "path")]
     rows = (
         labelled.select(*columns, "label")
@@ -135,14 +217,12 @@ def train_forest(labelled: DataFrame, words: frozenset[str], max_findings: int =
         .limit(max_findings)
         .collect()
     )
-    y = np.array([bool(r.label) for r in rows])
-    if min(y.sum(), (~y).sum()) < 20:
-        return None
-    x = np.array([features(r.value, r.before or "", r.after or "", r.path or "", words) for r in rows], float)
-    return Forest.fit(x, y)
+    known = [*generated_findings(words), *((r.value, r.before, r.after, r.path, bool(r.label)) for r in rows)]
+    x = np.array([features(v, b or "", a or "", p or "", words) for v, b, a, p, _ in known], float)
+    return Forest.fit(x, np.array([k[-1] for k in known]))
 
 
-def score_findings(findings: DataFrame, forest: Forest | None, words: frozenset[str]) -> DataFrame:
+def score_findings(findings: DataFrame, forest: Forest, words: frozenset[str]) -> DataFrame:
     """``findings`` with ``probability`` of being a real secret."""
     shared = findings.sparkSession.sparkContext.broadcast((forest, words))
 
@@ -151,7 +231,7 @@ def score_findings(findings: DataFrame, forest: Forest | None, words: frozenset[
         for batch in batches:
             rows = zip(*(batch.column(c).to_pylist() for c in ("value", "before", "after", "path")))
             x = np.array([features(v, b or "", a or "", p or "", words) for v, b, a, p in rows], float)
-            chance = forest.predict(x) if forest and len(x) else np.full(len(x), 0.5)
+            chance = forest.predict(x) if len(x) else np.zeros(0)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance, pa.float64())], names=[*batch.schema.names, "probability"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in findings.schema)

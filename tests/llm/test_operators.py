@@ -218,6 +218,16 @@ def test_secrets_are_told_from_long_words(spark):
     assert len(scored) == 120 and all((r.probability > 0.5) == (len(r.value) == 40) for r in scored)
 
 
+def test_short_and_wordlike_secrets_are_kept(spark):
+    secret = ["password=hunter2secret", 'password = "correcthorsebattery"', "db_pwd: k3Xw9fQ2"]  # made-up credentials
+    harmless = ["author: greenwindow", "see erberbeeinheitkeiter", "password=${DB_PASSWORD}"]
+    docs = documents(spark, [(i, f"some text\n{t}\nmore", "en", "s") for i, t in enumerate([*secret, *harmless])])
+    found, words = secrets.find_candidates(docs), secrets.common_words(docs)
+    forest = secrets.train_forest(secrets.rule_labelled(found), words)
+    likely = secrets.score_findings(found, forest, words).where("probability >= 0.5").collect()
+    assert sorted((r.doc_id, r.value) for r in likely) == [(0, "hunter2secret"), (1, "correcthorsebattery"), (2, "k3Xw9fQ2")]
+
+
 def test_licence_notices_are_found(spark):
     rng = random.Random(8)
     model = licences.fit([sentence(rng, 20, "aehilnot") for _ in range(1500)])
