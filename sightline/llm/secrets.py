@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.tables import read_table, slices, texts
@@ -208,15 +208,18 @@ def generated_findings(words: frozenset[str], each: int = 60, seed: int = 7) ->
     return rows
 
 
-def train_forest(labelled: DataFrame, words: frozenset[str], max_findings: int = 20_000) -> Forest:
-    """Fit on generated findings and at most ``max_findings`` labelled ones (value, before, after, path, label), picked by hash."""
+def sample_labelled(labelled: DataFrame, max_findings: int) -> list[Row]:
+    """Up to half of ``max_findings`` values per label, picked by hash; a repeated value counts once."""
     columns = [F.substring(c, 1, 4096).alias(c) for c in ("value", "before", "after", "path")]
-    rows = (
-        labelled.select(*columns, "label")
-        .orderBy(F.xxhash64("value", "before"), "value", "before", "after", "label")
-        .limit(max_findings)
-        .collect()
-    )
+    rows = labelled.select(F.xxhash64("value").alias("draw"), "label", F.struct(*columns).alias("finding"))
+    distinct = rows.groupBy("draw", "label").agg(F.min("finding").alias("finding"))
+    halves = [distinct.where(F.col("label") == label).orderBy("draw").limit(max_findings // 2) for label in (True, False)]
+    return [r for half in halves for r in half.select("finding.*", "label").collect()]
+
+
+def train_forest(labelled: DataFrame, words: frozenset[str], max_findings: int = 20_000) -> Forest:
+    """Fit on generated findings and a sample of labelled ones (value, before, after, path, label)."""
+    rows = sample_labelled(labelled, max_findings)
     known = [*generated_findings(words), *((r.value, r.before, r.after, r.path, bool(r.label)) for r in rows)]
     x = np.array([features(v, b or "", a or "", p or "", words) for v, b, a, p, _ in known], float)
     return Forest.fit(x, np.array([k[-1] for k in known]))

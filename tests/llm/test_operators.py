@@ -228,6 +228,13 @@ def test_short_and_wordlike_secrets_are_kept(spark):
     assert sorted((r.doc_id, r.value) for r in likely) == [(0, "hunter2secret"), (1, "correcthorsebattery"), (2, "k3Xw9fQ2")]
 
 
+def test_repeated_findings_leave_room_for_others(spark):
+    rows = [("copied1", f"{i} key=", "", "", True) for i in range(300)] + [(f"word{'x' * i}", "", "", "", False) for i in range(30)]
+    labelled = spark.createDataFrame(rows, "value string, before string, after string, path string, label boolean")
+    taken = Counter(r.label for r in secrets.sample_labelled(labelled, 40))
+    assert taken == {True: 1, False: 20}
+
+
 def test_licence_notices_are_found(spark):
     rng = random.Random(8)
     model = licences.fit([sentence(rng, 20, "aehilnot") for _ in range(1500)])
