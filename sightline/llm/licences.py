@@ -1,7 +1,8 @@
 """Licence scans: which paragraphs of a text state a licence, and of which family.
 
 A logistic regression over word pairs and words tells licence families apart and
-knows a further class, "unknown", learnt from ordinary paragraphs. It is trained
+knows two further classes: "unknown", notices of no listed family, which are
+reported as such, and ordinary paragraphs, which are not reported. It is trained
 on the notices below with words left out at random, so that shortened and
 altered notices are found. The probability from which on a family is accepted is
 calibrated on held-out paragraphs. Each accepted paragraph is then compared with
@@ -58,12 +59,82 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ),
+    "agpl": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    ),
+    "lgpl": (
+        "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    ),
+    "mpl": (
+        "Licensed under the Mozilla Public License 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at mozilla.org/MPL/2.0",
+    ),
+    "epl": (
+        "Licensed under the Eclipse Public License 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at eclipse.org/legal/epl-2.0",
+    ),
+    "isc": (
+        "Released under the ISC License.",
+        "SPDX-License-Identifier: ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    "cc-by-sa": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
+    "cc-by-nd": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    "cc-by-nc-sa": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "cc-by-nc-nd": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
+    "public-domain": (
+        "This is free and unencumbered software released into the public domain.",
+        "Released under CC0 1.0 Universal, dedicated to the public domain.",
+        "SPDX-License-Identifier: CC0-1.0",
+    ),
     "proprietary": (
         "All rights reserved. No part of this publication may be reproduced without permission.",
         "Copyright. All rights reserved.",
     ),
 }
 UNKNOWN = "unknown"
+ORDINARY = "ordinary"
+#: Notices of licences without a family of their own; * stands for any name.
+OTHER_NOTICES = (
+    "Licensed under the * License.",
+    "Released under the * Public License, version 2.0.",
+    "This work is licensed under the * License, version 1.1.",
+    "This software is distributed under the terms of the * license agreement.",
+    "SPDX-License-Identifier: *-1.0",
+    "Use of this file is governed by the * license that can be found in the LICENSE file.",
+    "See the LICENSE file for the license terms of this package.",
+)
+#: Sentences that speak of licences or rights without granting any.
+MENTIONS = (
+    "The driver lost his driving licence after the accident.",
+    "The city raised the licence fee for street musicians.",
+    "Copyright law protects authors and their works in most countries.",
+    "The company sells software licenses to schools and needs a license to trade.",
+)
+#: Words that tell close families apart; altered notices keep them.
+_TELLING = frozenset(
+    "affero lesser mozilla eclipse isc mit bsd apache gpl lgpl agpl mpl epl cc by sa nc nd sharealike noncommercial noderivatives".split()
+)
+_LICENCE_LIKE = re.compile(r"(?i)licen[sc]e|copyright|rights reserved|public domain")
 _PARAGRAPH = re.compile(r"[^\n]+")
 _WORD = re.compile(r"[a-z]+|[0-9.]*[0-9]")
 
@@ -94,14 +165,20 @@ class LicenceModel:
         return scores / scores.sum()
 
     def judge(self, paragraph: str) -> tuple[str, float, float] | None:
-        """(family, probability, agreement with its closest notice), or None if it's no notice."""
+        """(family, probability, agreement with its closest notice), or None if it's no notice.
+
+        A notice of no family, or of none with enough certainty, is unknown and agrees with nothing.
+        """
         found = words(paragraph)
         if self.rare.isdisjoint(found):
             return None
         chances = self.chances(found)
         best = int(chances.argmax())
-        if self.classes[best] == UNKNOWN or chances[best] < self.threshold:
+        if self.classes[best] == ORDINARY:
             return None
+        if self.classes[best] == UNKNOWN or chances[best] < self.threshold:
+            likely = 1 - float(chances[self.classes.index(ORDINARY)])
+            return (UNKNOWN, likely, 0.0) if likely >= 0.5 and _LICENCE_LIKE.search(paragraph) else None
         return self.classes[best], float(chances[best]), agreement(found, self.classes[best])
 
 
@@ -114,15 +191,16 @@ def agreement(found: list[str], family: str) -> float:
 def fit(ordinary: list[str], *, variants: int = 60, precision: float = 0.995, passes: int = 300, seed: int = 7) -> LicenceModel:
     """Train on altered notices and ``ordinary`` paragraphs; a quarter of both calibrates."""
     random = np.random.default_rng(seed)
-    classes = [*NOTICES, UNKNOWN]
+    classes = [*NOTICES, UNKNOWN, ORDINARY]
     common = Counter(w for p in ordinary for w in set(words(p)))
-    rare = frozenset(w for family in NOTICES.values() for n in family for w in words(n) if common[w] * 1000 <= len(ordinary) and len(w) > 2)
-    samples = [(UNKNOWN, words(p)) for p in ordinary]
-    for family, notices in NOTICES.items():
+    rare = frozenset(w for family in (*NOTICES.values(), OTHER_NOTICES) for n in family for w in words(n) if common[w] * 1000 <= len(ordinary) and len(w) > 2)
+    samples = [(ORDINARY, words(p)) for p in ordinary]
+    known = NOTICES | {UNKNOWN: OTHER_NOTICES, ORDINARY: MENTIONS}
+    for family, notices in known.items():
         for notice in notices:
             whole = words(notice)
-            samples += [(family, [w for w in whole if random.random() > share]) for share in np.linspace(0, 0.3, variants)]
-    names = sorted({g for family in NOTICES.values() for n in family for g in grams(words(n))})
+            samples += [(family, [w for w in whole if w in _TELLING or random.random() > share]) for share in np.linspace(0, 0.3, variants)]
+    names = sorted({g for family in known.values() for n in family for g in grams(words(n))})
     features = {g: i for i, g in enumerate(names)}
     x = np.zeros((len(samples), len(names) + 1), np.float32)
     for row, (_, found) in zip(x, samples):
@@ -142,7 +220,7 @@ def fit(ordinary: list[str], *, variants: int = 60, precision: float = 0.995, pa
         weights -= 20 * (own.T @ ((chance - target) * share) + 1e-5 * weights)
     model = LicenceModel(classes, features, weights, 0.0, rare)
     judged = [(model.chances(found), label) for (_, found), label, h in zip(samples, y, held) if h]
-    scored = sorted(((p.max(), p.argmax() == k) for p, k in judged if p.argmax() != len(classes) - 1), reverse=True)
+    scored = sorted(((p.max(), p.argmax() == k) for p, k in judged if p.argmax() < len(NOTICES)), reverse=True)
     right = np.cumsum([ok for _, ok in scored]) / np.arange(1, len(scored) + 1)
     good = np.flatnonzero(right >= precision)
     model.threshold = max(0.5, float(scored[good[-1]][0])) if len(good) else 1.0

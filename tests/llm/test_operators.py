@@ -243,6 +243,22 @@ def test_licence_notices_are_found(spark):
     assert [(r.doc_id, r.start, r.family, r.confirmed) for r in rows.collect()] == [(1, 17, "mit", True)]
 
 
+def test_other_licences_keep_their_name_or_are_unknown():
+    rng = random.Random(8)
+    model = licences.fit([sentence(rng, 20, "aehilnot") for _ in range(1500)])
+    notices = {
+        "This file is licensed under the Mozilla Public License 2.0": "mpl",
+        "Released under the ISC License.": "isc",
+        "Licensed under CC BY-SA 4.0": "cc-by-sa",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "lgpl",
+        "Licensed under the Artistic License 2.0": "unknown",
+        "Licensed under the Apache License, Version 2.0.": "apache",
+        "All rights reserved.": "proprietary",
+    }
+    assert {n: (model.judge(n) or [None])[0] for n in notices} == notices
+    assert model.judge("She renewed her driving licence.") is None
+
+
 def test_token_files_hold_exact_ids(spark, odd_texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole = token_files.Tokenizer.from_file(path)
