@@ -1,4 +1,4 @@
-"""Licence scans: which paragraphs of a text state a licence, and of which family.
+"""Licence scans: which lines of a text state a licence, and of which family.
 
 A logistic regression over word pairs and words tells licence families apart and
 knows two further classes: "unknown", notices of no listed family, which are
@@ -135,7 +135,12 @@ _TELLING = frozenset(
     "affero lesser mozilla eclipse isc mit bsd apache gpl lgpl agpl mpl epl cc by sa nc nd sharealike noncommercial noderivatives".split()
 )
 _LICENCE_LIKE = re.compile(r"(?i)licen[sc]e|copyright|rights reserved|public domain")
-_PARAGRAPH = re.compile(r"[^\n]+")
+_LINE = re.compile(r"[^\n]+")
+#: Between paragraphs: lines without any text, comment marks aside.
+_BREAK = re.compile(r"\n[\s#*/;%-]*\n")
+#: Lines that one notice is looked for in, and the agreement from which on it is confirmed.
+MOST_LINES = 8
+CONFIRM = 0.6
 _WORD = re.compile(r"[a-z]+|[0-9.]*[0-9]")
 
 
@@ -182,6 +187,58 @@ class LicenceModel:
         return self.classes[best], float(chances[best]), agreement(found, self.classes[best])
 
 
+Notice = tuple[int, int, str, float, float]
+
+
+def notices(text: str, model: LicenceModel, confirm: float = CONFIRM) -> list[Notice]:
+    """Start, end and judgement of each notice, on one line or wrapped over neighbouring lines of a paragraph.
+
+    From each line with a rare word on, the run of lines that agrees best with a
+    notice counts. A weak piece that continues an unfinished sentence belongs to
+    the notice before it.
+    """
+    lines = [m.span() for m in _LINE.finditer(text)]
+    likely = [not model.rare.isdisjoint(words(text[a:b])) for a, b in lines]
+
+    def judge(first: int, last: int) -> tuple[str, float, float] | None:
+        return model.judge(text[lines[first][0] : lines[last][1]])
+
+    def together(line: int) -> bool:
+        """Whether a line belongs to the same paragraph as the one before it."""
+        return not _BREAK.match(text, lines[line - 1][1], lines[line][0]) and bool(text[slice(*lines[line])].strip(" \t\r#*/;%-"))
+
+    def scan(first: int, stop: int) -> Iterator[tuple[int, int, tuple[str, float, float]]]:
+        at = first
+        while at < stop:
+            best = None
+            for last in range(at, min(at + MOST_LINES, stop)) if likely[at] else ():
+                if last > at and not together(last):
+                    break
+                if (last == at or likely[last]) and (judged := judge(at, last)) and (not best or judged[2] > best[1][2]):
+                    best = last, judged
+            if not best:
+                at += 1
+                continue
+            (last, judged), start = best, at
+            while start < last and (less := judge(start + 1, last)) and less[0] == judged[0] and less[2] >= judged[2]:
+                start, judged = start + 1, less
+            yield from scan(at, start)
+            while start > first and start == at and together(start) and (more := judge(start - 1, last)) and more[0] == judged[0] and more[2] > judged[2]:
+                start, judged, at = start - 1, more, start - 1
+            yield start, last, judged
+            first = at = last + 1
+
+    found: list[tuple[int, int, tuple[str, float, float]]] = []
+    for start, last, judged in scan(0, len(lines)):
+        if found and judged[2] < confirm and found[-1][1] == start - 1 and together(start):
+            before = text[lines[found[-1][0]][0] : lines[start - 1][1]].rstrip()
+            if not before.endswith((".", "!", "?")):
+                found[-1] = found[-1][0], last, max(found[-1][2], judged, key=lambda j: j[2])
+                continue
+        found.append((start, last, judged))
+    return [(lines[start][0], lines[last][1], *judged) for start, last, judged in found]
+
+
 def agreement(found: list[str], family: str) -> float:
     """Share of a notice's words and pairs that a paragraph has, for the notice that fits best."""
     own = grams(found)
@@ -239,7 +296,7 @@ def sample_paragraphs(docs: DataFrame, *, max_docs: int = 2000, text_col: str =
 
 
 def find_licences(
-    docs: DataFrame, model: LicenceModel, *, confirm: float = 0.6, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: LicenceModel, *, confirm: float = CONFIRM, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per licence notice: doc_id, start, end, family, probability, agreement, confirmed."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -253,10 +310,9 @@ def find_licences(
             for i, text in enumerate(texts(batch, "text")):
                 if not hint.search(text.lower()):
                     continue
-                for m in _PARAGRAPH.finditer(text):
-                    if judged := model.judge(m.group()):
-                        rows.append(i)
-                        found.append((*m.span(), *judged))
+                own = notices(text, model, confirm)
+                rows += [i] * len(own)
+                found += own
             columns = list(zip(*found)) or [[]] * 5
             types = [pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays(

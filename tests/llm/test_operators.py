@@ -259,6 +259,23 @@ def test_other_licences_keep_their_name_or_are_unknown():
     assert model.judge("She renewed her driving licence.") is None
 
 
+def test_wrapped_licence_notices_are_found_whole():
+    rng = random.Random(8)
+    model = licences.fit([sentence(rng, 20, "aehilnot") for _ in range(1500)])
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    text = f"hello there\n{gpl}\n\n{bsd}\n\nplain line\nLicensed under the Artistic License.\nReleased under the MIT License.\nlast line"
+    found = licences.notices(text, model)
+    assert [f[2] for f in found] == ["gpl", "bsd", "unknown", "mit"]
+    assert [f[4] >= licences.CONFIRM for f in found] == [True, True, False, True]
+    assert text[found[1][0] : found[1][1]] == bsd and text[found[3][0] : found[3][1]] == "Released under the MIT License."
+    assert found[0][0] == text.index(gpl) and found[0][1] >= text.index("Foundation")
+
+
 def test_token_files_hold_exact_ids(spark, odd_texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole = token_files.Tokenizer.from_file(path)
