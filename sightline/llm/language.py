@@ -197,12 +197,19 @@ def identify_languages(
 def keep_identified(
     docs: DataFrame, network: ByteNetwork | None, *, min_score: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` without texts whose language is undetermined or scored below ``min_score``."""
+    """``docs`` without texts whose language is undetermined or scored below ``min_score``.
+
+    Without a network no language can be told, and every text with letters stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
-            langs, scores = predict(shared.value, texts(batch, text_col))
+            found = texts(batch, text_col)
+            if shared.value is None:
+                yield batch.filter(pa.array([bool(_LETTER.search(t)) for t in found], pa.bool_()))
+                continue
+            langs, scores = predict(shared.value, found)
             yield batch.filter(pa.array((np.array(langs) != UNDETERMINED) & (scores >= min_score)))
 
     return docs.mapInArrow(keep, docs.schema)

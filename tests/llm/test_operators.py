@@ -173,6 +173,12 @@ def test_languages_are_recognised_on_held_out_texts(spark):
     assert found[98] == found[99] == "und"
 
 
+def test_texts_stay_where_no_language_is_labelled(spark):
+    docs = documents(spark, [(1, "some words", None, "s"), (2, "12 !", None, "s"), (3, None, None, "s")])
+    kept = language.keep_identified(docs, language.train_network(docs), min_score=0.3)
+    assert [r.doc_id for r in kept.collect()] == [1]
+
+
 def test_personal_data_rules_match_plain_patterns():
     rng = random.Random(4)
     for _ in range(3000):
