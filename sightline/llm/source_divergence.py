@@ -142,18 +142,20 @@ def distances(one: Quadtree, other: Quadtree) -> np.ndarray:
     return total
 
 
-_FOUND = "lang string, source string, part string, item string, share long, value long, columns long, other_blank long"
+_FOUND = "lang string, source string, part string, item string, share long, value long, other_blank long, columns long, kept long"
 
 
 def _compared(cells: pa.Table, top: int) -> pa.Table:
     """All pairs of groups, one from each of two tiles, over the columns of one block of terms.
 
     A tile compared with itself also yields the terms that each group uses more
-    than its language, the first ``top`` of each.
+    than its language, the first ``top`` of each. Rows without a term stand for the
+    groups themselves, with their blank share and the language's number of terms.
     """
     a, b = cells.column("a")[0].as_py(), cells.column("b")[0].as_py()
     lang = cells.column("lang")[0].as_py()
     marks = cells.filter(pc.is_null(cells.column("term"))).sort_by("source")
+    kept = marks.column("usual")[0].as_py()
     counts = cells.filter(pc.is_valid(cells.column("term")))
     terms = pc.unique(counts.column("term"))
     terms = terms.take(pc.sort_indices(terms))
@@ -191,8 +193,9 @@ def _compared(cells: pa.Table, top: int) -> pa.Table:
                 "item": item.cast(pa.string()),
                 "share": share,
                 "value": values,
-                "columns": np.full(len(values), len(terms)),
                 "other_blank": other,
+                "columns": np.full(len(values), len(terms)),
+                "kept": np.full(len(values), kept),
             }
         )
         for source, item, share, values, other in found
@@ -213,8 +216,9 @@ def _compared(cells: pa.Table, top: int) -> pa.Table:
                     "item": part.column("term").take(order),
                     "share": blank,
                     "value": excess[order],
-                    "columns": blank,
                     "other_blank": blank,
+                    "columns": blank,
+                    "kept": blank,
                 }
             )
         )
@@ -287,7 +291,7 @@ def source_divergence(
         F.lit(None).cast("string").alias("term"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
         F.col("blank").alias("share"),
-        F.lit(0).cast("long").alias("usual"),
+        F.col("kept").alias("usual"),
     )
 
     def compare(block: pa.Table) -> pa.Table:
@@ -301,13 +305,8 @@ def source_divergence(
         .groupBy("lang", "a", "b", "block")
         .applyInArrow(compare, _FOUND)
     )
-    unseen = F.max("kept") - F.sum("columns")
-    merged = (
-        found.join(langs.select("lang", "kept"), "lang", "left")
-        .na.fill(0, ["kept"])
-        .groupBy("lang", "source", "part", "item")
-        .agg((F.sum("value") + F.when(F.col("part") == "pair", unseen * F.abs(F.max("share") - F.max("other_blank"))).otherwise(0)).alias("value"))
-    )
+    unseen = (F.max("kept") - F.sum("columns")) * F.abs(F.max("share") - F.max("other_blank"))
+    merged = found.groupBy("lang", "source", "part", "item").agg((F.sum("value") + unseen).alias("value"))
     order = Window.partitionBy("lang", "source", "part").orderBy(F.col("value").desc(), "item")
     return merged.withColumn("rank", F.row_number().over(order)).where(
         (F.col("part") == "pair") | (F.col("rank") <= top_terms)
