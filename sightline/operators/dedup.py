@@ -44,25 +44,25 @@ def row_multiplicity(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _sort_key(order: Sequence[OrderTerm]) -> list[Column]:
-    parts: list[Column] = []
-    for i, (name, ascending) in enumerate(order):
-        value = F.col(name) if ascending else -F.col(name)
-        parts.append(F.col(name).isNull().alias(f"n{i}"))
-        parts.append(value.alias(f"v{i}"))
-    return parts
-
-
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[OrderTerm]) -> DataFrame:
     """One row per distinct ``keys``: the first by ``order``, nulls last in every term.
 
-    Implemented as ``min(struct(order terms, row))`` grouped by the keys, which
-    Spark aggregates partially on the map side; the result does not depend on
-    input order as long as rows tied on every order term are interchangeable.
+    Implemented as ``min(struct(order terms, other columns))`` grouped by the keys,
+    which Spark aggregates partially on the map side. The row is put together again
+    from the keys and the struct, so each column is shuffled once. Rows tied on
+    every order term are told apart by their other columns, in table order.
     """
-    row = F.struct(*[F.col(c) for c in df.columns]).alias("row")
-    first = F.min(F.struct(*_sort_key(order), row)).alias("first")
-    return df.groupBy(*keys).agg(first).select("first.row.*")
+    values = {c: F.col(c) for c in keys}
+    terms: list[Column] = []
+    for i, (name, ascending) in enumerate(t for t in order if t[0] not in values):
+        terms += [F.col(name).isNull().alias(f"n{i}"), (F.col(name) if ascending else -F.col(name)).alias(f"v{i}")]
+        kept = F.col(f"first.v{i}")
+        values[name] = kept if ascending else -kept
+    for i, name in enumerate(c for c in df.columns if c not in values):
+        terms.append(F.col(name).alias(f"c{i}"))
+        values[name] = F.col(f"first.c{i}")
+    first = df.groupBy(*keys).agg(F.min(F.struct(*terms)).alias("first"))
+    return first.select(*[values[c].alias(c) for c in df.columns])
 
 
 EARLIEST_SIGHTING: tuple[OrderTerm, ...] = (

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from sightline.columns import DETECTION, ITEM, LOCATION
 from sightline.functions import labels as L
-from sightline.functions import code_points
+from sightline.functions import code_points, upper_label
+from sightline.sources.workspace import materialize
 
 
 def with_object_type(
@@ -127,3 +128,35 @@ def location_item_pivot(df: DataFrame) -> DataFrame:
         F.count(F.when(kind.isNull(), F.lit(1))).alias("other"),
         F.count(F.lit(1)).alias("total"),
     )
+
+
+def label_spelling_groups(df: DataFrame, min_letters: int = 5, times: int = 10) -> DataFrame:
+    """Words one letter away from a word with at least ``times`` their sightings, with that word.
+
+    Words are runs of ``min_letters`` or more letters A-Z in the upper-cased label.
+    A row counts once for each of its words, replays included. Two words that differ
+    by one letter agree once that letter is left out, so words are joined on
+    themselves and all their versions without one letter, and only such pairs are
+    compared.
+    """
+    labels = df.where(F.col(ITEM).isNotNull()).groupBy(ITEM).agg(F.count("*").alias("n"))
+    found = F.regexp_extract_all(upper_label(ITEM), F.lit(f"[A-Z]{{{min_letters},}}"), F.lit(0))
+    words = materialize(
+        labels.select(F.explode(F.array_distinct(found)).alias("word"), "n").groupBy("word").agg(F.sum("n").alias("sightings"))
+    )
+    word = F.col("word")
+    shorter = F.transform(
+        F.sequence(F.lit(0), F.length(word)),
+        lambda i: F.xxhash64(F.concat(F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.length(word)))),
+    )
+    keyed = words.withColumn("key", F.explode(F.array_distinct(shorter)))
+    likely = keyed.select("key", word.alias("likely_word"), F.col("sightings").alias("likely_sightings"))
+    near = (F.col("likely_sightings") >= times * F.col("sightings")) & (F.levenshtein(word, F.col("likely_word"), 1) == 1)
+    best = F.min(F.struct((-F.col("likely_sightings")).alias("n"), F.col("likely_word").alias("w")))
+    return (
+        keyed.join(likely, "key")
+        .where(near)
+        .groupBy("word", "sightings")
+        .agg(best.alias("best"))
+        .select("word", "sightings", F.col("best.w").alias("likely_word"), (-F.col("best.n")).alias("likely_sightings"))
+    )

@@ -84,10 +84,14 @@ def label_type_classifier(detections: DataFrame) -> DataFrame:
 
     The distinct labels are checkpointed to the session's shared folder once, so
     the several passes of training and scoring read that small table instead of
-    scanning the feed again, and a lost executor does not force a rescan.
+    scanning the feed again, and a lost executor does not force a rescan. Where the
+    rule resolves no label, as in an empty feed, there is nothing to learn and every
+    ``predicted_type`` is null.
     """
     shared_folder(detections.sparkSession)
     labels = distinct_labels(detections).checkpoint()
+    if labels.where(F.col("rule_type").isNotNull()).isEmpty():
+        return labels.select(ITEM, F.lit(None).cast("string").alias("predicted_type"), "rule_type")
     model = train_label_classifier(labels)
     return classify_labels(model, labels)
 
@@ -122,7 +126,7 @@ def forecast_next_day(
 
     Days without rows enter through closed-form sums of the weights, so no
     calendar grid per group is built. Only the first and last day of the history
-    (two numbers) reach the driver.
+    (two numbers) reach the driver. A feed without times gives no rows.
     """
     daily = materialize(daily_type_counts(detections))
     if forecast_day is not None:
@@ -133,8 +137,8 @@ def forecast_next_day(
     typical = totals.agg(F.percentile("_total", F.lit(0.5), F.col("_total")).alias("_typical"))
     full = totals.join(F.broadcast(typical), 4 * F.col("_total") >= F.col("_typical"))
     first, last = full.agg(F.min("_day"), F.max("_day")).first()
-    if first is None:
-        raise ValueError("no detections with a time to forecast from")
+    if first is None:  # no history gives no groups below, whatever the days are
+        first = last = target - 1 if forecast_day else 0
     if forecast_day is None:
         target = last + 1
     daily = daily.where(F.col("_day").between(first, target - 1))

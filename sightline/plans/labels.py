@@ -61,3 +61,8 @@ def item_type_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def location_item_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts per object type side by side, one row per location."""
     return ops.location_item_pivot(_replay_free(spark, tables_dir))
+
+
+def label_spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that look like misspellings of a far more common word, as aliases to add."""
+    return ops.label_spelling_groups(tables.detections(spark, tables_dir))

@@ -14,7 +14,7 @@ def clean_locations(
 ) -> DataFrame:
     """Write the cleaned location table (unique ids, no null names) and read it back."""
     target = output_path or job_folder(spark, "clean_locations")
-    write_parquet(ops.clean_locations(tables.locations(spark, tables_dir)), target)
+    write_parquet(ops.clean_locations(tables.locations(spark, tables_dir)), target, inputs=[tables_dir])
     return spark.read.parquet(target)
 
 

@@ -42,7 +42,7 @@ def write_detections_gzip(
 ) -> DataFrame:
     """Write the checked detections as gzip Parquet (replacing the target) and read them back."""
     target = output_path or job_folder(spark, "write_detections_gzip")
-    write_compressed(tables.detections(spark, tables_dir), target, codec="gzip")
+    write_compressed(tables.detections(spark, tables_dir), target, codec="gzip", inputs=[tables_dir])
     return spark.read.parquet(target)
 
 
@@ -56,7 +56,7 @@ def write_locations_gzip(
 ) -> DataFrame:
     """Write the checked location table as gzip Parquet and read it back."""
     target = output_path or job_folder(spark, "write_locations_gzip")
-    write_compressed(tables.locations(spark, tables_dir), target, codec="gzip")
+    write_compressed(tables.locations(spark, tables_dir), target, codec="gzip", inputs=[tables_dir])
     return spark.read.parquet(target)
 
 
@@ -124,8 +124,8 @@ def validate_detections(
     clean_path = clean_path or f"{folder}/clean"
     quarantine_path = quarantine_path or f"{folder}/quarantine"
     clean, bad = quality.split_valid(tables.detections(spark, tables_dir))
-    write_parquet(clean, clean_path)
-    write_parquet(bad, quarantine_path)
+    write_parquet(clean, clean_path, inputs=[tables_dir])
+    write_parquet(bad, quarantine_path, inputs=[tables_dir])
     return spark.read.parquet(quarantine_path)
 
 
@@ -192,3 +192,10 @@ def sensor_kind_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct(TRACK).alias("tracks"),
         F.avg(CONFIDENCE).alias("avg_confidence"),
     )
+
+
+def camera_outages(
+    spark: SparkSession, tables_dir: str, first_day: str = "2026-03-02", last_day: str = "2026-03-29"
+) -> DataFrame:
+    """Runs of days in a reporting period on which a known camera sent nothing."""
+    return quality.camera_outages(tables.detections(spark, tables_dir), first_day, last_day)

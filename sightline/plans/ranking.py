@@ -18,7 +18,6 @@ from sightline.plans import tables
 from sightline.plans.settings import TopItemsSettings
 from sightline.sources import (
     broadcast_if_small,
-    ensure_separate,
     from_sensor_events,
     job_folder,
     materialize,
@@ -33,16 +32,14 @@ def run_top_items(spark: SparkSession, settings: TopItemsSettings) -> DataFrame:
     Refuses an output path that overlaps the input, since overwriting it would
     delete the data being read.
     """
-    ensure_separate([settings.input_path], settings.output_path)
     ranked = ranking.top_items(read_detections(spark, settings.input_path), n=settings.top_n)
-    write_ranking(ranked, settings.output_path)
+    write_ranking(ranked, settings.output_path, inputs=[settings.input_path])
     return spark.read.parquet(settings.output_path)
 
 
 def _publish(spark: SparkSession, tables_dir: str, ranked: DataFrame, name: str, output_path: str | None) -> DataFrame:
     target = output_path or job_folder(spark, name)
-    ensure_separate([tables_dir], target)
-    write_ranking(ranked, target)
+    write_ranking(ranked, target, inputs=[tables_dir])
     return spark.read.parquet(target)
 
 

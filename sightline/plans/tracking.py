@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.columns import CAMERA, DETECTION, LOCATION
-from sightline.operators import dedup, presence, tracking
+from sightline.operators import dedup, movement, presence, tracking
 from sightline.operators.components import link_components
 from sightline.plans import tables
 
@@ -89,3 +89,18 @@ def occupancy_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unattended_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Luggage and backpacks that stay at a location with no other type of object in sight."""
     return presence.unattended_items(_replay_free(spark, tables_dir))
+
+
+def frequent_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes over three or more locations that at least three objects followed."""
+    return movement.frequent_routes(tables.detections(spark, tables_dir))
+
+
+def companion_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of objects seen together at two or more cameras."""
+    return movement.companion_objects(tables.detections(spark, tables_dir))
+
+
+def long_run_location_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where moving objects end up in the long run, as a share per location."""
+    return movement.long_run_location_shares(tables.detections(spark, tables_dir))

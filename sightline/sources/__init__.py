@@ -11,7 +11,6 @@ from sightline.sources.locations import conform_locations, scan_locations
 from sightline.sources.schema import SchemaError
 from sightline.sources.sinks import (
     OverlapError,
-    ensure_disjoint,
     ensure_separate,
     write_compressed,
     write_parquet,
@@ -25,7 +24,6 @@ __all__ = [
     "broadcast_if_small",
     "conform_detections",
     "conform_locations",
-    "ensure_disjoint",
     "ensure_separate",
     "from_sensor_events",
     "job_folder",

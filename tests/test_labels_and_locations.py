@@ -218,7 +218,7 @@ def test_gzip_round_trip_and_overlap_refusal(spark, data_dir, scratch):
     assert parts and all(".gz." in f for f in parts)
     source = f"{scratch}/gz"
     with pytest.raises(OverlapError):
-        write_compressed(spark.read.parquet(source), source)
+        write_compressed(spark.read.parquet(source), source, inputs=[source])
     assert spark.read.parquet(source).count() == original.count()
     assert rows_of(written.where(F.col("item_name").isNull())) == rows_of(original.where(F.col("item_name").isNull()))
 

@@ -102,3 +102,11 @@ def test_live_jobs_read_folders_and_go_on_where_they_stopped(spark, scratch, job
     detections_df(spark, [(2, 2, 100 + i, "Trolley", DAY0 + 100 + i) for i in range(5)]).write.mode("append").parquet(table)
     second = job(spark, scratch, output=f"{scratch}/out").count()
     assert second == {"stream_quarantine_detections": 0, "stream_item_counts": 2, "stream_hourly_item_counts": 2, "stream_top_items": 2}.get(job.__name__, 25)
+
+
+def test_models_of_an_empty_feed_give_no_rows(spark):
+    assert models.label_type_classifier(detections_df(spark, [])).count() == 0
+    assert models.forecast_next_day(detections_df(spark, [])).count() == 0
+    assert models.forecast_next_day(detections_df(spark, []), forecast_day="2026-03-16").count() == 0
+    unknown = models.label_type_classifier(detections_df(spark, [(1, 1, 1, "umbrella", 5)]))
+    assert [tuple(r) for r in unknown.collect()] == [("umbrella", None, None)]
