@@ -48,6 +48,17 @@ OBSERVED_AT = "observed_at_ms"
 SENSOR_KIND = "sensor_kind"
 CONFIDENCE = "confidence"
 SENSOR_COLUMNS = (SITE, SENSOR, TRACK, LABEL, OBSERVED_AT, SENSOR_KIND, CONFIDENCE)
+SENSOR_SCHEMA = T.StructType(
+    [
+        T.StructField(SITE, T.LongType(), True),
+        T.StructField(SENSOR, T.LongType(), True),
+        T.StructField(TRACK, T.LongType(), True),
+        T.StructField(LABEL, T.StringType(), True),
+        T.StructField(OBSERVED_AT, T.LongType(), True),
+        T.StructField(SENSOR_KIND, T.StringType(), True),
+        T.StructField(CONFIDENCE, T.DoubleType(), True),
+    ]
+)
 SENSOR_TO_DETECTION = {
     SITE: LOCATION,
     SENSOR: CAMERA,

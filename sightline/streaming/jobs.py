@@ -21,27 +21,37 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sightline.columns import (
+    CAMERA,
     COUNT,
     DETECTION,
     DETECTION_COLUMNS,
     DETECTION_SCHEMA,
     HOUR_MS,
     ITEM,
+    LABEL,
     LOCATION,
+    OBSERVED_AT,
+    SITE,
     TIMESTAMP,
 )
 from sightline.functions import floor_ms, object_type
-from sightline.operators.dedup import zero_fill_ids
+from sightline.operators.dedup import OrderTerm, zero_fill_ids
 from sightline.operators.quality import with_reasons
 from sightline.operators.ranking import format_ranking, rank_items
 from sightline.sources import job_folder, shared_folder
 from sightline.streaming.sinks import BATCH_ID, read_upserts, start_append, start_upserts
-from sightline.streaming.sources import EVENT_TIME, read_detection_stream, with_event_time
+from sightline.streaming.sources import EVENT_TIME, read_detection_stream, read_sensor_stream, with_event_time
 
 # Event-time lateness the live jobs accept.
 LATENESS = "5 minutes"
-# The detections table inside a table folder: one file, or a folder of part files.
-DETECTIONS_FILES = "detections.parquet*"
+# The live tables inside a table folder, each one file or a folder of part files. A live
+# source takes a single file only through a pattern; these match the one name and no other.
+DETECTIONS_FILES = "detections.parque[t]"
+SENSOR_FILES = "sensor_events.parque[t]"
+# Which sighting tells where an object is: its latest.
+LATEST_SIGHTING: tuple[OrderTerm, ...] = (("last_seen", False), (LOCATION, True), (CAMERA, True))
+# Once confirmed, a sighting stays so.
+CONFIRMED_FIRST: tuple[OrderTerm, ...] = (("confirmed", False),)
 
 
 @dataclass(frozen=True)
@@ -107,6 +117,36 @@ def hourly_counts_stream(stream: DataFrame, delay: str = LATENESS) -> DataFrame:
     return counts.select(LOCATION, "object_type", "window_start_ms", "sightings")
 
 
+def positions_stream(stream: DataFrame) -> DataFrame:
+    """Sightings that say where an object was and when; the latest of each is its position."""
+    known = stream.where(F.col(DETECTION).isNotNull() & F.col(LOCATION).isNotNull() & F.col(TIMESTAMP).isNotNull())
+    return known.select(DETECTION, LOCATION, CAMERA, F.col(TIMESTAMP).alias("last_seen"))
+
+
+def confirmations_stream(
+    detections: DataFrame, sensors: DataFrame, within_ms: int = 10_000, delay: str = LATENESS
+) -> DataFrame:
+    """Camera sightings, each once as it arrives and again, ``confirmed``, for every sensor that agrees.
+
+    A sensor agrees if it reports the same type of object at the same location at most
+    ``within_ms`` earlier or later. Both feeds keep rows only as long as a partner
+    may still arrive within ``delay``. Matches come out at once, without waiting for
+    the watermark. Rows without location, type or time (or with time 0) are left out.
+    """
+    kind = object_type(ITEM)
+    sightings = detections.where(F.col(LOCATION).isNotNull() & kind.isNotNull() & (F.col(TIMESTAMP) != 0))
+    seen = with_event_time(sightings.withColumn("kind", kind), delay)
+    observed = sensors.where(F.col(SITE).isNotNull() & (F.col(OBSERVED_AT) != 0)).select(
+        F.col(SITE).alias("site"), object_type(LABEL).alias("sensed"), F.col(OBSERVED_AT).alias("observed")
+    )
+    observed = with_event_time(observed.where(F.col("sensed").isNotNull()), delay, "observed").withColumnRenamed(EVENT_TIME, "sensor_time")
+    apart = F.expr(f"INTERVAL {within_ms / 1000} SECONDS")
+    near = F.col("sensor_time").between(F.col(EVENT_TIME) - apart, F.col(EVENT_TIME) + apart)
+    agreed = seen.join(observed, (F.col(LOCATION) == F.col("site")) & (F.col("kind") == F.col("sensed")) & near)
+    columns = [F.col(c) for c in DETECTION_COLUMNS]
+    return sightings.select(*columns, F.lit(0).alias("confirmed")).union(agreed.select(*columns, F.lit(1).alias("confirmed")))
+
+
 def _leaders_slot(folder: str, batch_id: int) -> str:
     return f"{folder}/slot={batch_id % 2}"
 
@@ -333,8 +373,9 @@ def stream_item_counts(
     paths = StreamPaths.for_tables(
         spark, tables_dir, "stream_item_counts", output, checkpoint, file_pattern, max_files_per_trigger
     )
-    start_upserts(item_counts_stream(_source(spark, paths)), paths.output, paths.checkpoint).awaitTermination()
-    return read_upserts(spark, paths.output, [LOCATION, ITEM])
+    keys = [LOCATION, ITEM]
+    start_upserts(item_counts_stream(_source(spark, paths)), paths.output, paths.checkpoint, keys).awaitTermination()
+    return read_upserts(spark, paths.output, keys)
 
 
 def stream_hourly_item_counts(
@@ -349,9 +390,9 @@ def stream_hourly_item_counts(
     paths = StreamPaths.for_tables(
         spark, tables_dir, "stream_hourly_item_counts", output, checkpoint, file_pattern, max_files_per_trigger
     )
-    counts = hourly_counts_stream(_source(spark, paths))
-    start_upserts(counts, paths.output, paths.checkpoint).awaitTermination()
-    return read_upserts(spark, paths.output, [LOCATION, "object_type", "window_start_ms"])
+    counts, keys = hourly_counts_stream(_source(spark, paths)), [LOCATION, "object_type", "window_start_ms"]
+    start_upserts(counts, paths.output, paths.checkpoint, keys).awaitTermination()
+    return read_upserts(spark, paths.output, keys)
 
 
 def stream_top_items(
@@ -369,3 +410,47 @@ def stream_top_items(
     )
     start_top_items(_source(spark, paths), paths.output, paths.checkpoint, n=n).awaitTermination()
     return spark.read.parquet(paths.output)
+
+
+def stream_object_positions(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    file_pattern: str | None = DETECTIONS_FILES,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Where each tracked object was last seen, whatever the order in which sightings arrive.
+
+    Positions need no state in the query and no watermark: each batch adds its latest
+    sighting per object, and the latest of all counts.
+    """
+    paths = StreamPaths.for_tables(
+        spark, tables_dir, "stream_object_positions", output, checkpoint, file_pattern, max_files_per_trigger
+    )
+    positions = positions_stream(_source(spark, paths))
+    start_upserts(positions, paths.output, paths.checkpoint, [DETECTION], LATEST_SIGHTING).awaitTermination()
+    return read_upserts(spark, paths.output, [DETECTION], LATEST_SIGHTING)
+
+
+def stream_sensor_confirmations(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    file_pattern: str | None = DETECTIONS_FILES,
+    max_files_per_trigger: int | None = None,
+    sensors_path: str | None = None,
+) -> DataFrame:
+    """Which camera sightings another sensor at the same location confirms within seconds.
+
+    ``sensors_path`` names the live sensor feed, by default the one beside the detections.
+    """
+    paths = StreamPaths.for_tables(
+        spark, tables_dir, "stream_sensor_confirmations", output, checkpoint, file_pattern, max_files_per_trigger
+    )
+    sensors = read_sensor_stream(spark, sensors_path or f"{tables_dir}/{SENSOR_FILES}", max_files_per_trigger)
+    found, keys = confirmations_stream(_source(spark, paths), sensors), list(DETECTION_COLUMNS)
+    start_upserts(found, paths.output, paths.checkpoint, keys, CONFIRMED_FIRST).awaitTermination()
+    table = read_upserts(spark, paths.output, keys, CONFIRMED_FIRST)
+    return table.withColumn("confirmed", F.col("confirmed") == 1)

@@ -4,21 +4,31 @@ Progress lives in a checkpoint folder, so a stopped query resumes where it
 left off. Writes made inside ``foreachBatch`` are idempotent per batch id: a
 batch replayed after a failure rewrites exactly what it wrote before.
 
-Keyed upserts are kept as a log of changed rows, one partition per batch
-(``batch_id=N``), written with dynamic partition overwrite so a replayed batch
-replaces only its own partition. :func:`read_upserts` turns the log into the
-current table: the newest row of every key.
+Keyed upserts are kept as a log of changed rows, with dynamic partition overwrite so
+that a replayed batch replaces only its own. Batches take ``KEPT_BATCHES`` slots in
+turn. Before a slot comes round again, :func:`fold_upserts` has put the rows of its
+batch into a table with one row per key, so the log stays short however long the
+query runs. :func:`read_upserts` gives the current table: the best row of every
+key, by default its newest. A reader may use what it has planned until its slots
+are written again, half a round of batches later at the earliest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sightline.operators.dedup import OrderTerm, keep_first
+
 BATCH_ID = "batch_id"
+SLOT = "slot"
+# Batches that the log of an upserted table holds at most.
+KEPT_BATCHES = 64
+NEWEST: tuple[OrderTerm, ...] = ((BATCH_ID, False),)
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -49,36 +59,78 @@ def start_append(
     return _trigger(writer, available_now, interval).start()
 
 
-def write_upsert_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Store the changed rows of one batch as partition ``batch_id``, replacing a previous try."""
+def _replace_slot(rows: DataFrame, slot: int, path: str) -> None:
     (
-        batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        rows.withColumn(SLOT, F.lit(slot))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_ID)
+        .partitionBy(SLOT)
         .parquet(path)
     )
 
 
+def write_upsert_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Store the changed rows of one batch in its slot, replacing a previous try."""
+    _replace_slot(batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), batch_id % KEPT_BATCHES, path)
+
+
+def _last_fold(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Up to which batch the log is folded, and into which of the two slots; (-1, 1) before the first time."""
+    try:
+        done = spark.read.parquet(f"{path}-folded/done").agg(F.max(F.struct(BATCH_ID, SLOT)).alias("last")).first()
+    except AnalysisException:  # nothing is folded yet
+        return -1, 1
+    return tuple(done["last"])
+
+
+def fold_upserts(
+    spark: SparkSession, path: str, keys: Sequence[str], batch_id: int, order: Sequence[OrderTerm] = NEWEST
+) -> None:
+    """Put all batches up to ``batch_id`` into one table with a row per key; the current table stays the same.
+
+    Two tables beside the log are written in turn. Which one counts is noted after
+    it is complete, so a run that stops half-way leaves the other one in use.
+    """
+    _, slot = _last_fold(spark, path)
+    other = 1 - slot
+    current = read_upserts(spark, path, keys, order).withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+    current.write.mode("overwrite").parquet(f"{path}-folded/table-{other}")
+    _replace_slot(spark.range(1).select(F.lit(batch_id).cast("long").alias(BATCH_ID)), other, f"{path}-folded/done")
+
+
 def start_upserts(
     stream: DataFrame,
     path: str,
     checkpoint: str,
+    keys: Sequence[str],
+    order: Sequence[OrderTerm] = NEWEST,
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Run an aggregation in update mode and log each batch's changed rows for :func:`read_upserts`."""
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: write_upsert_batch(batch, batch_id, path))
-    )
+    """Log each batch's changed rows for :func:`read_upserts`.
+
+    Running aggregates send each changed key once per batch, and the newest row
+    counts. With another ``order`` the stream sends rows as they come, and the best
+    one per key is kept.
+    """
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = batch if order == NEWEST else keep_first(batch, keys, order)
+        write_upsert_batch(rows, batch_id, path)
+        if (batch_id + 1) % (KEPT_BATCHES // 2) == 0:
+            fold_upserts(batch.sparkSession, path, keys, batch_id, order)
+
+    mode = "update" if order == NEWEST else "append"
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _trigger(writer, available_now, interval).start()
 
 
-def read_upserts(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current keyed table: for every key, its row from the latest batch that changed it."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c != BATCH_ID and c not in keys]
-    latest = F.max(F.struct(F.col(BATCH_ID), *[F.col(c) for c in values])).alias("_latest")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+def read_upserts(
+    spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[OrderTerm] = NEWEST
+) -> DataFrame:
+    """The current keyed table: for every key, its first row by ``order``."""
+    folded, slot = _last_fold(spark, path)
+    rows = spark.read.parquet(path).where(F.col(BATCH_ID) > folded).drop(SLOT)
+    if folded >= 0:
+        rows = rows.unionByName(spark.read.parquet(f"{path}-folded/table-{slot}"))
+    return keep_first(rows, keys, order).drop(BATCH_ID)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.columns import DETECTION_SCHEMA, TIMESTAMP
+from sightline.columns import DETECTION_SCHEMA, SENSOR_SCHEMA, TIMESTAMP
 
 EVENT_TIME = "event_time"
 
@@ -29,6 +29,14 @@ def read_detection_stream(
     return reader.parquet(folder)
 
 
+def read_sensor_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Observations of other sensors arriving as Parquet files in ``folder``."""
+    reader = spark.readStream.schema(SENSOR_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
 def with_event_time(stream: DataFrame, delay: str = "5 minutes", ts: str = TIMESTAMP) -> DataFrame:
     """Rows with a time, an ``event_time`` timestamp from the epoch milliseconds, and a watermark.
 

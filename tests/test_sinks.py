@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections import Counter
 
 from sightline.sources.sinks import _contains, _normalise
-from sightline.streaming.sinks import read_upserts, write_upsert_batch
+from sightline.streaming import sinks
+from sightline.streaming.sinks import fold_upserts, read_upserts, write_upsert_batch
 from tests.helpers import rows_of
 
 KEYS = ["geographical_location_oid", "item_name"]
@@ -24,6 +25,20 @@ def test_replayed_upsert_batch_replaces_only_itself(spark, scratch):
     assert spark.read.parquet(log).count() == 4
 
 
+def test_folding_keeps_the_table_and_a_short_log(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "KEPT_BATCHES", 4)
+    log, current = f"{scratch}/log", {}
+    for batch in range(11):
+        rows = [(batch % 3, "a", batch), (7, None, -batch)] if batch != 5 else []
+        for _ in range(1 + batch % 2):  # every other batch runs twice, as after a failure
+            write_upsert_batch(spark.createDataFrame(rows, SCHEMA), batch, log)
+            if batch % 2:
+                fold_upserts(spark, log, KEYS, batch)
+        current.update({row[:2]: row for row in rows})
+        assert rows_of(read_upserts(spark, log, KEYS)) == Counter(current.values())
+    assert spark.read.parquet(log).count() <= 8
+
+
 def test_overlap_paths():
     data = _normalise("s3a://feeds/detections/part-0.parquet")
     assert _contains(_normalise("s3a://feeds/detections"), data)

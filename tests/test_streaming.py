@@ -123,3 +123,37 @@ def test_live_ranking_admits_a_label_that_climbs_later(spark, feed):
     _arrive(spark, feed, 2, sightings("D", 1, 500))
     third = rows_of(jobs.stream_top_items(spark, f"{feed}/feed", **run))
     assert third == Counter({(1, "1", "C"): 1, (1, "2", "A"): 1, (1, "2", "D"): 1})
+
+
+def test_positions_do_not_depend_on_arrival(spark, feed, data_dir):
+    source = tables.detections(spark, f"{data_dir}/odd")
+    run = dict(output=f"{feed}/out", checkpoint=f"{feed}/chk", file_pattern="*.parquet", max_files_per_trigger=1)
+    later_first = source.where("timestamp_detected % 3 = 0"), source.where("timestamp_detected % 3 <> 0"), source.limit(500)
+    for step, part in enumerate(later_first):
+        _arrive(spark, feed, step, [tuple(r) for r in part.collect()])
+        live = jobs.stream_object_positions(spark, f"{feed}/feed", **run)
+    assert rows_of(live) == rows_of(jobs.stream_object_positions(spark, f"{data_dir}/odd"))
+
+
+def test_a_sensor_confirms_a_sighting_of_an_earlier_arrival(spark, feed):
+    schema = "site_oid bigint, sensor_oid bigint, track_oid bigint, object_label string, observed_at_ms bigint, sensor_kind string, confidence double"
+    observed = [(1, 5, 1, "bicycle", BASE + 10_000, "radar", None), (1, 5, 1, "bicycle", BASE + 60_000, "radar", 0.5)]
+
+    def run(sensors):
+        spark.createDataFrame(sensors, schema).coalesce(1).write.mode("append").parquet(f"{feed}/sensors")
+        table = jobs.stream_sensor_confirmations(
+            spark, f"{feed}/feed", f"{feed}/out", f"{feed}/chk", file_pattern="*.parquet", sensors_path=f"{feed}/sensors"
+        )
+        return {(r.detection_oid, r.confirmed) for r in table.collect()}
+
+    _arrive(spark, feed, 0, [(1, 1, 1, "Bicycle", BASE), (1, 1, 2, "trolley", BASE), (2, 1, 3, "Bicycle", BASE), (1, 1, 4, "?", BASE)])
+    assert run([]) == {(1, False), (2, False), (3, False)}
+    _arrive(spark, feed, 1, [(1, None, 5, "red bicycle", BASE + 70_001), (1, 1, 1, "Bicycle", BASE)])
+    assert run(observed) == {(1, True), (2, False), (3, False), (5, False)}
+
+
+def test_neighbours_of_the_live_table_are_ignored(spark, scratch):
+    rows = detections_df(spark, [(1, 1, 1, "a", BASE)])
+    for name in ("detections.parquet", "detections.parquet.bak"):
+        rows.write.parquet(f"{scratch}/{name}")
+    assert jobs.stream_ingest_detections(spark, scratch).count() == 1
