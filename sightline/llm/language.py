@@ -10,6 +10,7 @@ documents. Applying it needs only the few kilobytes of its weights.
 
 Cases: a missing text and a text without any letter get the language ``und`` with
 score 0, as does every text if there is no labelled document to learn from.
+Repeated rows get equal results. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -20,16 +21,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightline.llm.tables import read_table, sample_by_hash, slices, texts
+from sightline.llm.tables import read_table, slices, texts
+from sightline.sources.workspace import broadcast_if_small
 
 UNDETERMINED = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
-_LETTER = re.compile(r"[^\W\d_]")
+_WORDLIKE = re.compile(r"[^\W\d_]+")
+
+
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; fractions and numerals such as ``½`` or ``Ⅷ`` are none."""
+    return any(any(map(str.isalpha, m.group())) for m in _WORDLIKE.finditer(text))
 
 
 def windows(text: bytes) -> np.ndarray:
@@ -137,6 +144,9 @@ def sample_labelled(
 ) -> list[tuple[str, bytes]]:
     """(language, text) of up to ``max_docs`` documents, picked by a hash of the text.
 
+    Each language has an equal number of places, so a rare one gives all that it has.
+    Equal texts count once.
+
     Of each text come ``pieces`` parts of one window's length, spread evenly over
     the whole of it, so the sample's size is bounded.
     """
@@ -149,13 +159,18 @@ def sample_labelled(
         docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
         .select(F.col(lang_col).alias("lang"), F.array_distinct(F.array(*parts)).alias("parts"), F.xxhash64(text_col).alias("draw"))
     )
-    rows = sorted(sample_by_hash(labelled, max_docs, "lang").collect(), key=lambda r: (r.draw, r.lang))
+    draws = labelled.select("lang", "draw").distinct()
+    places = max(1, max_docs // max(1, draws.select("lang").distinct().count()))
+    first = draws.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))).where(F.col("place") <= places)
+    bounds = broadcast_if_small(first.groupBy("lang").agg(F.max("draw").alias("bound")))
+    chosen = labelled.join(bounds, "lang").where(F.col("draw") <= F.col("bound")).dropDuplicates(["lang", "draw"])
+    rows = sorted(chosen.collect(), key=lambda r: (r.draw, r.lang))
     return [(r.lang, part.encode()) for r in rows for part in r.parts]
 
 
 def predict(network: ByteNetwork | None, batch_texts: list[str]) -> tuple[list[str], np.ndarray]:
     """Language and score of each text; windows of many texts pass the network together."""
-    known = np.array([network is not None and bool(_LETTER.search(t)) for t in batch_texts], bool)
+    known = np.array([network is not None and has_letter(t) for t in batch_texts], bool)
     langs, scores = [UNDETERMINED] * len(batch_texts), np.zeros(len(batch_texts))
     if not known.any():
         return langs, scores
@@ -207,7 +222,7 @@ def keep_identified(
         for batch in slices(batches, text_col):
             found = texts(batch, text_col)
             if shared.value is None:
-                yield batch.filter(pa.array([bool(_LETTER.search(t)) for t in found], pa.bool_()))
+                yield batch.filter(pa.array([has_letter(t) for t in found], pa.bool_()))
                 continue
             langs, scores = predict(shared.value, found)
             yield batch.filter(pa.array((np.array(langs) != UNDETERMINED) & (scores >= min_score)))

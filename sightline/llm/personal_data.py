@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,9 +41,13 @@ _NUMBERS = re.compile(r"[+(]*[0-9][0-9 ().+-]*")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Broader proposals: digits, mostly in groups, and addresses spelled out.
-_GROUPED = re.compile(r"\(?[0-9]+\)?(?:[ .-]{1,2}\(?[0-9]+\)?)*")
+#: Broader proposals: runs of neighbouring groups of digits, and addresses spelled out.
+_GROUP = re.compile(r"\(?[0-9]+\)?")
+_JOINT = re.compile(r"[ .-]{0,2}")
 _SPELLED = re.compile(r"[A-Za-z0-9._-]{1,64} ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,64}(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,64})+")
+#: Digits that stand beside a span with at most two marks between.
+_BEFORE = re.compile(r"(?:([0-9]+)[)]?[ .-]{1,2}[(]?)?$")
+_AFTER = re.compile(r"(?:[)]?[ .-]{1,2}[(]?([0-9]{1,12}))?")
 _CONTEXT = ("phone", "tel", "call", "mobil", "fax", "card", "visa", "pay", "ip", "host", "mail", "contact")
 _COUNTRY_CODE = re.compile(r"\+[0-9]{1,3}[ .-]+(?=[(0-9])")
 #: Numbers in texts that are surely no personal data: dates, and amounts with grouped thousands.
@@ -120,16 +125,28 @@ def _by_kind(span: Span) -> tuple[int, int]:
 
 
 def proposals(text: str) -> list[Span]:
-    """Spans that may be personal data; they can overlap each other and those of the rules."""
+    """Spans that may be personal data: every run of neighbouring groups with 8 to 19 digits.
+
+    They overlap each other, and can overlap those of the rules; a run of more digits
+    holds no number of a known kind, so each group starts a few runs at most.
+    """
     found = [("email", *m.span()) for m in _SPELLED.finditer(text)] if "at)" in text or "at]" in text else []
     for run in _NUMBERS.finditer(text):
         at = run.start()
         if run.end() - at < 7:
             continue
-        for m in _GROUPED.finditer(run.group()):
-            if 7 < (size := len(_digits(m.group()))) <= 19:
-                kind = "card" if size >= 14 else "ip" if m.group().count(".") == 3 else "phone"
-                found.append((kind, at + m.start(), at + m.end()))
+        groups = [(m.start(), m.end(), len(_digits(m.group()))) for m in _GROUP.finditer(run.group())]
+        for i, (start, _, _) in enumerate(groups):
+            digits, last = 0, start
+            for begin, end, size in groups[i:]:
+                digits += size
+                if digits > 19 or not _JOINT.fullmatch(run.group(), last, begin):
+                    break
+                last = end
+                if digits > 7:
+                    dots = run.group().count(".", start, end)
+                    kind = "card" if digits >= 14 else "ip" if dots == 3 else "phone"
+                    found.append((kind, at + start, at + end))
     return found
 
 
@@ -154,12 +171,36 @@ def features(text: str, span: Span) -> list[float]:
         body.count("."),
         body.count("-"),
         float(bool(digits) and luhn(digits)),
+        len(groups[1]) if len(groups) > 1 else 0,
+        len(_BEFORE.search(text, max(0, start - 12), start).group(1) or ""),
+        len(_AFTER.match(text, end).group(1) or ""),
         float(text[max(0, start - 1) : start].isalnum()),
         float(text[end : end + 1].isalnum()),
         *(float(any(w.startswith(word) for w in around)) for word in _CONTEXT),
     ]
 
 
+class Covered:
+    """The parts of a text that spans cover, in order, so that only neighbours are looked at."""
+
+    def __init__(self) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def _touched(self, span: Span) -> tuple[int, int]:
+        """Which covered parts the span overlaps: from the first to before the last."""
+        return bisect_right(self.ends, span[1]), bisect_left(self.starts, span[2])
+
+    def meets(self, span: Span) -> bool:
+        first, last = self._touched(span)
+        return first < last
+
+    def add(self, span: Span) -> None:
+        first, last = self._touched(span)
+        self.starts[first:last] = [min([span[1], *self.starts[first:last]])]
+        self.ends[first:last] = [max([span[2], *self.ends[first:last]])]
+
+
 @dataclass
 class Selector:
     """The model and the score from which on it selects a proposal."""
@@ -169,13 +210,17 @@ class Selector:
 
     def select(self, text: str, taken: list[Span]) -> list[Span]:
         """Proposals worth redacting that overlap neither ``taken`` nor a better one."""
-        open_ = [p for p in proposals(text) if all(p[2] <= s or p[1] >= e for _, s, e in taken)]
+        covered = Covered()
+        for span in taken:
+            covered.add(span)
+        open_ = [p for p in proposals(text) if not covered.meets(p)]
         if not open_:
             return []
         scores = self.model.predict(np.array([features(text, p) for p in open_], float))
         chosen: list[Span] = []
         for score, span in sorted(zip(-scores, open_)):
-            if -score >= self.threshold and all(span[2] <= s or span[1] >= e for _, s, e in chosen):
+            if -score >= self.threshold and not covered.meets(span):
+                covered.add(span)
                 chosen.append(span)
         return chosen
 
@@ -184,14 +229,14 @@ Example = tuple[list[float], float]
 
 
 def _judged(before: str, body: str, after: str, label: bool) -> Iterator[Example]:
-    """Features and label of the proposals inside ``body``."""
+    """Features and label of the proposals that touch ``body``; only the whole of it can be right."""
     text, start, end = before + body + after, len(before), len(before) + len(body)
     for p in proposals(text):
         if p[1] < end and start < p[2]:
-            yield features(text, p), float(label)
+            yield features(text, p), float(label and p[1:] == (start, end))
 
 
-def generated_examples(per_format: int = 120, seed: int = 7) -> list[Example]:
+def generated_examples(per_format: int = 80, seed: int = 7) -> list[Example]:
     """Made-up numbers and addresses in common formats, with and without a word that names them."""
     random = np.random.default_rng(seed)
 
@@ -220,8 +265,10 @@ def generated_examples(per_format: int = 120, seed: int = 7) -> list[Example]:
                         body = with_check_digit(body)
                         if not label:
                             body = body[:-1] + str((int(body[-1]) + 1 + random.integers(9)) % 10)
-                    before = filled("aaaa aaaaa ") + (names[random.integers(len(names))] + (": ", " ")[random.integers(2)] if named else "")
-                    rows += _judged(before, body, (" ", ", ", ".\n")[random.integers(3)] + filled("aaaa"), label)
+                    beside = (filled(("12 ", "# ", "20##-0N-1# ", "1#.0N.20## ")[random.integers(4)]) if random.random() < 0.2 else "")
+                    before = filled("aaaa aaaaa ") + ("" if named else beside) + (names[random.integers(len(names))] + (": ", " ")[random.integers(2)] if named else "")
+                    follows = filled((" 12 ", " # ", " 20##-0N-1# ", " 1#.0N.20## ")[random.integers(4)]) if random.random() < 0.3 else ""
+                    rows += _judged(before, body, (follows or (" ", ", ", ".\n")[random.integers(3)]) + filled("aaaa"), label)
     return rows
 
 
@@ -260,7 +307,7 @@ def train_selector(docs: DataFrame, *, max_docs: int = 5000, precision: float =
     rows = sorted([*generated_examples(), *((list(r.features), r.label) for r in found.collect())])
     x, y = np.array([r[0] for r in rows], float), np.array([r[1] for r in rows])
     held = np.random.default_rng(7).random(len(x)) < 1 / 3
-    model = Boosted.fit(x[~held], y[~held])
+    model = Boosted.fit(x[~held], y[~held], trees=80, depth=4)
     return Selector(model, calibrated_threshold(model.predict(x[held]), y[held], precision))
 
 
