@@ -58,6 +58,7 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "Released under the MIT License.",
         "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     ),
     "agpl": (
         "This work is licensed under the GNU Affero General Public License, version 3.",
@@ -141,6 +142,10 @@ _BREAK = re.compile(r"\n[\s#*/;%-]*\n")
 #: Lines that one notice is looked for in, and the agreement from which on it is confirmed.
 MOST_LINES = 8
 CONFIRM = 0.6
+#: Lines of text that may stand between two pieces of one notice.
+MOST_BETWEEN = 3
+#: A licence called by a name of its own, rather than as "the License".
+_NAMED = re.compile(r"(?i)\b(?:under|the)\s+(?!licen[sc]e|the\b|terms\b)[\w.-]+(?:\s+[\w.-]+){0,3}?\s+licen[sc]e|identifier:\s*\w")
 _WORD = re.compile(r"[a-z]+|[0-9.]*[0-9]")
 
 
@@ -195,7 +200,9 @@ def notices(text: str, model: LicenceModel, confirm: float = CONFIRM) -> list[No
 
     From each line with a rare word on, the run of lines that agrees best with a
     notice counts. A weak piece that continues an unfinished sentence belongs to
-    the notice before it.
+    the notice before it, and so do further pieces of its family and those that
+    only speak of "the License", also after a blank line. Thus a licence header is
+    one notice, whatever its length.
     """
     lines = [m.span() for m in _LINE.finditer(text)]
     likely = [not model.rare.isdisjoint(words(text[a:b])) for a, b in lines]
@@ -236,7 +243,22 @@ def notices(text: str, model: LicenceModel, confirm: float = CONFIRM) -> list[No
                 found[-1] = found[-1][0], last, max(found[-1][2], judged, key=lambda j: j[2])
                 continue
         found.append((start, last, judged))
-    return [(lines[start][0], lines[last][1], *judged) for start, last, judged in found]
+
+    def continues(one: tuple, other: tuple) -> bool:
+        """Whether two neighbouring pieces are one notice: of one family, or one of them names no licence."""
+        between = range(one[1] + 1, other[0])
+        if sum(bool(text[slice(*lines[k])].strip(" \t\r#*/;%-")) for k in between) > MOST_BETWEEN:
+            return False
+        nameless = [j[0] == UNKNOWN and not _NAMED.search(text[lines[a][0] : lines[b][1]]) for a, b, j in (one, other)]
+        return one[2][0] == other[2][0] != UNKNOWN or any(nameless)
+
+    whole: list[tuple[int, int, tuple[str, float, float]]] = []
+    for piece in found:
+        if whole and continues(whole[-1], piece):
+            best = max(whole[-1][2], piece[2], key=lambda j: (j[0] != UNKNOWN, j[2]))
+            piece = whole.pop()[0], piece[1], best
+        whole.append(piece)
+    return [(lines[start][0], lines[last][1], *judged) for start, last, judged in whole]
 
 
 def agreement(found: list[str], family: str) -> float:
