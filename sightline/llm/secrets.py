@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.tables import read_table, slices, texts
+from sightline.llm.tables import read_table, slices, store, texts
 from sightline.llm.trees import Forest
 
 #: Names that credentials are assigned to.
@@ -68,7 +68,8 @@ def common_words(docs: DataFrame, *, text_col: str = "text", size: int = 5000) -
     """The ``size`` most frequent words of 3 to 12 letters in the whole corpus: a dictionary of its languages."""
     word = F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(r"\b\p{L}{3,12}\b"), F.lit(0)))
     counts = docs.select(word.alias("word")).groupBy("word").count()
-    return frozenset(r.word for r in counts.orderBy(F.desc("count"), "word").limit(size).collect())
+    # Stored first: a task picks the words, and no more than these reach the driver.
+    return frozenset(r.word for r in store(counts.orderBy(F.desc("count"), "word").limit(size), "secret-words").collect())
 
 
 def coverage(value: str, words: frozenset[str]) -> float:
@@ -86,25 +87,24 @@ def _kind(c: str) -> str:
 
 
 def features(value: str, before: str, after: str, path: str, words: frozenset[str]) -> list[float]:
-    short = value[:256]
-    kinds = [_kind(c) for c in short]
+    kinds = [_kind(c) for c in value]
     changes = Counter(a + b for a, b in zip(kinds, kinds[1:]))
     pairs = max(1, len(kinds) - 1)
-    counts = Counter(short)
+    counts = Counter(value)
     neighbours = re.findall("[a-z]+", before.lower())[-3:]
     return [
         len(value),
-        -sum(n / len(short) * math.log2(n / len(short)) for n in counts.values()),
+        -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values()),
         sum(n for c, n in changes.items() if c[0] != c[1]) / pairs,
         (changes["ld"] + changes["dl"]) / pairs,
         (changes["lu"] + changes["ul"]) / pairs,
         kinds.count("d") / len(kinds),
         kinds.count("s") / len(kinds),
-        float(all(c in "0123456789abcdef" for c in short.lower())),
-        coverage(short, words),
+        float(all(c in "0123456789abcdef" for c in value.lower())),
+        coverage(value, words),
         float(any(map(_CREDENTIAL.search, neighbours))),
         float(any(map(_PASSWORD.search, neighbours))),
-        float(bool(_PLACEHOLDER.search(short))),
+        float(bool(_PLACEHOLDER.search(value))),
         float(bool(_ASSIGNED_BEFORE.search(before.lower()))),
         float(bool(re.match("[\"']", after))),
         float(bool(_RISKY_PATHS.search(path))),
@@ -214,7 +214,7 @@ def sample_labelled(labelled: DataFrame, max_findings: int) -> list[Row]:
     rows = labelled.select(F.xxhash64("value").alias("draw"), "label", F.struct(*columns).alias("finding"))
     distinct = rows.groupBy("draw", "label").agg(F.min("finding").alias("finding"))
     halves = [distinct.where(F.col("label") == label).orderBy("draw").limit(max_findings // 2) for label in (True, False)]
-    return [r for half in halves for r in half.select("finding.*", "label").collect()]
+    return store(halves[0].unionByName(halves[1]).select("draw", "finding.*", "label"), "secret-sample").orderBy("label", "draw").collect()
 
 
 def train_forest(labelled: DataFrame, words: frozenset[str], max_findings: int = 20_000) -> Forest:
@@ -244,7 +244,7 @@ def score_findings(findings: DataFrame, forest: Forest, words: frozenset[str]) -
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likely secrets in all documents: where they are, and how likely. Values are given as digests only."""
     docs = read_table(spark, tables_dir, "documents")
-    findings, words = find_candidates(docs), common_words(docs)
+    findings, words = store(find_candidates(docs), "secret-candidates"), common_words(docs)
     scored = score_findings(findings, train_forest(rule_labelled(findings), words), words)
     return scored.where("probability >= 0.5").select(
         "doc_id", "start", "end", F.sha2("value", 256).alias("value_sha256"), "probability"
