@@ -173,6 +173,16 @@ def test_languages_are_recognised_on_held_out_texts(spark):
     assert found[98] == found[99] == "und"
 
 
+def test_numerals_are_no_letters():
+    assert not any(map(language.has_letter, ["", "½ ² Ⅷ", "12_3 !", "\u0663"])) and all(map(language.has_letter, ["½a", "1é", "中"]))
+
+
+def test_rare_languages_keep_their_place_in_the_sample(spark):
+    rows = [(i, f"word{i} text", "en" if i % 50 else "xx", "s") for i in range(1000)]
+    taken = Counter(lang for lang, _ in language.sample_labelled(documents(spark, rows), max_docs=60))
+    assert taken == {"en": 30, "xx": 20}
+
+
 def test_texts_stay_where_no_language_is_labelled(spark):
     docs = documents(spark, [(1, "some words", None, "s"), (2, "12 !", None, "s"), (3, None, None, "s")])
     kept = language.keep_identified(docs, language.train_network(docs), min_score=0.3)
@@ -208,6 +218,10 @@ def test_personal_data_that_no_rule_accepts_is_selected(spark):
         text = f"some words {body} and more"
         assert personal_data.rule_spans(text) == []
         assert [text[s:e] for _, s, e in selector.select(text, [])] == [body] * (body in wanted)
+    beside = {"030 5551234 2024-03-15": "030 5551234", "phone (743) 555-3824 12 items": "(743) 555-3824"}
+    for text, number in beside.items():  # other numbers next to a made-up phone number
+        assert [text[s:e] for _, s, e in selector.select(text, [])] == [number]
+    assert len(selector.select("Anna (743) 555-3824\n" * 50_000, [])) == 50_000  # time in proportion to the text
     named = "please call 5553824771 now"
     assert selector.select(named, []) == [("phone", 12, 22)] and selector.select(named.replace("call", "take"), []) == []
 
@@ -282,6 +296,50 @@ modification, are permitted provided that the following conditions are met:"""
     assert found[0][0] == text.index(gpl) and found[0][1] >= text.index("Foundation")
 
 
+APACHE = """/*
+ * Copyright 2020 Some Name
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ *
+ * Unless required by applicable law or agreed to in writing, software
+ * distributed under the License is distributed on an "AS IS" BASIS,
+ * WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+ * See the License for the specific language governing permissions and
+ * limitations under the License.
+ */"""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+
+
+def test_whole_licence_headers_are_one_notice():
+    rng = random.Random(8)
+    model = licences.fit([sentence(rng, 20, "aehilnot") for _ in range(1500)])
+    for header, family in ((APACHE, "apache"), (MIT, "mit")):
+        found = licences.notices(f"one line\n{header}\n\nprint(1)\nx = 2\n", model)
+        assert [(f[2], f[4] >= licences.CONFIRM) for f in found] == [(family, True)]
+    both = licences.notices(f"{MIT}\n\n{APACHE}", model)
+    assert [f[2] for f in both] == ["mit", "apache"]
+
+
 def test_token_files_hold_exact_ids(spark, odd_texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole = token_files.Tokenizer.from_file(path)
@@ -296,9 +354,31 @@ def test_token_files_hold_exact_ids(spark, odd_texts):
     assert sorted((r.doc_id, r.start, r.n_tokens, r.ids_crc32) for r in result) == expected
 
 
+def test_pieces_give_the_ids_of_whole_texts(odd_texts):
+    folder = os.environ["TOKENIZER_DIR"]
+    texts = [*(t or "" for t in odd_texts), "Aé, ab.ab ab12, x\u3000y it's", " a\x85b  c"]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):  # one splits at blanks, the other doesn't
+        encoder = token_files.PieceEncoder(os.path.join(folder, name), limit=50)
+        whole = token_files.Tokenizer.from_file(os.path.join(folder, name))
+        for text in texts:
+            assert encoder.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 @pytest.mark.parametrize(
     "job",
-    [exact_duplicates.duplicate_groups, similarity_join.near_duplicate_classes, mixing.mix_report, mixing.mixed_documents, token_files.tokenized, similarity_join.one_per_class],
+    [
+        exact_duplicates.duplicate_groups,
+        similarity_join.near_duplicate_classes,
+        similarity_join.one_per_class,
+        mixing.mix_report,
+        mixing.mixed_documents,
+        token_files.tokenized,
+        lambda docs: decontamination.contamination_report(docs, docs.selectExpr("doc_id AS item_id", "text")),
+        lambda docs: secrets.find_candidates(docs),
+        lambda docs: licences.find_licences(docs, licences.fit(["plain words"] * 50)),
+        lambda docs: language.identify_languages(docs, language.train_network(docs)),
+        lambda docs: personal_data.find_personal_data(docs, None),
+    ],
 )
 def test_empty_tables_give_empty_results(spark, job):
     assert job(documents(spark, [])).count() == 0
