@@ -5,8 +5,9 @@ ids. ORC stores the token ids run-length encoded; its row indexes and a Bloom
 filter on the document ids let a reader skip every stripe and row group that
 can't hold a wanted document, and stripes are read in parallel.
 
-Tokenizing is cached per piece of text from one white space to the next. The
-tokenizer splits there anyway, so the ids are those of the whole text.
+Tokenizing is cached per piece of text from one white space to the next. Byte-level
+tokenizers split there anyway, so the ids are those of the whole text; with any
+other kind of tokenizer, whole texts are encoded.
 
 Cases: a missing text has only the end id. Rows without an id come first.
 Repeated ids stay separate documents, ordered by a hash of their text.
@@ -14,6 +15,7 @@ Repeated ids stay separate documents, ordered by a hash of their text.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -33,8 +35,8 @@ from sightline.sources.workspace import job_folder
 #: Unicode white space; the tokenizer starts a new part where a run of it begins.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: A blank beside another white space, where a text can't be cut at each blank.
-_MIXED_SPACE = re.compile(f" [{_SPACE}]|[{_SPACE.replace(' ', '')}] ")
+#: A text with one of these isn't cut at each blank: blanks beside other white space, and rare white space.
+_UNEVEN = ("  ", " \n", "\n ", *(c for c in map(chr, range(0x3001)) if re.match(f"[{_SPACE}]", c) and c not in " \n"))
 #: Latin letters, digits, marks other than the apostrophe, and single line feeds: the
 #: tokenizer cuts these into runs of one kind, each with the blank before it.
 _LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
@@ -55,22 +57,40 @@ def _byte_letters() -> str:
 
 
 class _Known(dict):
-    """Ids by piece of text; a missing piece is encoded with ``prefix`` before it and kept."""
+    """Ids by piece of text; a missing piece is encoded with ``prefix`` before it and kept.
+
+    Pieces that were last used before the latest :meth:`age` wait in ``older`` and go at the next.
+    """
 
     def __init__(self, encode: Callable[[str], bytes], prefix: str = ""):
         super().__init__()
-        self.encode, self.prefix = encode, prefix
+        self.encode, self.prefix, self.older = encode, prefix, {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = self.encode(self.prefix + piece)
+        ids = self[piece] = self.older.pop(piece, None) or self.encode(self.prefix + piece)
         return ids
 
+    def age(self) -> None:
+        self.older = dict(self)
+        self.clear()
+
 
 class PieceEncoder:
-    """Encodes texts through caches, which are emptied when they hold ``limit`` pieces."""
+    """Encodes texts through caches of about ``limit`` pieces; those not used for long go first."""
 
     def __init__(self, path: str, limit: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        parts = json.loads(self.tokenizer.to_str())
+        splitter = parts["pre_tokenizer"] or {}
+        # Only a plain byte-level splitter starts a part at every blank.
+        self.by_piece = (
+            not parts["normalizer"]
+            and splitter.get("type") == "ByteLevel"
+            and splitter.get("use_regex", True)
+            and not splitter.get("add_prefix_space")
+        )
         self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
@@ -82,28 +102,35 @@ class PieceEncoder:
         self.words = _Known(self._encode_piece, " ")
 
     def _encode_part(self, part: str) -> bytes:
-        spelled = part.encode().decode("latin-1").translate(self.letters)
+        if part.isascii() and part[1:].isalpha() and part[0] == " ":  # letters stand for themselves
+            spelled = self.letters[32] + part[1:]
+        else:
+            spelled = part.encode().decode("latin-1").translate(self.letters)
         return b"".join([self.raw[t.id] for t in self.model.tokenize(spelled)])
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _encode_piece(self, piece: str) -> bytes:
+        if piece[1:].isalpha() and piece[0] == " ":
+            return self._encode_part(piece)
+        if piece[1:-1].isalpha() and piece[0] == " " and piece[-1] in ",.":
+            return self.words[piece[1:-1]] + self.parts[piece[-1]]
         if _PLAIN.fullmatch(piece) and piece != " ":
             parts = _PARTS.findall(piece)
             if len(parts) == 1:  # kept once, as a piece
                 return self._encode_part(piece)
-            return b"".join(map(self.parts.__getitem__, parts))
+            return b"".join([self.words[p[1:]] if p[0] == " " else self.parts[p] for p in parts])
         return self._whole(piece)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        if len(self.parts) + len(self.pieces) + len(self.words) > self.limit:
+        if 2 * (len(self.parts) + len(self.pieces) + len(self.words)) > self.limit:
             for known in (self.parts, self.pieces, self.words):
-                known.clear()
-        if any(s in text for s in self.special):
+                known.age()
+        if not self.by_piece or any(s in text for s in self.special):
             return self._whole(text)
-        if _MIXED_SPACE.search(text):
+        if any(s in text for s in _UNEVEN):
             return b"".join(map(self.pieces.__getitem__, _PIECE.findall(text)))
         first, *rest = text.split(" ")
         return self.pieces[first] + b"".join(map(self.words.__getitem__, rest))
