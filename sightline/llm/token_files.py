@@ -78,7 +78,7 @@ class _Known(dict):
 class PieceEncoder:
     """Encodes texts through caches of about ``limit`` pieces; those not used for long go first."""
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 700_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
