@@ -1,8 +1,9 @@
 """From raw documents to token files, in five stages.
 
 Each stage takes what its predecessor kept, and is written as Parquet before the
-next one starts, so a failed run can go on from the last written stage. All
-stages but the last return the columns of ``documents``.
+next one starts, so later stages and lost executors never repeat earlier ones. A
+new run starts from the beginning. All stages but the last return the columns of
+``documents``.
 """
 
 from __future__ import annotations
