@@ -6,7 +6,9 @@ list of all pairs is ever made:
 
 1. Shingles are sent to owners by hash range in packed messages. Owners keep the
    shingles of two or more different sets. As linked documents share most of
-   their shingles, documents with few shared ones are done.
+   their shingles, documents with few shared ones are done. With many owners,
+   messages go to wide ranges first and are combined before they are split
+   further, so that their number grows with the text and not with its square.
 2. Under any global order of the shingles, two linked sets have one of their
    first few shingles in common. Candidates must pass this filter under several
    orders: first from rare to frequent, then by hashes. Sets joined by common
@@ -14,7 +16,8 @@ list of all pairs is ever made:
 3. Inside a block similarities are counted exactly. Once a set is known to be in
    the block's largest class, only its similarities to sets outside matter, so
    most are never computed. A block too large for one task is split into parts,
-   and every pair of parts is a task of its own.
+   each compared within itself and with a few sets that all parts receive. Only
+   sets outside the block's largest class then meet the other parts.
 
 Equal sets are one node throughout, so exact copies cost nothing.
 
@@ -25,21 +28,25 @@ without an id belongs to its class but never names it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm.shingles import shingle_sets
 from sightline.llm.tables import read_table, slices, store, total_bytes
 from sightline.operators.components import lowest_labels
+from sightline.sources.workspace import broadcast_if_small
 
 #: Token hashes have 48 bits; the rank class of a token's frequency stands above them.
 _TOKEN_BITS = np.uint64(48)
 _TOKEN = np.uint64((1 << 48) - 1)
+#: Sets of a large block that each of its parts receives, to join the parts' classes.
+_PIVOTS = 8
 
 
 def _pack(values: np.ndarray) -> tuple[int, bytes]:
@@ -82,11 +89,27 @@ def _range_start(owner: int, owners: int) -> int:
     return (owner << 48) // owners
 
 
+_MESSAGE = pa.schema(
+    {"owner": pa.int64(), "width": pa.int32(), "tokens": pa.binary(), "places": pa.binary(), "nodes": pa.binary(), "sizes": pa.binary()}
+)
+
+
+def _messages(tokens: np.ndarray, places: np.ndarray, keys: np.ndarray, lengths: np.ndarray, addressed: range, owners: int) -> list[tuple]:
+    """One message to each of the ``addressed`` owners with tokens in its range; ``tokens`` are sorted."""
+    starts = np.array([_range_start(k, owners) for k in addressed[1:]], np.uint64)
+    cuts = [0, *np.searchsorted(tokens, starts), len(tokens)]
+    rows = []
+    for owner, a, b in zip(addressed, cuts, cuts[1:]):
+        if a < b:
+            named, local = np.unique(places[a:b], return_inverse=True)
+            small = np.uint16 if len(named) <= 1 << 16 else np.uint32
+            packed = _pack(tokens[a:b] - np.uint64(_range_start(owner, owners)))
+            rows.append((owner, *packed, local.astype(small).tobytes(), keys[named].tobytes(), lengths[named].tobytes()))
+    return rows
+
+
 def packed_shingles(docs: DataFrame, owners: int, text_col: str, size: int) -> DataFrame:
     """Messages to owners: the shingles of many sets within the owner's range, with their nodes."""
-    starts = np.array([_range_start(k, owners) for k in range(1, owners)], np.uint64)
-    names = ["owner", "width", "tokens", "places", "nodes", "sizes"]
-    types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -98,37 +121,85 @@ def packed_shingles(docs: DataFrame, owners: int, text_col: str, size: int) -> D
             tokens = np.concatenate(list(own.values()))
             order = np.argsort(tokens, kind="stable")
             tokens, places = tokens[order], np.repeat(np.arange(len(own)), lengths)[order]
-            cuts = [0, *np.searchsorted(tokens, starts), len(tokens)]
-            rows = []
-            for owner, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                if a < b:
-                    named, local = np.unique(places[a:b], return_inverse=True)
-                    small = np.uint16 if len(named) <= 1 << 16 else np.uint32
-                    packed = _pack(tokens[a:b] - np.uint64(_range_start(owner, owners)))
-                    rows.append((owner, *packed, local.astype(small).tobytes(), keys[named].tobytes(), lengths[named].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+            rows = _messages(tokens, places, keys, lengths, range(owners), owners)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _MESSAGE.types)], schema=_MESSAGE)
 
     return docs.select(F.col(text_col).alias("text")).mapInArrow(
         send, "owner long, width int, tokens binary, places binary, nodes binary, sizes binary"
     )
 
 
-def _shared_tokens(owners: int):
+def _split_messages(owners: int, fan: int):
+    """Messages to one of ``owners`` ranges, combined and split for ``fan`` times as many."""
+
+    def split(key: tuple, table: pa.Table) -> pa.Table:
+        owner, part = (k.as_py() for k in key)
+        token, node, size = _received(table, np.uint64(_range_start(owner, owners)))
+        keys, first, places = np.unique(node, return_index=True, return_inverse=True)
+        order = np.lexsort((places, token))
+        token, places = token[order], places[order]
+        once = np.append(True, (token[1:] != token[:-1]) | (places[1:] != places[:-1]))  # copies are sent on as one
+        addressed = range(owner * fan, (owner + 1) * fan)
+        rows = _messages(token[once], places[once], keys, size[first], addressed, owners * fan)
+        found = pa.table([pa.array(c, t) for c, t in zip(zip(*rows), _MESSAGE.types)], schema=_MESSAGE)
+        return found.append_column("origin", pa.array([part] * len(rows), pa.int64()))
+
+    return split
+
+
+def _split_answers(owners: int, fan: int):
+    """Answers to one of ``owners`` buckets of nodes, combined and split for ``fan`` times as many."""
+
+    def split(key: tuple, table: pa.Table) -> pa.Table:
+        found = _answers(*_joined(table), owners * fan)
+        return found.append_column("origin", pa.array([key[1].as_py()] * found.num_rows, pa.int64()))
+
+    return split
+
+
+def _passed_on(rows: DataFrame, split, fan: int, owners: int) -> DataFrame:
+    """``rows`` to ``fan`` wide ranges, passed on until they are addressed to ``owners``.
+
+    ``origin`` tells apart the rows that one range receives. It deals them into
+    groups as large as what one owner receives in the end.
+    """
+    reached = fan
+    while reached < owners:
+        part = F.pmod(F.xxhash64("origin"), F.lit(owners // reached))
+        grouped = rows.withColumn("part", part).groupBy("owner", "part")
+        rows = grouped.applyInArrow(split(reached, fan), rows.schema)
+        reached *= fan
+    return rows
+
+
+def _shared_tokens(owners: int, buckets: int):
     """Of one owner's range: the tokens of two or more nodes, ranked by frequency, packed per bucket of nodes."""
 
     def answer(table: pa.Table) -> pa.Table:
-        ranked, node, size = _shared_in_range(table, np.uint64(_range_start(table["owner"][0].as_py(), owners)))
-        bucket = node % owners
-        order = np.argsort(bucket, kind="stable")
-        found, starts = np.unique(bucket[order], return_index=True)
-        pieces = [np.split(x[order], starts[1:]) if len(starts) else [] for x in (ranked, node, size)]
-        packed = [pa.array([p.tobytes() for p in column], pa.binary()) for column in pieces]
-        return pa.table({"bucket": found, "ranked": packed[0], "nodes": packed[1], "sizes": packed[2]})
+        owner = table["owner"][0].as_py()
+        found = _answers(*_shared_in_range(table, np.uint64(_range_start(owner, owners))), buckets)
+        return found.append_column("origin", pa.array([owner] * found.num_rows, pa.int64()))
 
     return answer
 
 
-def _shared_in_range(table: pa.Table, start: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _answers(ranked: np.ndarray, node: np.ndarray, size: np.ndarray, buckets: int) -> pa.Table:
+    bucket = node % buckets
+    order = np.argsort(bucket, kind="stable")
+    found, starts = np.unique(bucket[order], return_index=True)
+    pieces = [np.split(x[order], starts[1:]) if len(starts) else [] for x in (ranked, node, size)]
+    packed = [pa.array([p.tobytes() for p in column], pa.binary()) for column in pieces]
+    return pa.table({"owner": found, "ranked": packed[0], "nodes": packed[1], "sizes": packed[2]})
+
+
+def _joined(table: pa.Table) -> list[np.ndarray]:
+    """The tokens, nodes and sizes of packed answers."""
+    kinds = {"ranked": np.uint64, "nodes": np.int64, "sizes": np.int64}
+    return [np.concatenate([np.frombuffer(x, kind) for x in table[name].to_pylist()]) for name, kind in kinds.items()]
+
+
+def _received(table: pa.Table, start: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of packed messages to a range from ``start`` on, each with its node and the node's size."""
     tokens, nodes, sizes = [], [], []
     for width, packed, places, keys, lengths in zip(
         *(table[c].to_pylist() for c in ("width", "tokens", "places", "nodes", "sizes"))
@@ -138,7 +209,11 @@ def _shared_in_range(table: pa.Table, start: np.uint64) -> tuple[np.ndarray, np.
         tokens.append(found)
         nodes.append(keys[local])
         sizes.append(np.frombuffer(lengths, np.int64)[local])
-    token, node, size = np.concatenate(tokens), np.concatenate(nodes), np.concatenate(sizes)
+    return np.concatenate(tokens), np.concatenate(nodes), np.concatenate(sizes)
+
+
+def _shared_in_range(table: pa.Table, start: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    token, node, size = _received(table, start)
     order = np.argsort(token, kind="stable")
     token, node, size = token[order], node[order], size[order]
     same = token[1:] == token[:-1]
@@ -168,8 +243,7 @@ def _likely(orders: int, percent: int):
     """
 
     def build(table: pa.Table) -> pa.Table:
-        joined = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in table[name].to_pylist()])
-        ranked, node, size = joined("ranked", np.uint64), joined("nodes", np.int64), joined("sizes", np.int64)
+        ranked, node, size = _joined(table)
         order = np.lexsort((ranked, node))
         ranked, node, size = ranked[order], node[order], size[order]
         starts = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
@@ -216,14 +290,14 @@ def _blocks(nodes: DataFrame, orders: int) -> DataFrame:
     return blocks
 
 
-def linked_sets(sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set of a block, the first set of its class.
+def linked_sets(sizes: np.ndarray, sets: list[np.ndarray], percent: int, known: np.ndarray) -> np.ndarray:
+    """For each set of a block, the first set of its class; ``known`` holds the classes found before.
 
     Similarities of one set to all others are counted at once through an inverted
     index. Sets are taken until all that are left belong to one class.
     """
     count = len(sets)
-    label = np.arange(count)
+    label = known.copy()
     token = np.concatenate(sets)
     holder = np.repeat(np.arange(count), [len(s) for s in sets])
     order = np.argsort(token, kind="stable")
@@ -255,16 +329,75 @@ def linked_sets(sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> np.n
 
 
 def _classes(percent: int):
+    """Links that join the classes of one task's sets; ``label`` names the class a set is known to be in."""
+
     def link(table: pa.Table) -> pa.Table:
-        nodes = table["node"].to_numpy()
+        nodes, rows = np.unique(table["node"].to_numpy(), return_index=True)
+        table = table.take(rows)
+        _, first, own = np.unique(table["label"].to_numpy(), return_index=True, return_inverse=True)
         sets = [np.frombuffer(t, np.uint64) for t in table["tokens"].to_pylist()]
-        label = linked_sets(table["n"].to_numpy(), sets, percent)
-        moved = label != np.arange(len(label))
+        label = linked_sets(table["n"].to_numpy(), sets, percent, first[own])
+        moved = first[label[first] != first]
         return pa.table({"src": nodes[moved], "dst": nodes[label[moved]]})
 
     return link
 
 
+def _tasks_needed(tokens_bytes: Column, task_tokens: int) -> Column:
+    return F.ceil(tokens_bytes / (8 * task_tokens))
+
+
+def _each(count: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(count))
+
+
+def _links_within_parts(blocks: DataFrame, large: DataFrame, percent: int) -> DataFrame:
+    """Links within small blocks and within the parts of large ones, whose pivots are in every part."""
+    parts = F.when(F.array_contains("pivots", F.col("node")), _each("parts")).otherwise(F.array(_one_of("parts")))
+    tasks = (
+        blocks.join(broadcast_if_small(large), "block", "left")
+        .withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
+        .select("block", "node", "n", "tokens", F.col("node").alias("label"), F.explode(parts).alias("part"))
+        .repartition("block", "part")
+    )
+    return tasks.groupBy("block", "part").applyInArrow(_classes(percent), "src long, dst long")
+
+
+def _links_between_parts(
+    blocks: DataFrame, large: DataFrame, labels: DataFrame, percent: int, task_tokens: int
+) -> DataFrame:
+    """Links of large blocks that cross parts: each set outside the largest class meets every part."""
+    known = store(
+        blocks.join(broadcast_if_small(large), "block")
+        .join(labels.withColumnRenamed("id", "node"), "node", "left")
+        .select("block", "parts", "node", "n", "tokens", F.coalesce("label", "node").alias("label")),
+        "split-blocks",
+    )
+    classes = known.groupBy("block", "label").agg(F.sum(F.octet_length("tokens")).alias("bytes"))
+    largest = store(
+        classes.groupBy("block")
+        .agg(
+            F.max(F.struct("bytes", "label"))["label"].alias("largest"),
+            _tasks_needed(F.sum("bytes") - F.max("bytes"), task_tokens).alias("groups"),
+        )
+        .where("groups > 0"),
+        "largest-classes",
+    )
+    rows = known.join(broadcast_if_small(largest), "block")
+    columns = ["block", "node", "n", "tokens", "label"]
+    others = rows.where("label != largest").select(*columns, _one_of("groups").alias("group"), F.explode(_each("parts")).alias("part"))
+    tasks = rows.select(*columns, F.explode(_each("groups")).alias("group"), _one_of("parts").alias("part")).unionByName(others)
+    return (
+        tasks.repartition("block", "group", "part")
+        .groupBy("block", "group", "part")
+        .applyInArrow(_classes(percent), "src long, dst long")
+    )
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     *,
@@ -275,44 +408,47 @@ def near_duplicate_classes(
     text_col: str = "text",
     owner_bytes: int = 8 << 20,
     task_tokens: int = 1_000_000,
+    max_fan: int = 4096,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
     ``component_id`` is the smallest id that links lead to. ``percent`` is the
     least similarity; ``owner_bytes`` of text go to one owner of shingles, and
-    ``task_tokens`` is the size from which a block is split.
+    ``task_tokens`` is the size from which a block is split. A task addresses up
+    to ``max_fan`` owners at once; more are reached in several steps.
     """
-    owners = -(-total_bytes(docs, text_col) // owner_bytes) or 1
+    fan = owners = -(-total_bytes(docs, text_col) // owner_bytes) or 1
+    steps = 1
+    while fan > max_fan:
+        steps += 1
+        fan = math.ceil(owners ** (1 / steps))
+    owners = fan**steps
     members = store(set_nodes(docs, id_col, text_col, shingle), "document-sets")
+    messages = packed_shingles(docs, fan, text_col, shingle).withColumn("origin", F.monotonically_increasing_id())
     shared = (
-        packed_shingles(docs, owners, text_col, shingle)
+        _passed_on(messages, _split_messages, fan, owners)
         .groupBy("owner")
-        .applyInArrow(_shared_tokens(owners), "bucket long, ranked binary, nodes binary, sizes binary")
+        .applyInArrow(_shared_tokens(owners, fan), "owner long, ranked binary, nodes binary, sizes binary, origin long")
     )
     nodes = store(
-        shared.groupBy("bucket").applyInArrow(
-            _likely(orders, percent), "node long, n long, tokens binary, firsts array<array<long>>"
-        ),
+        _passed_on(shared, _split_answers, fan, owners)
+        .groupBy("owner")
+        .applyInArrow(_likely(orders, percent), "node long, n long, tokens binary, firsts array<array<long>>"),
         "likely-duplicates",
     )
 
     blocks = nodes.drop("firsts").join(_blocks(nodes, orders), "node")
-    parts = F.ceil(F.sum(F.octet_length("tokens")) / (8 * task_tokens))
     # Only blocks to split are listed. Joined with all blocks, their rows would be dealt by block
     # alone, and every part of a large block would still meet in one task.
-    large = store(blocks.groupBy("block").agg(parts.alias("parts")).where("parts > 1"), "large-blocks")
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    tasks = (
-        blocks.join(large, "block", "left")
-        .withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
-        .select("block", "node", "n", "tokens", part.alias("part"), other.alias("other"))
-        .select("block", "node", "n", "tokens", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
-        .repartition("block", "a", "b")
-    )
-    links = tasks.groupBy("block", "a", "b").applyInArrow(_classes(percent), "src long, dst long")
-    edges = store(_both_ways(links, "src", "dst"), "duplicate-links")
+    pivots = F.array(*(F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(_PIVOTS)))
+    parts = _tasks_needed(F.sum(F.octet_length("tokens")), task_tokens)
+    large = store(blocks.groupBy("block").agg(parts.alias("parts"), pivots.alias("pivots")).where("parts > 1"), "large-blocks")
+    edges = store(_both_ways(_links_within_parts(blocks, large, percent), "src", "dst"), "duplicate-links")
     labels = lowest_labels(edges, edges.select(F.col("src").alias("id")).distinct())
+    if not large.isEmpty():
+        crossing = _links_between_parts(blocks, large, labels, percent, task_tokens)
+        edges = edges.unionByName(store(_both_ways(crossing, "src", "dst"), "crossing-links"))
+        labels = lowest_labels(edges, edges.select(F.col("src").alias("id")).distinct())
 
     # Ids are brought together per set first, then per class of sets.
     per_node = members.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))

@@ -123,7 +123,8 @@ def test_near_duplicates_match_all_pairs(spark, odd_texts):
                 parent[max(root(i), root(j))] = min(root(i), root(j))
     expected = [(i, len(s), root(i)) for i, s in enumerate(sets)]
     docs = documents(spark, [(i, t, "en", "s") for i, t in enumerate(odd_texts)])
-    for settings in ({}, {"task_tokens": 60, "owner_bytes": 50_000}):  # whole blocks, and blocks in parts
+    # Whole blocks, blocks in parts, and shingles that reach their owners in several steps.
+    for settings in ({}, {"task_tokens": 60, "owner_bytes": 50_000}, {"owner_bytes": 50_000, "max_fan": 3}):
         result = similarity_join.near_duplicate_classes(docs, **settings).collect()
         assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in result) == expected
     again = documents(spark, [(i, t, "en", "s") for i, t in enumerate(odd_texts)] * 2)
