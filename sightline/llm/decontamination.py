@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightline.llm.tables import read_table, slices, text_bytes, total_bytes
+from sightline.llm.tables import read_table, slices, store, text_bytes, total_bytes
 
 #: ASCII letters in lower case, digits and bytes of non-ASCII characters stay; the rest is space.
 _WORD_BYTES = bytes(
@@ -113,11 +113,7 @@ def _scan(texts: list[bytes], index: WindowIndex) -> tuple[np.ndarray, np.ndarra
     return bounds, np.cumsum(edges)[:-1] > 0, items
 
 
-def _indexes(benchmark: DataFrame, id_col: str, text_col: str, window: int, max_bytes: int) -> list:
-    """Broadcast lookup tables that together hold all items, each built from about ``max_bytes`` of text."""
-    rows = benchmark.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
-    blocks = -(-total_bytes(rows, "text") // max_bytes) or 1
-    rows = rows.where("text IS NOT NULL").withColumn("block", F.pmod(F.xxhash64("text"), F.lit(blocks)))
+def _broadcast_indexes(rows: DataFrame, blocks: range, window: int) -> list:
     return [
         rows.sparkSession.sparkContext.broadcast(
             WindowIndex(
@@ -125,10 +121,48 @@ def _indexes(benchmark: DataFrame, id_col: str, text_col: str, window: int, max_
                 window,
             )
         )
-        for k in range(blocks)
+        for k in blocks
     ]
 
 
+def _searched(
+    docs: DataFrame, text_col: str, items: DataFrame, window: int, max_bytes: int, max_total_bytes: int
+) -> tuple[DataFrame, str, list]:
+    """``docs`` with a column of hits so far, that column's name, and the lookup tables still to search.
+
+    ``items`` (id, text) are dealt into lookup tables of about ``max_bytes`` of text.
+    As many as ``max_total_bytes`` allows are searched in one pass. The hits of all
+    passes but the last are written, and their tables dropped before the next one.
+    """
+    blocks = -(-total_bytes(items, "text") // max_bytes) or 1
+    items = items.where("text IS NOT NULL").withColumn("block", F.pmod(F.xxhash64("text"), F.lit(blocks)))
+    hits = max(docs.columns, key=len) + "_hits"  # longer than any other name, so it is new
+    docs = docs.withColumn(hits, F.lit(None).cast("struct<marks:binary,items:array<string>>"))
+    at_once = max(1, max_total_bytes // max_bytes)
+    passes = [range(k, min(k + at_once, blocks)) for k in range(0, blocks, at_once)]
+    for some in passes[:-1]:
+        indexes = _broadcast_indexes(items, some, window)
+        docs = store(docs.mapInArrow(_add_hits(indexes, text_col, hits), docs.schema), "benchmark-hits")
+        for index in indexes:
+            index.destroy()
+    return docs, hits, _broadcast_indexes(items, passes[-1], window)
+
+
+def _add_hits(indexes: list, text_col: str, hits: str):
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text_col):
+            bounds, hit, items = _scan_all(text_bytes(batch, text_col), indexes, batch.column(hits))
+            found = [
+                {"marks": np.packbits(hit[a : b - 1]).tobytes(), "items": sorted(names)}
+                for a, b, names in zip(bounds, bounds[1:], items)
+            ]
+            k = batch.schema.get_field_index(hits)
+            columns = [pa.array(found, c.type) if i == k else c for i, c in enumerate(batch.columns)]
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+
+    return search
+
+
 def contamination_report(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -140,14 +174,18 @@ def contamination_report(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     max_index_bytes: int = 16 << 20,
+    max_total_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Per document: its words, the words inside benchmark windows, and the items found.
 
     ``contaminated`` holds where at least ``share`` of the words are hit. A
-    benchmark of more than ``max_index_bytes`` of text is looked up in blocks
-    during the same pass, so no broadcast grows beyond that size.
+    benchmark of more than ``max_index_bytes`` of text is looked up in blocks, so
+    no broadcast grows beyond that size. Workers hold blocks of ``max_total_bytes``
+    at most; a larger benchmark takes several passes over the documents.
     """
-    indexes = _indexes(benchmark, item_id_col, item_text_col, window, max_index_bytes)
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    tests = benchmark.select(F.col(item_id_col).cast("string").alias("id"), F.col(item_text_col).alias("text"))
+    rows, hits, indexes = _searched(rows, "text", tests, window, max_index_bytes, max_total_bytes)
     schema = T.StructType(
         [
             T.StructField("doc_id", docs.schema[id_col].dataType),
@@ -159,7 +197,7 @@ def contamination_report(
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            bounds, hit, items = _scan_all(text_bytes(batch, "text"), indexes)
+            bounds, hit, items = _scan_all(text_bytes(batch, "text"), indexes, batch.column(hits))
             counts = np.concatenate(([0], np.cumsum(hit)))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -171,17 +209,24 @@ def contamination_report(
                 names=["doc_id", "n_words", "n_hit", "items"],
             )
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(report, schema).withColumn(
         "contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(share) * F.col("n_words"))
     )
 
 
-def _scan_all(texts: list[bytes], indexes: list) -> tuple[np.ndarray, np.ndarray, list[set[str]]]:
-    """``_scan`` over every block of the benchmark, with the hits joined."""
+def _scan_all(
+    texts: list[bytes], indexes: list, earlier: pa.StructArray
+) -> tuple[np.ndarray, np.ndarray, list[set[str]]]:
+    """``_scan`` over every given block of the benchmark, joined with the hits of earlier passes."""
     found = [_scan(texts, index.value) for index in indexes]
-    hit = reduce(np.logical_or, (f[1] for f in found))
-    return found[0][0], hit, [set().union(*x) for x in zip(*(f[2] for f in found))]
+    bounds, hit = found[0][0], reduce(np.logical_or, (f[1] for f in found))
+    items = [set().union(*x) for x in zip(*(f[2] for f in found))]
+    for k, old in enumerate(earlier.to_pylist()):
+        if old:
+            words = hit[bounds[k] : bounds[k + 1] - 1]
+            words |= np.unpackbits(np.frombuffer(old["marks"], np.uint8), count=len(words)).astype(bool)
+            items[k].update(old["items"])
+    return bounds, hit, items
 
 
 def remove_contamination(
@@ -195,6 +240,7 @@ def remove_contamination(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     max_index_bytes: int = 16 << 20,
+    max_total_bytes: int = 128 << 20,
 ) -> DataFrame:
     """``docs`` without contaminated documents, or with only the hit words cut out of them.
 
@@ -204,12 +250,14 @@ def remove_contamination(
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    indexes = _indexes(benchmark, item_id_col, item_text_col, window, max_index_bytes)
+    tests = benchmark.select(F.col(item_id_col).cast("string").alias("id"), F.col(item_text_col).alias("text"))
+    rows, hits, indexes = _searched(docs, text_col, tests, window, max_index_bytes, max_total_bytes)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
             texts = text_bytes(batch, text_col)
-            bounds, hit, _ = _scan_all(texts, indexes)
+            bounds, hit, _ = _scan_all(texts, indexes, batch.column(hits))
+            batch = batch.select([name for name in batch.schema.names if name != hits])
             marks = [hit[a : b - 1] for a, b in zip(bounds, bounds[1:])]
             if remove == "documents":
                 yield batch.filter(pa.array([not m.any() or m.sum() < share * len(m) for m in marks], pa.bool_()))
@@ -222,7 +270,7 @@ def remove_contamination(
             columns = [pa.array(cut, c.type) if i == k else c for i, c in enumerate(batch.columns)]
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
 
-    return docs.mapInArrow(clean, docs.schema)
+    return rows.mapInArrow(clean, docs.schema)
 
 
 def _cut(text: bytes, hit: np.ndarray) -> bytes:

@@ -76,10 +76,11 @@ def test_contamination_matches_brute_force(spark, odd_texts):
                     names |= {str(n) for n in window if n is not None}
         expected.append((i, len(found), len(hit), sorted(names)))
     docs = documents(spark, [(i, t, "en", "s") for i, t in enumerate(odd_texts)])
-    for size in (16 << 20, 100):  # one lookup table, and several blocks
-        report = decontamination.contamination_report(docs, benchmark, max_index_bytes=size)
+    # One lookup table, several in one pass, and several in passes of their own.
+    for settings in ({}, {"max_index_bytes": 100}, {"max_index_bytes": 100, "max_total_bytes": 200}):
+        report = decontamination.contamination_report(docs, benchmark, **settings)
         assert sorted((r.doc_id, r.n_words, r.n_hit, r.items) for r in report.collect()) == expected
-    cut = decontamination.remove_contamination(docs, benchmark, remove="spans")
+    cut = decontamination.remove_contamination(docs, benchmark, remove="spans", **settings)
     assert cut.columns == docs.columns and cut.count() == len(odd_texts)
     assert all(r.n_hit == 0 for r in decontamination.contamination_report(cut, benchmark).collect())
     kept = {r.doc_id for r in decontamination.remove_contamination(docs, benchmark).collect()}
