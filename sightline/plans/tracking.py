@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from sightline.columns import CAMERA, DETECTION, LOCATION
 from sightline.operators import dedup, movement, presence, tracking
 from sightline.operators.components import link_components
+from sightline.operators.fusion import fuse_objects
 from sightline.plans import tables
+from sightline.sources import from_sensor_events
 
 
 def _replay_free(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,3 +106,9 @@ def companion_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def long_run_location_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where moving objects end up in the long run, as a share per location."""
     return movement.long_run_location_shares(tables.detections(spark, tables_dir))
+
+
+def fused_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One list of objects per location over cameras and other sensors."""
+    others = from_sensor_events(tables.sensor_events(spark, tables_dir))
+    return fuse_objects(tables.detections(spark, tables_dir), others)
