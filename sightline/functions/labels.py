@@ -49,15 +49,15 @@ def upper_label(label: Column | str) -> Column:
     return F.upper(_col(label))
 
 
-def _first_word(label: Column | str, words: Iterable[str]) -> Column:
-    """First maximal A-Z run of the upper-cased label that is one of ``words``, else null.
+def _found_word(label: Column | str, words: Iterable[str]) -> Column:
+    """First maximal A-Z run of the upper-cased label that is one of ``words``, else the empty string.
 
     A run is maximal when no ASCII capital letter touches it on either side, so the
     look-arounds make ``BICYCLES`` or ``TRASH BIN`` fail to match ``BICYCLE`` or ``TRASHBIN``.
     """
     alternatives = "|".join(sorted(set(words), key=lambda w: (-len(w), w)))
     pattern = f"(?<![A-Z])({alternatives})(?![A-Z])"
-    return F.nullif(F.regexp_extract(upper_label(label), pattern, 1), F.lit(""))
+    return F.regexp_extract(upper_label(label), pattern, 1)
 
 
 def leading_word(label: Column | str) -> Column:
@@ -73,21 +73,15 @@ def object_type(
     """Standard object type named by the first word of the label that is in the vocabulary.
 
     Aliases are extra words that mean a vocabulary type. Labels with no such word,
-    and null labels, give null.
+    and null labels, give null. The label is searched once; its word is looked up.
     """
-    vocabulary = tuple(vocabulary)
-    word = _first_word(label, vocabulary + tuple(aliases))
-    if not aliases:
-        return word
-    mapped = None
-    for alias, target in aliases.items():
-        mapped = (F.when if mapped is None else mapped.when)(word == F.lit(alias), F.lit(target))
-    return mapped.otherwise(word)
+    meaning = {w: w for w in vocabulary} | dict(aliases)
+    return F.create_map(*[F.lit(x) for pair in meaning.items() for x in pair])[_found_word(label, meaning)]
 
 
 def colour(label: Column | str, colours: Iterable[str] = COLOURS) -> Column:
     """First word of the label that is a known colour, else null."""
-    return _first_word(label, colours)
+    return F.nullif(_found_word(label, colours), F.lit(""))
 
 
 def size_mm(label: Column | str) -> Column:

@@ -1,17 +1,22 @@
 """Live versions of the detection jobs.
 
-Each ``*_stream`` function turns a streaming DataFrame of detections into the
-streaming result. Each ``stream_*`` function runs one of them end to end on a
-folder of arriving Parquet files (those matching ``file_pattern``): it starts
-the query with a checkpoint, processes what is available, stops, and returns
-the result table read back from its output. Run again on the same output after
-more files arrive, it picks up only the new files. ``max_files_per_trigger``
-bounds one batch; use it only where files arrive in order of time, as rows of
-later batches that are older than the watermark are dropped.
+Each ``start_*`` function starts a query on a streaming DataFrame. Each
+``stream_*`` function runs one end to end on a folder of arriving Parquet files
+(those matching ``file_pattern``): it starts the query with a checkpoint,
+processes what is available, stops, and returns the result table read back from
+its output. Run again on the same output after more files arrive, it picks up
+only the new files. ``max_files_per_trigger`` bounds one batch; use it only where
+files arrive in order of time, as rows of later batches that are more than five
+minutes older than the latest one are dropped.
+
+Batches are worked on by ordinary joins and aggregations, which spill to disk, and
+what later batches need is kept in Parquet tables. So a first batch may hold the
+whole history of a feed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -28,22 +33,28 @@ from sightline.columns import (
     DETECTION_SCHEMA,
     HOUR_MS,
     ITEM,
-    LABEL,
     LOCATION,
-    OBSERVED_AT,
-    SITE,
     TIMESTAMP,
 )
-from sightline.functions import floor_ms, object_type
+from sightline.functions import bucket_of, floor_ms, object_type
 from sightline.operators.dedup import OrderTerm, zero_fill_ids
 from sightline.operators.quality import with_reasons
 from sightline.operators.ranking import format_ranking, rank_items
-from sightline.sources import job_folder, shared_folder
-from sightline.streaming.sinks import BATCH_ID, read_upserts, start_append, start_upserts
-from sightline.streaming.sources import EVENT_TIME, read_detection_stream, read_sensor_stream, with_event_time
+from sightline.sources import from_sensor_events, job_folder, shared_folder
+from sightline.streaming.replays import Replays
+from sightline.streaming.sinks import (
+    BATCH_ID,
+    log_upserts,
+    logged_rows,
+    read_upserts,
+    running_totals,
+    start_append,
+    start_batches,
+    start_upserts,
+    write_batch,
+)
+from sightline.streaming.sources import read_detection_stream, read_sensor_stream
 
-# Event-time lateness the live jobs accept.
-LATENESS = "5 minutes"
 # The live tables inside a table folder, each one file or a folder of part files. A live
 # source takes a single file only through a pattern; these match the one name and no other.
 DETECTIONS_FILES = "detections.parque[t]"
@@ -52,6 +63,8 @@ SENSOR_FILES = "sensor_events.parque[t]"
 LATEST_SIGHTING: tuple[OrderTerm, ...] = (("last_seen", False), (LOCATION, True), (CAMERA, True))
 # Once confirmed, a sighting stays so.
 CONFIRMED_FIRST: tuple[OrderTerm, ...] = (("confirmed", False),)
+# How far apart in time a camera and another sensor may see the same thing.
+WITHIN_MS = 10_000
 
 
 @dataclass(frozen=True)
@@ -84,37 +97,65 @@ class StreamPaths:
         )
 
 
-def stream_dedup(stream: DataFrame, keys=DETECTION_COLUMNS, delay: str = LATENESS) -> DataFrame:
-    """Drop repeats of ``keys`` seen within the watermark delay; rows without a time are dropped.
+def start_dedup(
+    stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    keys: Sequence[str] = DETECTION_COLUMNS,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Append the first row of every ``keys``; read the table back with :func:`read_split`."""
+    replays = Replays(f"{checkpoint}/recent", keys)
 
-    State for a key is kept until the watermark passes its first event time plus
-    the delay, so memory is bounded by the traffic of one delay window.
-    """
-    timed = with_event_time(stream, delay)
-    return timed.dropDuplicatesWithinWatermark(list(keys))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_batch(replays.fresh(batch, batch_id), batch_id, output)
+        replays.remember(batch.sparkSession.read.parquet(f"{output}/{BATCH_ID}={batch_id}"), batch_id)
+
+    return start_batches(stream, append, f"{checkpoint}/query", available_now, interval)
 
 
-def item_counts_stream(stream: DataFrame, delay: str = LATENESS) -> DataFrame:
-    """Running counts per (location, item) of zero-filled, replay-free rows."""
-    deduped = stream_dedup(zero_fill_ids(stream), delay=delay)
-    return deduped.groupBy(LOCATION, ITEM).agg(F.count(F.lit(1)).alias(COUNT))
+def item_counts(rows: DataFrame) -> DataFrame:
+    """Rows per (location, item)."""
+    return rows.groupBy(LOCATION, ITEM).agg(F.count(F.lit(1)).alias(COUNT))
 
 
-def hourly_counts_stream(stream: DataFrame, delay: str = LATENESS) -> DataFrame:
-    """Counts per (location, object type, hour) of replay-free rows; closed hours leave state.
+def hourly_counts(rows: DataFrame) -> DataFrame:
+    """Rows per (location, object type, hour)."""
+    hour = floor_ms(TIMESTAMP, HOUR_MS).alias("window_start_ms")
+    return rows.groupBy(LOCATION, object_type(ITEM).alias("object_type"), hour).agg(F.count(F.lit(1)).alias("sightings"))
 
-    The event-time window lets Spark drop a closed hour's state; the reported
-    start is computed from the stored milliseconds.
+
+def start_counts(
+    stream: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    table: str,
+    checkpoint: str,
+    then: Callable[[DataFrame, int], None] | None = None,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep running counts of replay-free rows in the upserted ``table``.
+
+    ``count`` counts the rows of one batch; its last column is the count, the others
+    are the keys. ``then`` gets the new totals of the keys that a batch changed.
     """
-    deduped = stream_dedup(stream, delay=delay)
-    hour = F.window(EVENT_TIME, f"{HOUR_MS // 60_000} minutes")
-    counts = deduped.groupBy(
-        LOCATION,
-        object_type(ITEM).alias("object_type"),
-        hour.alias("_w"),
-        floor_ms(TIMESTAMP, HOUR_MS).alias("window_start_ms"),
-    ).agg(F.count(F.lit(1)).alias("sightings"))
-    return counts.select(LOCATION, "object_type", "window_start_ms", "sightings")
+    replays = Replays(f"{checkpoint}/recent")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        fresh = replays.fresh(batch, batch_id)
+        changes = count(fresh)
+        *keys, total = changes.columns
+        totals = running_totals(changes, batch_id, table, keys, total).persist()
+        try:
+            log_upserts(totals, batch_id, table, keys)
+            if then:
+                then(totals, batch_id)
+        finally:
+            totals.unpersist()
+        replays.remember(fresh, batch_id)
+
+    return start_batches(stream, update, f"{checkpoint}/query", available_now, interval)
 
 
 def positions_stream(stream: DataFrame) -> DataFrame:
@@ -123,28 +164,73 @@ def positions_stream(stream: DataFrame) -> DataFrame:
     return known.select(DETECTION, LOCATION, CAMERA, F.col(TIMESTAMP).alias("last_seen"))
 
 
-def confirmations_stream(
-    detections: DataFrame, sensors: DataFrame, within_ms: int = 10_000, delay: str = LATENESS
-) -> DataFrame:
-    """Camera sightings, each once as it arrives and again, ``confirmed``, for every sensor that agrees.
+def _sighted(df: DataFrame) -> DataFrame:
+    """Rows with a location, an object type, added as ``kind``, and a time other than 0."""
+    rows = df.where(F.col(LOCATION).isNotNull() & (F.col(TIMESTAMP) != 0)).withColumn("kind", object_type(ITEM))
+    return rows.where(F.col("kind").isNotNull())
+
+
+def with_confirmation(sightings: DataFrame, sensed: DataFrame, within_ms: int = WITHIN_MS) -> DataFrame:
+    """Add ``confirmed``: 1 if ``sensed`` has the same kind at the same location at most ``within_ms`` away, else 0.
 
-    A sensor agrees if it reports the same type of object at the same location at most
-    ``within_ms`` earlier or later. Both feeds keep rows only as long as a partner
-    may still arrive within ``delay``. Matches come out at once, without waiting for
-    the watermark. Rows without location, type or time (or with time 0) are left out.
+    Times are cut into slices of ``within_ms``. Anything sensed in a sighting's own
+    slice is near enough; of the slice before only the last time matters, of the one
+    after only the first. So a sighting meets one row at most, however busy its location.
     """
-    kind = object_type(ITEM)
-    sightings = detections.where(F.col(LOCATION).isNotNull() & kind.isNotNull() & (F.col(TIMESTAMP) != 0))
-    seen = with_event_time(sightings.withColumn("kind", kind), delay)
-    observed = sensors.where(F.col(SITE).isNotNull() & (F.col(OBSERVED_AT) != 0)).select(
-        F.col(SITE).alias("site"), object_type(LABEL).alias("sensed"), F.col(OBSERVED_AT).alias("observed")
+    slice_ = bucket_of(TIMESTAMP, within_ms)
+    spans = sensed.groupBy(LOCATION, "kind", slice_.alias("own")).agg(F.min(TIMESTAMP).alias("first"), F.max(TIMESTAMP).alias("last"))
+    none = F.lit(None).cast("long")
+    reach = F.array(
+        F.struct((F.col("own") - 1).alias("slice"), (F.col("first") - within_ms).alias("since"), none.alias("until")),
+        F.struct(F.col("own").alias("slice"), (F.col("own") * within_ms).alias("since"), none.alias("until")),
+        F.struct((F.col("own") + 1).alias("slice"), none.alias("since"), (F.col("last") + within_ms).alias("until")),
     )
-    observed = with_event_time(observed.where(F.col("sensed").isNotNull()), delay, "observed").withColumnRenamed(EVENT_TIME, "sensor_time")
-    apart = F.expr(f"INTERVAL {within_ms / 1000} SECONDS")
-    near = F.col("sensor_time").between(F.col(EVENT_TIME) - apart, F.col(EVENT_TIME) + apart)
-    agreed = seen.join(observed, (F.col(LOCATION) == F.col("site")) & (F.col("kind") == F.col("sensed")) & near)
-    columns = [F.col(c) for c in DETECTION_COLUMNS]
-    return sightings.select(*columns, F.lit(0).alias("confirmed")).union(agreed.select(*columns, F.lit(1).alias("confirmed")))
+    near = spans.select(LOCATION, "kind", F.inline(reach)).groupBy(LOCATION, "kind", "slice").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+    agrees = (F.col(TIMESTAMP) >= F.col("since")) | (F.col(TIMESTAMP) <= F.col("until"))
+    joined = sightings.withColumn("slice", slice_).join(near, [LOCATION, "kind", "slice"], "left")
+    return joined.select(*DETECTION_COLUMNS, F.coalesce(agrees, F.lit(False)).cast("int").alias("confirmed"))
+
+
+def start_confirmations(
+    detections: DataFrame,
+    sensors: DataFrame,
+    output: str,
+    checkpoint: str,
+    within_ms: int = WITHIN_MS,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Upsert camera sightings, each ``confirmed`` as soon as a sensor at its location agrees.
+
+    A sensor agrees if it reports the same type of object at most ``within_ms``
+    earlier or later. What sensors report is kept in a table beside the progress; new
+    sightings are held against it, and new reports against the sightings that are not
+    confirmed yet. Rows without location, type or time (or with time 0) are left out.
+    """
+    table, keys, sensed_keys = f"{checkpoint}/sensed", list(DETECTION_COLUMNS), [LOCATION, "kind", TIMESTAMP]
+    both = detections.withColumn("sensor", F.lit(False)).unionByName(from_sensor_events(sensors).withColumn("sensor", F.lit(True)))
+
+    def around(rows: DataFrame, of: DataFrame) -> DataFrame:
+        first, last = of.agg(F.min(TIMESTAMP), F.max(TIMESTAMP)).first()
+        return rows.where(F.col(TIMESTAMP).between(first - within_ms, last + within_ms) if first is not None else F.lit(False))
+
+    def confirm(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        sightings = _sighted(batch.where(~F.col("sensor")))
+        reports = _sighted(batch.where("sensor")).select(*sensed_keys).distinct().persist()
+        try:
+            log_upserts(reports, batch_id, table, sensed_keys)
+            known, earlier = (logged_rows(spark, path, before=batch_id) for path in (table, output))
+            sensed = reports if known is None else reports.unionByName(around(known, sightings).select(*sensed_keys))
+            found = with_confirmation(sightings, sensed, within_ms)
+            if earlier is not None:
+                waiting = around(earlier.where("confirmed = 0"), reports).withColumn("kind", object_type(ITEM))
+                found = found.unionByName(with_confirmation(waiting, reports, within_ms).where("confirmed = 1"))
+            log_upserts(found, batch_id, output, keys, CONFIRMED_FIRST)
+        finally:
+            reports.unpersist()
+
+    return start_batches(both, confirm, f"{checkpoint}/query", available_now, interval)
 
 
 def _leaders_slot(folder: str, batch_id: int) -> str:
@@ -212,22 +298,16 @@ def start_top_items(
 ) -> StreamingQuery:
     """Start the live ranking: running replay-free counts, ranking rewritten after each batch.
 
-    The leaders (top ``n`` with counts) are kept under ``<checkpoint>/leaders``.
+    The counts are kept under ``<checkpoint>/counts`` and the leaders (top ``n`` with
+    counts) under ``<checkpoint>/leaders``.
     """
     if n < 1:
         raise ValueError("the live ranking needs a cut n >= 1")
-    leaders_folder = f"{checkpoint}/leaders"
-    writer = (
-        item_counts_stream(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{checkpoint}/query")
-        .foreachBatch(lambda batch, batch_id: update_leaders(batch, batch_id, leaders_folder, output, n))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif interval:
-        writer = writer.trigger(processingTime=interval)
-    return writer.start()
+
+    def rank(totals: DataFrame, batch_id: int) -> None:
+        update_leaders(totals, batch_id, f"{checkpoint}/leaders", output, n)
+
+    return start_counts(zero_fill_ids(stream), item_counts, f"{checkpoint}/counts", checkpoint, rank, available_now, interval)
 
 
 def _source(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -262,9 +342,8 @@ def stream_dedup_detections(
     paths = StreamPaths.for_tables(
         spark, tables_dir, "stream_dedup_detections", output, checkpoint, file_pattern, max_files_per_trigger
     )
-    deduped = stream_dedup(_source(spark, paths)).drop(EVENT_TIME)
-    start_append(deduped, paths.output, paths.checkpoint).awaitTermination()
-    return spark.read.parquet(paths.output)
+    start_dedup(_source(spark, paths), paths.output, paths.checkpoint).awaitTermination()
+    return read_split(spark, paths.output)
 
 
 def stream_dedup_by_detection(
@@ -280,9 +359,8 @@ def stream_dedup_by_detection(
         spark, tables_dir, "stream_dedup_by_detection", output, checkpoint, file_pattern, max_files_per_trigger
     )
     identified = _source(spark, paths).where(F.col(DETECTION).isNotNull())
-    deduped = stream_dedup(identified, keys=[DETECTION]).drop(EVENT_TIME)
-    start_append(deduped, paths.output, paths.checkpoint).awaitTermination()
-    return spark.read.parquet(paths.output)
+    start_dedup(identified, paths.output, paths.checkpoint, keys=[DETECTION]).awaitTermination()
+    return read_split(spark, paths.output)
 
 
 def write_quarantine_batch(batch: DataFrame, batch_id: int, clean_path: str, quarantine_path: str) -> None:
@@ -373,9 +451,8 @@ def stream_item_counts(
     paths = StreamPaths.for_tables(
         spark, tables_dir, "stream_item_counts", output, checkpoint, file_pattern, max_files_per_trigger
     )
-    keys = [LOCATION, ITEM]
-    start_upserts(item_counts_stream(_source(spark, paths)), paths.output, paths.checkpoint, keys).awaitTermination()
-    return read_upserts(spark, paths.output, keys)
+    start_counts(zero_fill_ids(_source(spark, paths)), item_counts, paths.output, paths.checkpoint).awaitTermination()
+    return read_upserts(spark, paths.output, [LOCATION, ITEM])
 
 
 def stream_hourly_item_counts(
@@ -390,9 +467,8 @@ def stream_hourly_item_counts(
     paths = StreamPaths.for_tables(
         spark, tables_dir, "stream_hourly_item_counts", output, checkpoint, file_pattern, max_files_per_trigger
     )
-    counts, keys = hourly_counts_stream(_source(spark, paths)), [LOCATION, "object_type", "window_start_ms"]
-    start_upserts(counts, paths.output, paths.checkpoint, keys).awaitTermination()
-    return read_upserts(spark, paths.output, keys)
+    start_counts(_source(spark, paths), hourly_counts, paths.output, paths.checkpoint).awaitTermination()
+    return read_upserts(spark, paths.output, [LOCATION, "object_type", "window_start_ms"])
 
 
 def stream_top_items(
@@ -450,7 +526,6 @@ def stream_sensor_confirmations(
         spark, tables_dir, "stream_sensor_confirmations", output, checkpoint, file_pattern, max_files_per_trigger
     )
     sensors = read_sensor_stream(spark, sensors_path or f"{tables_dir}/{SENSOR_FILES}", max_files_per_trigger)
-    found, keys = confirmations_stream(_source(spark, paths), sensors), list(DETECTION_COLUMNS)
-    start_upserts(found, paths.output, paths.checkpoint, keys, CONFIRMED_FIRST).awaitTermination()
-    table = read_upserts(spark, paths.output, keys, CONFIRMED_FIRST)
+    start_confirmations(_source(spark, paths), sensors, paths.output, paths.checkpoint).awaitTermination()
+    table = logged_rows(spark, paths.output).groupBy(*DETECTION_COLUMNS).agg(F.max("confirmed").alias("confirmed"))
     return table.withColumn("confirmed", F.col("confirmed") == 1)

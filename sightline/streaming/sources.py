@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sightline.columns import DETECTION_SCHEMA, SENSOR_SCHEMA, TIMESTAMP
-
-EVENT_TIME = "event_time"
+from sightline.columns import DETECTION_SCHEMA, SENSOR_SCHEMA
 
 
 def read_detection_stream(
@@ -35,18 +32,3 @@ def read_sensor_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
-
-
-def with_event_time(stream: DataFrame, delay: str = "5 minutes", ts: str = TIMESTAMP) -> DataFrame:
-    """Rows with a time, an ``event_time`` timestamp from the epoch milliseconds, and a watermark.
-
-    Rows without a time have no event time and are dropped. A query's first
-    watermark is the epoch itself and Spark counts an event at the watermark as
-    late, so times at or before the epoch (such as a zero-filled 0) take an event
-    time of 1 ms after it: the first batch keeps them, and once the watermark
-    moves on they are late like any other old row. The stored values are not
-    changed.
-    """
-    clamped = F.greatest(F.col(ts), F.lit(1).cast("bigint"))
-    timed = stream.where(F.col(ts).isNotNull()).withColumn(EVENT_TIME, F.timestamp_millis(clamped))
-    return timed.withWatermark(EVENT_TIME, delay)

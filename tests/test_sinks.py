@@ -6,7 +6,7 @@ from collections import Counter
 
 from sightline.sources.sinks import _contains, _normalise
 from sightline.streaming import sinks
-from sightline.streaming.sinks import fold_upserts, read_upserts, write_upsert_batch
+from sightline.streaming.sinks import fold_upserts, log_upserts, read_upserts, running_totals, write_upsert_batch
 from tests.helpers import rows_of
 
 KEYS = ["geographical_location_oid", "item_name"]
@@ -47,3 +47,12 @@ def test_overlap_paths():
     assert not _contains(_normalise("s3a://other/detections"), data)
     assert _contains(_normalise("file:/tmp/x/y"), _normalise("/tmp/x/y/z.parquet"))
     assert not _contains(_normalise("/tmp/x/y2"), _normalise("/tmp/x/y/z.parquet"))
+
+
+def test_totals_of_a_repeated_batch_count_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "KEPT_BATCHES", 4)
+    log = f"{scratch}/totals"
+    for batch in (0, 1, 2, 3, 3, 4):  # batch 3, after which the log was folded, comes again
+        changes = spark.createDataFrame([(1, None, 2)] if batch else [(1, None, 2), (2, "b", 1)], SCHEMA)
+        log_upserts(running_totals(changes, batch, log, KEYS, "item_count"), batch, log, KEYS)
+    assert rows_of(read_upserts(spark, log, KEYS)) == Counter({(1, None, 10): 1, (2, "b", 1): 1})

@@ -157,3 +157,12 @@ def test_neighbours_of_the_live_table_are_ignored(spark, scratch):
     for name in ("detections.parquet", "detections.parquet.bak"):
         rows.write.parquet(f"{scratch}/{name}")
     assert jobs.stream_ingest_detections(spark, scratch).count() == 1
+
+
+def test_a_sighting_meets_one_stretch_of_sensor_time(spark):
+    """Made-up times around one busy moment: confirmed up to exactly ten seconds away, each sighting once."""
+    sensed = spark.range(2000).selectExpr("1L geographical_location_oid", "'BICYCLE' kind", f"{BASE} + id timestamp_detected")
+    times = [-10_001, -10_000, -1, 0, 1000, 1999, 11_999, 12_000]
+    seen = detections_df(spark, [(1, 1, i, "Bicycle", BASE + t) for i, t in enumerate(times)]).withColumn("kind", F.lit("BICYCLE"))
+    found = jobs.with_confirmation(seen, sensed).collect()
+    assert sorted((r.detection_oid, r.confirmed) for r in found) == [(i, int(-10_000 <= t <= 11_999)) for i, t in enumerate(times)]
