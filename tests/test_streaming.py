@@ -159,6 +159,23 @@ def test_neighbours_of_the_live_table_are_ignored(spark, scratch):
     assert jobs.stream_ingest_detections(spark, scratch).count() == 1
 
 
+@pytest.mark.parametrize("name, rows", [
+    ("stream_dedup_detections", 3000),
+])
+def test_a_long_first_batch_leaves_only_its_last_minutes_to_remember(spark, feed, name, rows):
+    """Made-up minutes of one camera; a replay of the last one comes in the next batch."""
+    job, run = getattr(jobs, name), dict(output=f"{feed}/out", checkpoint=f"{feed}/chk", file_pattern="*.parquet")
+    minutes = [(1, 1, i, "Bicycle", BASE + i * 60_000) for i in range(3000)]
+    _arrive(spark, feed, 0, minutes + minutes[:100])
+    first = job(spark, f"{feed}/feed", **run)
+    assert first.count() == rows
+    before = rows_of(first)
+    _arrive(spark, feed, 1, minutes[-1:])
+    assert rows_of(job(spark, f"{feed}/feed", **run)) == before
+    assert not os.path.exists(f"{feed}/chk/query/state")
+    assert spark.read.parquet(f"{feed}/chk/recent/slot=0").count() == 10
+
+
 def test_a_sighting_meets_one_stretch_of_sensor_time(spark):
     """Made-up times around one busy moment: confirmed up to exactly ten seconds away, each sighting once."""
     sensed = spark.range(2000).selectExpr("1L geographical_location_oid", "'BICYCLE' kind", f"{BASE} + id timestamp_detected")
