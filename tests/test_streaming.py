@@ -163,6 +163,7 @@ def test_neighbours_of_the_live_table_are_ignored(spark, scratch):
     ("stream_dedup_detections", 3000),
     ("stream_hourly_item_counts", 51),
     ("stream_item_counts", 1),
+    ("stream_top_items", 1),
 ])
 def test_a_long_first_batch_leaves_only_its_last_minutes_to_remember(spark, feed, name, rows):
     """Made-up minutes of one camera; a replay of the last one comes in the next batch."""
