@@ -204,3 +204,10 @@ def test_transit_times_match_brute_force(spark, data_dir):
             assert d in times
             assert sum(v <= d for v in times) >= (q - 0.01) * len(times)
             assert sum(v >= d for v in times) >= (0.99 - q) * len(times)
+
+
+def test_recurring_objects_are_counted_without_putting_sessions_together(spark):
+    rows = [(1, 1, 7, "a", t) for t in (0, 299_999, 600_000, 2_000_000)] + [(1, 1, 8, "a", t) for t in (5, 300_004)]
+    found = tracking.recurring_detections(detections_df(spark, rows))
+    assert [tuple(r) for r in found.collect()] == [(7, 3, 0, 2_000_000, 1_400_000)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
