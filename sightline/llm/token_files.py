@@ -5,9 +5,10 @@ ids. ORC stores the token ids run-length encoded; its row indexes and a Bloom
 filter on the document ids let a reader skip every stripe and row group that
 can't hold a wanted document, and stripes are read in parallel.
 
-Tokenizing is cached per piece of text from one white space to the next. Byte-level
-tokenizers split there anyway, so the ids are those of the whole text; with any
-other kind of tokenizer, whole texts are encoded.
+Tokenizing is cached per word, number or run of marks, and in texts with characters of
+other scripts per piece from one white space to the next. Byte-level tokenizers split
+there anyway, so the ids are those of the whole text; with any other kind of tokenizer,
+whole texts are encoded.
 
 Cases: a missing text has only the end id. Rows without an id come first.
 Repeated ids stay separate documents, ordered by a hash of their text.
@@ -35,14 +36,13 @@ from sightline.sources.workspace import job_folder
 #: Unicode white space; the tokenizer starts a new part where a run of it begins.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: A text with one of these isn't cut at each blank: blanks beside other white space, and rare white space.
-_UNEVEN = ("  ", " \n", "\n ", *(c for c in map(chr, range(0x3001)) if re.match(f"[{_SPACE}]", c) and c not in " \n"))
-#: Latin letters, digits, marks other than the apostrophe, and single line feeds: the
-#: tokenizer cuts these into runs of one kind, each with the blank before it.
+#: Latin letters, and marks other than the apostrophe.
 _LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
-_MARKS = r"!-&(-/:-@\[-`{-~"
-_PLAIN = re.compile(f"(?: (?!\\n))?(?:[{_LETTERS}0-9{_MARKS}]|\n(?!\n))*")
-_PARTS = re.compile(f" ?[{_LETTERS}]+| ?[0-9]+| ?[{_MARKS}]+|\n")
+_MARKS = r"!-&(-/:-@\[-`{-~\xa1-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf\xd7\xf7\u2010-\u2027"
+#: A text of these only is cut as the tokenizer does it: into runs of one kind, each with the
+#: blank before it, endings such as 's, and white space.
+_PLAIN = re.compile(f"[{_LETTERS}0-9{_MARKS}' \t\n\r]*")
+_PARTS = re.compile(rf" ?[{_LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[{_MARKS}']+| ?[0-9]+|\s+(?!\S)|\s+")
 
 
 def _byte_letters() -> str:
@@ -57,17 +57,17 @@ def _byte_letters() -> str:
 
 
 class _Known(dict):
-    """Ids by piece of text; a missing piece is encoded with ``prefix`` before it and kept.
+    """Ids by piece of text; a missing piece is encoded and kept.
 
     Pieces that were last used before the latest :meth:`age` wait in ``older`` and go at the next.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], prefix: str = ""):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
-        self.encode, self.prefix, self.older = encode, prefix, {}
+        self.encode, self.older = encode, {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = self.older.pop(piece, None) or self.encode(self.prefix + piece)
+        ids = self[piece] = self.older.pop(piece, None) or self.encode(piece)
         return ids
 
     def age(self) -> None:
@@ -99,7 +99,6 @@ class PieceEncoder:
         self.limit = limit
         self.parts = _Known(self._encode_part)
         self.pieces = _Known(self._encode_piece)
-        self.words = _Known(self._encode_piece, " ")
 
     def _encode_part(self, part: str) -> bytes:
         if part.isascii() and part[1:].isalpha() and part[0] == " ":  # letters stand for themselves
@@ -112,28 +111,21 @@ class PieceEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _encode_piece(self, piece: str) -> bytes:
-        if piece[1:].isalpha() and piece[0] == " ":
-            return self._encode_part(piece)
-        if piece[1:-1].isalpha() and piece[0] == " " and piece[-1] in ",.":
-            return self.words[piece[1:-1]] + self.parts[piece[-1]]
-        if _PLAIN.fullmatch(piece) and piece != " ":
-            parts = _PARTS.findall(piece)
-            if len(parts) == 1:  # kept once, as a piece
-                return self._encode_part(piece)
-            return b"".join([self.words[p[1:]] if p[0] == " " else self.parts[p] for p in parts])
-        return self._whole(piece)
+        return self._encode_plain(piece) if _PLAIN.fullmatch(piece) else self._whole(piece)
+
+    def _encode_plain(self, text: str) -> bytes:
+        return b"".join(map(self.parts.__getitem__, _PARTS.findall(text)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        if 2 * (len(self.parts) + len(self.pieces) + len(self.words)) > self.limit:
-            for known in (self.parts, self.pieces, self.words):
-                known.age()
+        if 2 * (len(self.parts) + len(self.pieces)) > self.limit:
+            self.parts.age()
+            self.pieces.age()
         if not self.by_piece or any(s in text for s in self.special):
             return self._whole(text)
-        if any(s in text for s in _UNEVEN):
-            return b"".join(map(self.pieces.__getitem__, _PIECE.findall(text)))
-        first, *rest = text.split(" ")
-        return self.pieces[first] + b"".join(map(self.words.__getitem__, rest))
+        if _PLAIN.fullmatch(text):
+            return self._encode_plain(text)
+        return b"".join(map(self.pieces.__getitem__, _PIECE.findall(text)))
 
 
 _encoders: dict[str, PieceEncoder] = {}

@@ -366,6 +366,12 @@ def test_pieces_give_the_ids_of_whole_texts(odd_texts):
             assert encoder.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_words_are_kept_once_whatever_marks_follow():
+    encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.encode("A word, word. word; (word) word\nword's")
+    assert set(encoder.parts) == {"A", " word", "word", ",", ".", ";", " (", ")", "\n", "'s"} and not encoder.pieces
+
+
 @pytest.mark.parametrize(
     "job",
     [
