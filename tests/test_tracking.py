@@ -211,3 +211,9 @@ def test_recurring_objects_are_counted_without_putting_sessions_together(spark):
     found = tracking.recurring_detections(detections_df(spark, rows))
     assert [tuple(r) for r in found.collect()] == [(7, 3, 0, 2_000_000, 1_400_000)]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+
+
+def test_sessions_read_their_rows_once(spark):
+    plan = tracking.detection_sessions(detections_df(spark, _random_rows()))._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() == 1
+    assert "Expand" not in plan.toString()  # several distinct counts would multiply every row
