@@ -217,3 +217,8 @@ def test_sessions_read_their_rows_once(spark):
     plan = tracking.detection_sessions(detections_df(spark, _random_rows()))._jdf.queryExecution().optimizedPlan()
     assert plan.collectLeaves().size() == 1
     assert "Expand" not in plan.toString()  # several distinct counts would multiply every row
+
+
+def test_dwell_by_type_reads_its_rows_once(spark):
+    dwell = tracking.location_dwell_by_type(detections_df(spark, _random_rows()))
+    assert dwell._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
