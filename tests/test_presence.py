@@ -78,3 +78,8 @@ def test_label_drift_compares_a_week_with_the_last_active_one(spark):
     assert got == Counter(
         {(10, date(1970, 1, 5), 4, 3, 0.25, None): 1, (10, date(1970, 1, 19), 2, 2, 0.5, 0.5): 1}
     )
+
+
+def test_unattended_items_read_the_feed_once_for_sessions_and_once_for_company(spark):
+    df = detections_df(spark, [(1, 10, 1, "LUGGAGE", 0), (1, 10, 1, "LUGGAGE", 3 * MINUTE)])
+    assert presence.unattended_items(df)._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
