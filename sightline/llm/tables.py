@@ -33,7 +33,12 @@ def slices(
     """Cut Arrow batches so that ``column`` holds about ``max_bytes`` of text at most.
 
     A single longer text forms a slice of its own; no text is cut.
+
+    A Python worker serves the tasks of many stages, and Arrow would keep what the
+    largest of them needed. So memory that is free before the first slice and after
+    the last goes back to the system.
     """
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         start = held = 0
@@ -44,6 +49,7 @@ def slices(
             held += size
         if start < batch.num_rows:
             yield batch.slice(start)
+    pa.default_memory_pool().release_unused()
 
 
 def texts(batch: pa.RecordBatch, column: str) -> list[str]:

@@ -11,8 +11,11 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from sightline.llm import (
@@ -27,6 +30,7 @@ from sightline.llm import (
     similarity_join,
     token_files,
 )
+from sightline.llm.tables import slices
 
 DOCS = "doc_id long, text string, lang string, source string, n string, node string, size string"
 
@@ -372,6 +376,19 @@ def test_words_are_kept_once_whatever_marks_follow():
     assert set(encoder.parts) == {"A", " word", "word", ",", ".", ";", " (", ")", "\n", "'s"} and not encoder.pieces
 
 
+def resident_mb():
+    return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+
+def test_slices_release_what_earlier_tasks_freed():
+    ones = pa.array(np.ones(8000))
+    columns = [pc.add(ones, 1) for _ in range(2000)]
+    columns.clear()
+    held = resident_mb()
+    assert list(slices([], "text")) == []
+    assert held - resident_mb() > 60
+
+
 @pytest.mark.parametrize(
     "job",
     [
